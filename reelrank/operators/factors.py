@@ -33,10 +33,10 @@ def cluster_directions(vectors: DataFrame, rank: int, clusters: int, seed: int =
     sized = vectors.where(is_nonzero("features")).withColumn("length", norm("features", rank))
     direction = F.array(*(F.get("features", i) / F.col("length") for i in range(rank)))
     points = sized.select("movie_id", direction.alias("direction")).withColumn("features", array_to_vector("direction"))
-    if clusters == 1 or points.isEmpty():
-        assigned = points.withColumn("cluster_id", F.lit(0))
-    else:
+    if clusters > 1 and points.agg(F.min("direction") != F.max("direction")).first()[0]:
         assigned = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points).transform(points)
+    else:
+        assigned = points.withColumn("cluster_id", F.lit(0))
     assigned = materialize(assigned.drop("features"))
     mean = F.array(*(F.avg(F.get("direction", i)) for i in range(rank)))
     means = F.broadcast(assigned.groupBy("cluster_id").agg(mean.alias("mean")))  # One row per cluster.

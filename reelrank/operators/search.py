@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import is_nonzero
@@ -216,12 +216,16 @@ class ShardedIndex(VectorIndex):
             batches = _answer(_shard(items, measure), visitors, stretch) if len(visitors) and len(items) else []
             return pa.Table.from_batches(batches, _ARROW_MATCHES)
 
-        visits = visits.join(copies, "shard").withColumn("copy", F.pmod(F.xxhash64("query_id", "k"), "copies"))
+        def by_copy(rows: DataFrame, copy: Column) -> GroupedData:
+            own_columns = (F.col(name).alias(name) for name in rows.columns)  # Cogrouped sides must share none.
+            rows = rows.join(copies, "shard").select(*own_columns, copy.alias("copy"))
+            return rows.repartition(tasks, "shard", "copy").groupBy("shard", "copy")
+
         # Spreading the candidates first lets many tasks share the copying of one busy shard.
-        items = self._items.select("shard", "item_id", "features").repartition("item_id").join(copies, "shard")
-        items = items.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-        visits, items = (side.repartition(tasks, "shard", "copy").groupBy("shard", "copy") for side in (visits, items))
-        return visits.cogroup(items).applyInArrow(answer, _MATCHES)
+        items = self._items.select("shard", "item_id", "features").repartition("item_id")
+        one_copy = F.pmod(F.xxhash64("query_id", "k"), "copies")
+        every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+        return by_copy(visits, one_copy).cogroup(by_copy(items, every_copy)).applyInArrow(answer, _MATCHES)
 
 
 def _bar(queries: DataFrame, pairs: DataFrame, on: list[str]) -> DataFrame:

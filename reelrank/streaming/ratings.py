@@ -23,9 +23,8 @@ class DeliveredRatings(LiveTable):
         super().__init__(out)
         self._columns = typed_columns("ratings")
         self._ratings = AppendTable(out.folder(self.name), ", ".join(map(" ".join, self._columns.items())))
-        self.quarantine = AppendTable(
-            out.folder(f"{self.name}_quarantine"), "file_name string, line_no bigint, line string, reason string"
-        )
+        rejected = "file_name string, line_no bigint, line string, reason string, copies bigint"
+        self.quarantine = AppendTable(out.folder(f"{self.name}_quarantine"), rejected)
 
     def read(self) -> DataFrame:
         return self._ratings.read()
@@ -39,12 +38,14 @@ class DeliveredRatings(LiveTable):
         rejection = F.when(F.col("status") == REJECTED, F.struct("file_name", "line_no", "line", "reason"))
         batch_time = F.current_timestamp()
         lines = lines.withColumns({"rejection": rejection, "arrived": batch_time})
-        seen = lines.groupBy("status", *self._columns, "rejection").agg(F.min("arrived").alias("first_arrived"))
+        seen = lines.groupBy("status", *self._columns, "rejection").agg(
+            F.min("arrived").alias("first_arrived"), F.count("*").alias("copies")
+        )
         return seen.where(F.col("first_arrived") == batch_time)
 
     def _apply(self, batch: DataFrame, label: str) -> None:
         batch = materialize(batch)
-        self.quarantine.append(batch.where(F.col("status") == REJECTED).select("rejection.*"), label)
+        self.quarantine.append(batch.where(F.col("status") == REJECTED).select("rejection.*", "copies"), label)
         self._ratings.append(batch.where(F.col("status") == ACCEPTED).select(*self._columns), label)
 
 

@@ -44,7 +44,7 @@ def build():
     ratings = [
         (user, movie, draw.randint(1, 10) / 2, time())
         for user in USERS
-        for movie in draw.sample(MOVIES, draw.choice([2, 19, 20, 21, 30, 36, 40, 40]))
+        for movie in draw.sample(MOVIES, draw.choice([2, 19, 20, 21, 36, 40, 40, 44]))
     ]
     ratings += [(1, draw.choice(MOVIES), draw.randint(1, 10) / 2, time()) for _ in range(600)]
     ratings += draw.sample(ratings, 40)

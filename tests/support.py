@@ -70,8 +70,9 @@ def rows_of(result):
 
 
 def _sort_key(row):
-    exact = [(value is None, 0 if value is None else value) for value in row if not isinstance(value, float)]
-    return [repr(type(value)) for _, value in exact], exact, [f"{v:020.6f}" for v in row if isinstance(v, float)]
+    """Floats decide last, so that their noise cannot change the order."""
+    exact = [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
+    return exact, [f"{value:020.6f}" for value in row if isinstance(value, float)]
 
 
 def assert_same_table(actual, expected, tolerance=2e-9):
@@ -159,3 +160,30 @@ def final_plan(result):
     """The physical plan after adaptive execution has run it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def brute_force_search(queries, items, measure, k, barred=frozenset()):
+    """(query id, rank, item id, score) of each query's best items, from the scores of all pairs."""
+    ids, vectors = list(items), np.array(list(items.values()), float)
+    matches = []
+    for query_id, query_vector in sorted(queries.items()):
+        if measure.sign < 0:
+            scores = (np.abs(vectors - query_vector)[:, : measure.dims] ** measure.power).sum(axis=1)
+            scores **= 1 / measure.power if measure.root else 1
+        else:
+            scores = (vectors * query_vector)[:, : measure.dims].sum(axis=1)
+            if measure.normalize:
+                scores /= np.maximum(np.linalg.norm(vectors, axis=1) * np.linalg.norm(query_vector), 1e-300)
+        order = sorted(zip(-measure.sign * scores.round(9), ids))
+        best = [(item, -measure.sign * score) for score, item in order if (query_id, item) not in barred][:k]
+        matches += [(query_id, rank, *match) for rank, match in enumerate(best, start=1)]
+    return matches
+
+
+def predictions(ratings, users, movies):
+    """Sorted (user, movie, rating, prediction) for the ratings whose user and movie have vectors."""
+    return sorted((u, m, value, users[u] @ movies[m]) for u, m, value, *_ in ratings if u in users and m in movies)
+
+
+def rmse_of(scored):
+    return np.mean([(rating - prediction) ** 2 for *_, rating, prediction in scored]) ** 0.5
