@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import median_rating
 from reelrank.functions.text import genre_pieces, genre_set, imdb_key, release_year
+from reelrank.operators.joins import lookup_join
 from reelrank.operators.ordering import number_rows
 from reelrank.operators.ratings import usable
 
 
-def with_titles(rows: DataFrame, movies: DataFrame, how: str = "left") -> DataFrame:
-    """Add the ``title`` of each row's movie. An inner join drops movies that the catalog lacks."""
-    return rows.join(movies.select("movie_id", "title"), "movie_id", how).select(*rows.columns, "title")
+def with_titles(results: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add the ``title`` of each row's movie; null where the catalog lacks it."""
+    return with_details(results, movies.select("movie_id", "title"))
 
 
-def with_details(rows: DataFrame, movies: DataFrame) -> DataFrame:
+def with_details(results: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the ``title`` and ``genres`` of each row's movie; null where the catalog lacks it."""
-    return rows.join(movies, "movie_id", "left").select(*rows.columns, "title", "genres")
+    joined = lookup_join(results, movies, "movie_id", "left", costly=True)
+    return joined.select(*results.columns, *movies.drop("movie_id").columns)
 
 
 def lookup(table: DataFrame, key: str, ids: Sequence[int]) -> DataFrame:
@@ -44,10 +46,9 @@ def genre_entries(movies: DataFrame) -> DataFrame:
     return entries.withColumn("position", F.col("position") + 1)
 
 
-def by_genre(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each row once per different, non-empty ``genre`` of its movie."""
-    genres = movies.select("movie_id", genre_set().alias("genre"))
-    return rows.join(genres, "movie_id").withColumn("genre", F.explode("genre"))
+def genre_sets(movies: DataFrame) -> DataFrame:
+    """``movie_id, genres``, the latter as an array of the different non-empty entries."""
+    return movies.select("movie_id", genre_set().alias("genres"))
 
 
 def genre_counts(movies: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import has_ids
 from reelrank.functions.text import genre_set, release_decade
-from reelrank.operators.catalog import by_genre
+from reelrank.operators.catalog import genre_sets
+from reelrank.operators.joins import lookup_join
 from reelrank.operators.ordering import top_k
 from reelrank.operators.ratings import current, usable
 
@@ -35,9 +36,10 @@ def decade_cube(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
     # Users do not add up over movies. Counting each user once per cell makes the exploded genres harmless.
-    visited = ratings.join(movies, "movie_id").select("user_id", F.explode_outer("genres").alias("genre"), "decade")
+    visited = lookup_join(ratings, movies, "movie_id").withColumn("genre", F.explode_outer("genres"))
     user_cells = (
-        visited.distinct()
+        visited.select("user_id", *cell)
+        .distinct()
         .cube(*cell)
         .agg(F.count_distinct("user_id").alias("n_users"), F.grouping("genre").alias("any_genre"))
         .where(F.col("genre").isNotNull() | (F.col("any_genre") == 1))
@@ -71,7 +73,8 @@ def best_rated(ratings: DataFrame, movies: DataFrame, count: int, min_raters: in
 def user_tastes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user and genre: the ratings, their mean, and their ``share`` of all the user's ratings."""
     ratings = usable(ratings)
-    tastes = by_genre(ratings, movies).groupBy("user_id", "genre").agg(
+    by_genre = lookup_join(ratings, genre_sets(movies), "movie_id").withColumn("genre", F.explode("genres"))
+    tastes = by_genre.groupBy("user_id", "genre").agg(
         F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
     )
     share = F.col("n_ratings") / F.col("count")
@@ -82,7 +85,7 @@ def audience_sizes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Estimated numbers of different users and movies, overall and per genre, from fixed-size sketches."""
     overall = F.array(F.lit(None).cast("string"))
     scopes = movies.select("movie_id", F.concat(genre_set(), overall).alias("scopes"))
-    rows = ratings.where(has_ids()).join(scopes, "movie_id", "left")
+    rows = lookup_join(ratings.where(has_ids()), scopes, "movie_id", "left")
     sizes = rows.withColumn("genre", F.explode(F.coalesce("scopes", overall))).groupBy("genre").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _SKETCH_BITS)).alias("n_users"),
         F.hll_sketch_estimate(F.hll_sketch_agg("movie_id", _SKETCH_BITS)).alias("n_movies"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.ratings import has_ids, on_scale
 from reelrank.functions.text import release_year
 from reelrank.operators import activity, catalog
+from reelrank.operators.joins import lacking_id_in
 
 MIN_MOVIES_PER_USER = 20
 
@@ -18,7 +19,7 @@ def broken_rules(ratings: DataFrame, movies: DataFrame, tags: DataFrame, links:
     """For each rule, the rows or ids that break it."""
 
     def orphans(table: DataFrame) -> DataFrame:
-        return table.where(F.col("movie_id").isNotNull()).join(movies, "movie_id", "left_anti")
+        return lacking_id_in(table.where(F.isnotnull("movie_id")), movies, "movie_id")
 
     pairs = ratings.where(has_ids()).groupBy("user_id", "movie_id").agg(F.count("*").alias("n_ratings"))
     return {

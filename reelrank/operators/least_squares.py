@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank.kernels.arrays import to_lists, to_matrix
 from reelrank.kernels.least_squares import best_vectors, outer_sums
+from reelrank.operators.joins import lacking_id_in, lookup_join
 from reelrank.sources.scratch import materialize
 
 # Pairs per block, and the fewest that are worth a task of their own.
@@ -80,8 +81,8 @@ class SideSolver:
         if True in n_pairs:
             hot = materialize(sizes.where(is_hot).select("id", "pieces"))
             piece = F.xxhash64("id", F.pmod(F.xxhash64("other_id"), "pieces"))
-            self._pieces = _Blocks(pairs.join(hot, "id").withColumn("unit", piece), n_pairs[True], block_size)
-            pairs = pairs.join(hot, "id", "left_anti")
+            self._pieces = _Blocks(lookup_join(pairs, hot, "id").withColumn("unit", piece), n_pairs[True], block_size)
+            pairs = lacking_id_in(pairs, hot, "id")
         self._whole = _Blocks(pairs.withColumn("unit", F.xxhash64("id")), n_pairs.get(False, 0), block_size)
 
     def cache(self) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot, is_complete
+from reelrank.operators.joins import lookup_join
 from reelrank.sources.dataset import Dataset
 
 RANK = 15
@@ -38,23 +39,20 @@ class FactorModel:
         Dataset(users.sparkSession, path).write(user_factors=users, movie_factors=movies)
 
     def with_vectors(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
-        """Add ``user_features`` and ``movie_features`` to rows that name a user and a movie."""
-        users = self.users.select("user_id", F.col("features").alias("user_features"))
-        movies = self.movies.select("movie_id", F.col("features").alias("movie_features"))
-        joined = pairs.join(users, "user_id", how).join(movies, "movie_id", how)
-        return joined.select(*pairs.columns, "user_features", "movie_features")
+        """Add ``user_features``, ``movie_features`` and any other columns of the model's tables to rows with both ids."""
+        users = self.users.withColumnRenamed("features", "user_features")
+        movies = self.movies.withColumnRenamed("features", "movie_features")
+        joined = lookup_join(lookup_join(pairs, users, "user_id", how), movies, "movie_id", how, like=pairs)
+        return joined.select(*dict.fromkeys([*pairs.columns, *users.columns, *movies.columns]))
 
     def predict(self, pairs: DataFrame, keep_cold: bool = False) -> DataFrame:
         """Add the unclipped ``prediction``.
 
         Rows whose user or movie has no vector are dropped, or kept with a null if ``keep_cold`` is set.
         """
+        vectors = "user_features", "movie_features"
         joined = self.with_vectors(pairs, "left" if keep_cold else "inner")
-        return joined.select(*pairs.columns, self.prediction().alias("prediction"))
-
-    def prediction(self) -> Column:
-        """The predicted rating of a row that has both vectors."""
-        return dot("user_features", "movie_features", self.rank)
+        return joined.withColumn("prediction", dot(*vectors, self.rank)).drop(*vectors)
 
     def by_side(self) -> DataFrame:
         """All vectors as ``side, id, features``."""

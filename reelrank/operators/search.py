@@ -23,6 +23,7 @@ from reelrank.kernels.arrays import to_matrix
 from reelrank.kernels.cells import SAMPLE_PER_CELL, nearest_centre, place_centres
 from reelrank.kernels.measures import Measure
 from reelrank.kernels.shard import Shard, Shortlists, cell_ceilings, cell_count, entry_level
+from reelrank.operators.joins import lookup_join
 from reelrank.operators.ordering import number_rows
 from reelrank.sources.scratch import materialize
 
@@ -108,7 +109,7 @@ class BroadcastIndex(VectorIndex):
 
     def __init__(self, items: DataFrame, measure: Measure):
         super().__init__(measure)
-        self._items = items
+        self._ids = items.select("item_id")
         table = items.toArrow()
         shard = _shard(table, measure) if len(table) else None
         self._shard = items.sparkSession.sparkContext.broadcast(cloudpickle.dumps(shard))
@@ -116,7 +117,7 @@ class BroadcastIndex(VectorIndex):
     def _matches(self, queries: DataFrame, exclude: DataFrame | None, stretch: float) -> DataFrame:
         spark, pickled = queries.sparkSession, self._shard
         if exclude is not None:
-            queries = _bar(queries, exclude.join(self._items, "item_id", "left_semi"), ["query_id"])
+            queries = _bar(queries, exclude.join(F.broadcast(self._ids), "item_id", "left_semi"), ["query_id"])
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard = cloudpickle.loads(pickled.value)
@@ -156,7 +157,7 @@ class ShardedIndex(VectorIndex):
     def _matches(self, queries: DataFrame, exclude: DataFrame | None, stretch: float) -> DataFrame:
         queries = materialize(self._place(queries))
         if exclude is not None:
-            exclude = materialize(exclude.distinct().join(self._items.select("item_id", "shard"), "item_id"))
+            exclude = materialize(lookup_join(exclude, self._items.select("item_id", "shard"), "item_id"))
         found = self._visit(self._route(self._with_floors(queries, exclude), stretch), exclude, stretch)
         rank = F.row_number().over(Window.partitionBy("query_id", "k").orderBy(F.desc("closeness"), "item_id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= F.col("k"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators import activity
+from reelrank.operators.joins import having_id_in, lookup_join
 from reelrank.operators.ratings import usable
 from reelrank.sources.scratch import materialize
 
@@ -14,10 +15,10 @@ def active_user_rows(
     ratings: DataFrame, tags: DataFrame, movies: DataFrame, min_movies: int
 ) -> tuple[DataFrame, DataFrame]:
     """The usable ratings and the tags, on catalog movies, of users who rated at least ``min_movies`` of them."""
-    ratings = usable(ratings).join(movies, "movie_id", "left_semi").select(*ratings.columns)
-    tags = tags.where(F.col("tag").isNotNull()).join(movies, "movie_id", "left_semi").select(*tags.columns)
-    users = materialize(activity.per_user(ratings).where(F.col("n_movies") >= min_movies).select("user_id"))
-    return ratings.join(users, "user_id", "left_semi"), tags.join(users, "user_id", "left_semi")
+    rated = having_id_in(usable(ratings), movies, "movie_id")
+    tagged = having_id_in(tags.where(F.isnotnull("tag")), movies, "movie_id")
+    users = materialize(activity.per_user(rated).where(F.col("n_movies") >= min_movies).select("user_id"))
+    return having_id_in(rated, users, "user_id", like=ratings), having_id_in(tagged, users, "user_id", like=tags)
 
 
 def movie_usage(ratings: DataFrame, tags: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def dense_core(ratings: DataFrame, min_movies: int, min_users: int) -> DataFrame
 
     members = materialize(activity.counts_by_side(pairs).withColumnRenamed("n_ratings", "degree"))
     while not (weak := members.where(is_weak)).isEmpty():
-        losses = partners.join(weak, ["side", "id"], "left_semi").groupBy("partner_side", "partner_id").count()
+        losses = lookup_join(partners, weak, ["id", "side"], "left_semi").groupBy("partner_side", "partner_id").count()
         remaining = members.where(~is_weak).join(losses.toDF("side", "id", "lost"), ["side", "id"], "left")
         members = materialize(remaining.select("side", "id", (F.col("degree") - F.zeroifnull("lost")).alias("degree")))
     return members
@@ -57,5 +58,5 @@ def ratings_within(ratings: DataFrame, members: DataFrame) -> DataFrame:
     kept = usable(ratings)
     for side in ("movie", "user"):
         ids = members.where(F.col("side") == side).select(F.col("id").alias(f"{side}_id"))
-        kept = kept.join(ids, f"{side}_id", "left_semi")
+        kept = having_id_in(kept, ids, f"{side}_id", like=ratings)
     return kept

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators import activity
+from reelrank.operators.joins import having_id_in, lacking_id_in, lookup_join
 from reelrank.operators.least_squares import BLOCK_SIZE, Shape, SideSolver, mean_cost, rating_pairs
 from reelrank.operators.model import RANK, FactorModel
 from reelrank.operators.ratings import SEED
@@ -90,7 +91,7 @@ def _fit_mllib(ratings: DataFrame, ids: DataFrame, params: AlsParams, seed: int,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         itemCol="movie",
-    ).fit(ratings.join(users, "user_id").join(movies, "movie_id"))
+    ).fit(lookup_join(lookup_join(ratings, users, "user_id"), movies, "movie_id", like=ratings))
     return FactorModel(
         users.join(fitted.userFactors, F.col("user") == F.col("id")).select("user_id", "features"),
         movies.join(fitted.itemFactors, F.col("movie") == F.col("id")).select("movie_id", "features"),
@@ -186,7 +187,7 @@ def fold_in(ratings: DataFrame, model: FactorModel, reg_param: float = REG_PARAM
     """
 
     def newcomers(side: str, known: DataFrame, other_side: str, partners: DataFrame) -> DataFrame:
-        rated = ratings.join(known, f"{side}_id", "left_anti").join(partners, f"{other_side}_id", "left_semi")
+        rated = having_id_in(lacking_id_in(ratings, known, f"{side}_id"), partners, f"{other_side}_id", like=ratings)
         solver = SideSolver(rating_pairs(rated), f"{side}_id", [Shape(model.rank, reg_param)])
         solved = solver.solve(partners.withColumnRenamed(f"{other_side}_id", "id"))
         return solved.select(F.lit(side).alias("side"), "id", "n_ratings", mean_cost().alias("loss"), "features")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import astuple
+from dataclasses import astuple, replace
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -67,8 +67,8 @@ def tune(split: DataFrame, out: Output, grid: tuning.Grid) -> tuple[Trained, Dat
 
 def titled_predictions(model: FactorModel, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each scorable rating of a catalog movie beside its title and prediction."""
-    titled = with_titles(model.predict(ratings), movies, "inner")
-    return titled.select("movie_id", "title", "user_id", "rating", "prediction")
+    titled = replace(model, movies=model.movies.join(movies.select("movie_id", "title"), "movie_id"))
+    return titled.predict(ratings).select("movie_id", "title", "user_id", "rating", "prediction")
 
 
 def publish_recommendations(out: Output, name: str, model: FactorModel, movies: DataFrame, count: int) -> DataFrame:

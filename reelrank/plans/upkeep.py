@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import evaluation, training
+from reelrank.operators.joins import having_id_in
 from reelrank.operators.least_squares import Shape
 from reelrank.operators.model import RANK, FactorModel, complete
 from reelrank.operators.ratings import usable
@@ -53,7 +54,7 @@ def refresh_stored_model(
     data = Dataset(spark, data_dir)
     out = Output(spark, out_dir, data.stamp("ratings", "movie_factors"), rank, reg_param)
     stored = complete(data["movie_factors"], rank)
-    ratings = usable(data["ratings"]).join(stored, "movie_id", "left_semi")
+    ratings = having_id_in(usable(data["ratings"]), stored, "movie_id")
     movies = stored.select(F.col("movie_id").alias("id"), F.col("features").cast("array<double>"))
     history = []
     with Alternation(ratings, [Shape(rank, reg_param)]) as alternation:

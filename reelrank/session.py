@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins of ratings with per-user or per-movie tables count on adaptive execution to split hot keys.
+    # The hottest keys are salted; adaptive execution evens out whatever skew remains.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

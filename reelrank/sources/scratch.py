@@ -19,8 +19,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a new scratch table and read them back.
 
     This cuts the lineage and computes the rows only once. It also shows Spark their true size, so that a
-    join with them is a broadcast if they are small, and otherwise has the plain shape in which adaptive
-    execution splits hot keys. The table lasts until its `Scratch` is cleared or the application ends.
+    join with them is a broadcast if they are small. The table lasts until its `Scratch` is cleared or the
+    application ends.
     """
     spark = rows.sparkSession
     path = f"{shared_dir(spark)}/reelrank-scratch/{uuid4().hex}"

@@ -1,7 +1,7 @@
 """Live tables that hold arriving ratings against a fixed model.
 
 Both keep their running sums in the table rather than in stream state. That way the joins with the vectors
-run as ordinary batch jobs, in which Spark splits hot keys; in a stateful stream it does not.
+run as ordinary batch jobs, in which hot keys can be found and split; in a stateful stream they cannot.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import squared_error
+from reelrank.operators.joins import having_id_in
 from reelrank.operators.least_squares import Shape, SideSolver, mean_cost, rating_pairs, solve_moments
 from reelrank.operators.model import FactorModel
 from reelrank.operators.ratings import dated, usable
@@ -67,7 +68,7 @@ class UserVectors(LiveTable):
     def _apply(self, batch: DataFrame, label: str) -> None:
         if self._table.last_label() == label:
             return
-        pairs = rating_pairs(usable(batch).join(self._movies, "movie_id", "left_semi"))
+        pairs = rating_pairs(having_id_in(usable(batch), self._movies, "movie_id"))
         added = SideSolver(pairs, "user_id", self._shapes).moments(self._movies.withColumnRenamed("movie_id", "id"))
         earlier = self._table.read(only=pairs.select("user_id").distinct(), columns=["n_ratings", "moments"])
         solved = solve_moments(added.union(earlier), self._shapes).select(

@@ -159,7 +159,7 @@ def settings(spark, values):
 def final_plan(result):
     """The physical plan after adaptive execution has run it."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 def brute_force_search(queries, items, measure, k, barred=frozenset()):
