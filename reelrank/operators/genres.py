@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import has_ids
@@ -24,28 +24,25 @@ def decade_cube(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """
     cell = ["genre", "decade"]
     ratings = usable(ratings)
-    movies = movies.select("movie_id", genre_set().alias("genres"), release_decade().alias("decade"))
-
-    per_movie = ratings.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    any_value = F.array(F.lit(None).cast("string"))
-    movie_cells = (
-        per_movie.join(movies, "movie_id")
-        .withColumn("genre", F.explode(F.coalesce(F.concat("genres", any_value), any_value)))
-        .withColumn("decade", F.explode(F.concat(F.array("decade"), any_value)))
-        .select(*cell, "n", "total")
+    movies = movies.select(
+        "movie_id", _or_any(genre_set()).alias("genre"), _or_any(F.array(release_decade())).alias("decade")
     )
 
-    # Users do not add up over movies. Counting each user once per cell makes the exploded genres harmless.
-    visited = lookup_join(ratings, movies, "movie_id").withColumn("genre", F.explode_outer("genres"))
-    user_cells = (
-        visited.select("user_id", *cell)
-        .distinct()
-        .cube(*cell)
-        .agg(F.count_distinct("user_id").alias("n_users"), F.grouping("genre").alias("any_genre"))
-        .where(F.col("genre").isNotNull() | (F.col("any_genre") == 1))
+    def in_cells(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("genre", F.explode("genre")).withColumn("decade", F.explode("decade"))
+
+    per_movie = ratings.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    movie_totals = in_cells(per_movie.join(movies, "movie_id"))
+
+    # Users do not add up over movies. They are counted exactly as bits, 64 neighbouring ids to a word.
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("user_id", F.lit(64)).cast("int"))
+    user_counts = (
+        in_cells(lookup_join(ratings, movies, "movie_id"))
+        .groupBy(*cell, F.shiftright("user_id", 6).alias("word"))
+        .agg(F.bit_count(F.bit_or(own_bit)).alias("n_users"))
     )
 
-    cells = movie_cells.unionByName(user_cells, allowMissingColumns=True).groupBy(*cell).agg(
+    cells = movie_totals.unionByName(user_counts, allowMissingColumns=True).groupBy(*cell).agg(
         F.sum("n").alias("n_ratings"),
         F.sum("n_users").alias("n_users"),
         F.count("n").alias("n_movies"),
@@ -83,12 +80,15 @@ def user_tastes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def audience_sizes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Estimated numbers of different users and movies, overall and per genre, from fixed-size sketches."""
-    overall = F.array(F.lit(None).cast("string"))
-    scopes = movies.select("movie_id", F.concat(genre_set(), overall).alias("scopes"))
-    rows = lookup_join(ratings.where(has_ids()), scopes, "movie_id", "left")
-    sizes = rows.withColumn("genre", F.explode(F.coalesce("scopes", overall))).groupBy("genre").agg(
+    rows = lookup_join(ratings.where(has_ids()), genre_sets(movies), "movie_id", "left")
+    sizes = rows.withColumn("genre", F.explode(_or_any(F.col("genres")))).groupBy("genre").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _SKETCH_BITS)).alias("n_users"),
         F.hll_sketch_estimate(F.hll_sketch_agg("movie_id", _SKETCH_BITS)).alias("n_movies"),
     )
     scope = F.when(F.col("genre").isNull(), "all").otherwise("genre")
     return sizes.select(scope.alias("scope"), F.coalesce("genre", F.lit("all")).alias("genre"), "n_users", "n_movies")
+
+
+def _or_any(values: Column) -> Column:
+    """An array of group values followed by a null, which stands for the subtotal over all of them."""
+    return F.array_append(F.coalesce(values, F.array()), F.lit(None).cast("string"))

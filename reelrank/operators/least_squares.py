@@ -77,8 +77,8 @@ class SideSolver:
         is_hot = F.col("pieces") > 1
         n_pairs = dict(sizes.groupBy(is_hot).sum("count").collect())
 
-        self._pieces = None
-        if True in n_pairs:
+        self.has_hot_ids, self._pieces = True in n_pairs, None
+        if self.has_hot_ids:
             hot = materialize(sizes.where(is_hot).select("id", "pieces"))
             piece = F.xxhash64("id", F.pmod(F.xxhash64("other_id"), "pieces"))
             self._pieces = _Blocks(lookup_join(pairs, hot, "id").withColumn("unit", piece), n_pairs[True], block_size)
@@ -145,7 +145,8 @@ class _Blocks:
 
     def __init__(self, pairs: DataFrame, n_pairs: int, block_size: int):
         cores = pairs.sparkSession.sparkContext.defaultParallelism
-        self._count = max(1, math.ceil(n_pairs / block_size), min(cores, n_pairs // _SMALLEST_BLOCK))
+        # At least two, because Spark would shuffle a lone partition anew for every solve.
+        self._count = max(2, math.ceil(n_pairs / block_size), min(cores, n_pairs // _SMALLEST_BLOCK))
         block = F.pmod("unit", F.lit(self._count)).cast("int").alias("block")
         pairs = pairs.select(block, "id", "other_id", "n", "total", "squares")
         self._pairs = pairs.repartitionById(self._count, "block").sortWithinPartitions("block", "id")

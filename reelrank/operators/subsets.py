@@ -36,27 +36,26 @@ def dense_core(ratings: DataFrame, min_movies: int, min_users: int) -> DataFrame
     of degrees is rewritten; the pairs are written once.
     """
     pairs = materialize(usable(ratings).select("user_id", "movie_id").distinct())
-    is_user = F.col("side") == "user"
-    partners = activity.by_side(pairs).select(
-        "side",
-        "id",
-        F.when(is_user, "movie").otherwise("user").alias("partner_side"),
-        F.when(is_user, F.col("movie_id")).otherwise(F.col("user_id")).alias("partner_id"),
-    )
-    is_weak = F.col("degree") < F.when(is_user, min_movies).otherwise(min_users)
+    is_weak = F.col("degree") < F.when(F.col("side") == "user", min_movies).otherwise(min_users)
+
+    def losses(side: str, weak: DataFrame, weak_side: str) -> DataFrame:
+        lost = having_id_in(pairs, _ids(weak, weak_side), f"{weak_side}_id")
+        return lost.select(F.lit(side), f"{side}_id", F.lit(-1), F.lit(False))
 
     members = materialize(activity.counts_by_side(pairs).withColumnRenamed("n_ratings", "degree"))
     while not (weak := members.where(is_weak)).isEmpty():
-        losses = lookup_join(partners, weak, ["id", "side"], "left_semi").groupBy("partner_side", "partner_id").count()
-        remaining = members.where(~is_weak).join(losses.toDF("side", "id", "lost"), ["side", "id"], "left")
-        members = materialize(remaining.select("side", "id", (F.col("degree") - F.zeroifnull("lost")).alias("degree")))
+        entries = members.where(~is_weak).withColumn("stays", F.lit(True))
+        entries = entries.union(losses("user", weak, "movie")).union(losses("movie", weak, "user"))
+        balances = entries.groupBy("side", "id").agg(F.sum("degree").alias("degree"), F.bool_or("stays").alias("stays"))
+        members = materialize(balances.where("stays").drop("stays"))
     return members
 
 
 def ratings_within(ratings: DataFrame, members: DataFrame) -> DataFrame:
     """The usable ratings whose user and movie are both among the ``side, id`` members."""
-    kept = usable(ratings)
-    for side in ("movie", "user"):
-        ids = members.where(F.col("side") == side).select(F.col("id").alias(f"{side}_id"))
-        kept = having_id_in(kept, ids, f"{side}_id", like=ratings)
-    return kept
+    of_movies = having_id_in(usable(ratings), _ids(members, "movie"), "movie_id")
+    return having_id_in(of_movies, _ids(members, "user"), "user_id", like=ratings)
+
+
+def _ids(members: DataFrame, side: str) -> DataFrame:
+    return members.where(F.col("side") == side).select(F.col("id").alias(f"{side}_id"))

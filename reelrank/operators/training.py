@@ -27,6 +27,7 @@ REG_PARAM = 0.2
 MLLIB_BLOCK_SIZE = 4_000_000
 
 _SMALLEST_BLOCK = 10_000
+_STEPS_PER_WRITE = 5
 _INDEX_BUCKETS = 65_521
 _MAX_INDEX = 2**31 - 1
 
@@ -136,11 +137,24 @@ class Alternation:
         return self._solver("movie_id").solve(users)
 
     def run(self, movies: DataFrame, iterations: int) -> FactorModel:
-        """The model after some iterations, each of which fits the users and then the movies."""
-        for _ in range(iterations):
-            users = self.fit_users(movies).select("id", "features").checkpoint()
-            movies = self.fit_movies(users).select("id", "features").checkpoint()
-        return self.model(users, movies)
+        """The model after some iterations, each of which fits the users and then the movies.
+
+        The vectors are written to scratch every few steps, which limits what a lost executor costs.
+        """
+        solvers = self._solver("user_id"), self._solver("movie_id")
+        # A solver with hot ids reads the fixed vectors twice, so these must not be a pending computation.
+        steps_per_write = 1 if any(solver.has_hot_ids for solver in solvers) else _STEPS_PER_WRITE
+        vectors, previous = movies, Scratch()
+        for step, solver in enumerate(solvers * (iterations - 1), start=1):
+            vectors = solver.solve(vectors)
+            if step % steps_per_write == 0:
+                with (latest := Scratch()).collecting():
+                    vectors = materialize(vectors)
+                previous.clear()
+                previous = latest
+        users = materialize(self.fit_users(vectors))
+        previous.clear()
+        return self.model(users, materialize(self.fit_movies(users)))
 
     def model(self, users: DataFrame, movies: DataFrame) -> FactorModel:
         return FactorModel(

@@ -108,6 +108,16 @@ def similarity_method_comparison(
     return similarity.metric_agreement(data["requests"].select("movie_id"), vectors, data["movies"], count)
 
 
+def neighbour_differences(
+    spark: SparkSession, data_dir: str, *, rank: int = RANK, count: int = LIST_LENGTH
+) -> DataFrame:
+    """For each requested movie, show dimension by dimension how its nearest movies differ from it."""
+    data = Dataset(spark, data_dir)
+    vectors = complete(data["movie_factors"], rank)
+    requested = vectors.join(data["requests"].select("movie_id").distinct(), "movie_id", "left_semi")
+    return similarity.explained_distances(requested, vectors, rank, count)
+
+
 def _answer_requests(data: Dataset, out_dir: str | None, rank: int, measure: Measure) -> DataFrame:
     vectors = comparable(complete(data["movie_factors"], rank), measure)
     out = Output(data.spark, out_dir, data.stamp("requests", "movie_factors"), rank, measure)

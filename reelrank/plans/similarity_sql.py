@@ -47,6 +47,17 @@ ALL_NEIGHBOURS = f"""
 WITH {MOVIE_VECTORS} SELECT movie_id, rank, neighbour_id, score FROM ({_nonzero_neighbours(COSINE, "DESC")})
 """
 
+_DIFFERENCES = f"""SELECT q.movie_id AS query_id, c.movie_id, round({EUCLIDEAN}, 9) AS score,
+           list_transform(list_zip(q.v, c.v), lambda pair: pow(pair[1] - pair[2], 2)) AS squared_differences
+    FROM {_OTHER_MOVIES} WHERE q.movie_id IN (SELECT movie_id FROM requests)"""
+
+NEIGHBOUR_DIFFERENCES = f"""
+WITH {MOVIE_VECTORS}
+SELECT query_id, rank, movie_id, score, squared_differences,
+       list_position(squared_differences, list_max(squared_differences)) - 1 AS widest_dimension
+FROM ({best(_DIFFERENCES, "query_id", "score, movie_id")})
+"""
+
 METRIC_AGREEMENT = f"""
 WITH {MOVIE_VECTORS}, {GENRES_OF_MOVIES},
 listed AS (

@@ -43,7 +43,9 @@ def shared_dir(spark: SparkSession) -> str:
 def side_by_side(spark: SparkSession, step: Callable, arguments: Iterable) -> list:
     """``step`` of each argument, with their Spark jobs sharing the cluster instead of waiting in turn."""
     arguments = list(arguments)
-    step = inheritable_thread_target(spark)(step)
     with ThreadPoolExecutor(len(arguments) or 1) as pool:
-        running = [pool.submit(contextvars.copy_context().run, step, argument) for argument in arguments]
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step), argument)
+            for argument in arguments
+        ]
         return [future.result() for future in running]

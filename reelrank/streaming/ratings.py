@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.ratings import current, usable
-from reelrank.sources.csv_lines import ACCEPTED, HEADER, REJECTED, parse_lines, typed_columns
+from reelrank.sources.csv_lines import ACCEPTED, REJECTED, parse_lines, typed_columns
 from reelrank.sources.output import Output
 from reelrank.sources.schemas import SCHEMAS
 from reelrank.sources.scratch import materialize
@@ -34,7 +34,7 @@ class DeliveredRatings(LiveTable):
 
         Unlike ``dropDuplicates``, an aggregation combines a flood of copies before it shuffles them.
         """
-        lines = parse_lines(stream, "ratings").where(F.col("status") != HEADER)
+        lines = parse_lines(stream, "ratings")
         rejection = F.when(F.col("status") == REJECTED, F.struct("file_name", "line_no", "line", "reason"))
         batch_time = F.current_timestamp()
         lines = lines.withColumns({"rejection": rejection, "arrived": batch_time})

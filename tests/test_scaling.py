@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import evaluation
+from reelrank.operators.joins import lookup_join
 from reelrank.operators.model import FactorModel
 from reelrank.operators.ordering import number_rows, sort_across_files
 from reelrank.operators.ratings import split_by_pair
@@ -18,15 +19,28 @@ def nothing_is_small(spark):
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.enabled": "false",
         },
     ):
         yield
 
 
+def largest_task(rows):
+    return max(size for _, size in rows_of(rows.withColumn("task", F.spark_partition_id()).groupBy("task").count()))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_spreads_identical_rows_and_loses_none(spark, how):
+    part = F.col("id") % 4
+    key = F.when(part == 0, 2).when(part == 1, -1).when(part == 2, F.col("id") % 999)
+    rows, table = spark.range(160_000, numPartitions=64).select(key.alias("key")), spark.range(500).toDF("key")
+
+    joined = lookup_join(rows, table, "key", how)
+
+    assert rows_of(joined.groupBy("key").count()) == rows_of(rows.join(table, "key", how).groupBy("key").count())
+    assert largest_task(joined) < 40_000
+
+
 @pytest.mark.parametrize(
     "report",
     [
@@ -37,15 +51,15 @@ def nothing_is_small(spark):
     ],
     ids=["error_summary", "error_by_activity", "cold_start_losses", "bias_baselines"],
 )
-def test_joins_split_a_user_with_a_third_of_the_ratings(spark, report):
-    ratings = spark.range(60_000, numPartitions=8).select(
+def test_reports_salt_a_user_with_a_third_of_the_ratings(spark, report):
+    ratings = spark.range(600_000, numPartitions=8).select(
         F.when(F.col("id") % 3 == 0, 1).otherwise(F.pmod(F.xxhash64("id"), F.lit(900))).alias("user_id"),
         F.pmod(F.hash("id"), F.lit(900)).cast("bigint").alias("movie_id"),
         (F.pmod(F.hash(-F.col("id")), F.lit(10)) / 2 + 0.5).alias("rating"),
     )
     vectors = spark.range(900).withColumn("features", F.array(F.col("id").cast("float")))
     model = FactorModel(vectors.toDF("user_id", "features"), vectors.toDF("movie_id", "features"), 1)
-    assert "skew=true" in final_plan(report(model, ratings))
+    assert "_salt" in final_plan(report(model, ratings))
 
 
 @pytest.mark.parametrize(
@@ -86,5 +100,4 @@ def test_numbering_spreads_one_large_group_over_tasks(spark):
 
 def test_sorting_spreads_equal_rows_over_tasks(spark):
     copies = spark.range(8_000, numPartitions=8).select(F.least("id", F.lit(1)).alias("key"))
-    sizes = sort_across_files(copies, ["key"]).withColumn("task", F.spark_partition_id()).groupBy("task").count()
-    assert max(size for _, size in rows_of(sizes)) <= 2_000
+    assert largest_task(sort_across_files(copies, ["key"])) <= 2_000
