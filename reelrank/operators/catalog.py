@@ -13,6 +13,26 @@ from reelrank.operators.joins import lookup_join
 from reelrank.operators.ordering import number_rows
 from reelrank.operators.ratings import usable
 
+_KEY_FIGURES = """
+WITH coverage AS (
+    SELECT m.movie_id AS listed_id, r.movie_id AS rated_id, title, genres
+    FROM {movies} m FULL JOIN (SELECT DISTINCT movie_id FROM {ratings}) r ON m.movie_id = r.movie_id
+)
+SELECT (SELECT count(DISTINCT user_id) FROM {ratings}) AS n_users,
+       count(listed_id) AS n_movies,
+       count(rated_id) AS n_rated_movies,
+       count(listed_id) FILTER (WHERE rated_id IS NULL) AS n_unrated_movies,
+       count(DISTINCT CASE WHEN listed_id IS NOT NULL AND rated_id IS NULL THEN struct(title, genres) END)
+           AS n_unrated_titles,
+       (SELECT count(*) FROM {genres}) AS n_genres
+FROM coverage
+"""
+
+
+def key_figures(ratings: DataFrame, movies: DataFrame, genres: DataFrame) -> DataFrame:
+    """One row that counts users, catalog movies, rated and unrated movies, and the rows of a genre list."""
+    return ratings.sparkSession.sql(_KEY_FIGURES, ratings=ratings, movies=movies, genres=genres)
+
 
 def with_titles(results: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the ``title`` of each row's movie; null where the catalog lacks it."""

@@ -11,6 +11,8 @@ from reelrank.sources.scratch import materialize
 HOT_ROWS = 20_000
 MAX_HOT_IDS = 1_000
 _SAMPLE = 0.01
+# Salts are hashed to tasks, so it takes several per task for an even spread.
+_SALTS_PER_TASK = 4
 
 
 def lookup_join(
@@ -24,7 +26,7 @@ def lookup_join(
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for an inner, left, semi or anti join, without overloading any task.
 
-    If Spark finds ``table`` small enough to broadcast, nothing is shuffled. Otherwise a sample shows which
+    If Spark finds either side small enough to broadcast, this is a plain join. Otherwise a sample shows which
     values of the first key are hot. Their rows are spread over all tasks, each of which gets a copy of the
     matching table rows.
 
@@ -32,7 +34,7 @@ def lookup_join(
     ``like``, or mark the rows as ``costly`` to have them written to scratch first.
     """
     keys = [on] if isinstance(on, str) else on
-    if _fits_broadcast(table):
+    if _fits_broadcast(table) or _fits_broadcast(rows):
         return rows.join(table, keys, how)
     if costly:
         rows = materialize(rows)
@@ -43,7 +45,8 @@ def lookup_join(
         return rows.join(table, keys, how)
 
     is_hot = key.isNull() | key.isin([value for value, _ in hot])
-    salts = F.when(is_hot, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(is_hot, _SALTS_PER_TASK * tasks).otherwise(1)
     # The task number also separates identical rows and, unlike a random salt, is the same when a task is retried.
     rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
     table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot, is_complete
@@ -39,7 +39,7 @@ class FactorModel:
         Dataset(users.sparkSession, path).write(user_factors=users, movie_factors=movies)
 
     def with_vectors(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
-        """Add ``user_features``, ``movie_features`` and any other columns of the model's tables to rows with both ids."""
+        """Add ``user_features``, ``movie_features`` and any other columns of the model's tables to each pair."""
         users = self.users.withColumnRenamed("features", "user_features")
         movies = self.movies.withColumnRenamed("features", "movie_features")
         joined = lookup_join(lookup_join(pairs, users, "user_id", how), movies, "movie_id", how, like=pairs)

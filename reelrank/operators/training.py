@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property, reduce
 
 from pyspark.ml.recommendation import ALS
@@ -20,6 +20,7 @@ from reelrank.operators.joins import having_id_in, lacking_id_in, lookup_join
 from reelrank.operators.least_squares import BLOCK_SIZE, Shape, SideSolver, mean_cost, rating_pairs
 from reelrank.operators.model import RANK, FactorModel
 from reelrank.operators.ratings import SEED
+from reelrank.sources import files
 from reelrank.sources.scratch import Scratch, materialize
 
 REG_PARAM = 0.2
@@ -71,6 +72,12 @@ def fit(
     return _fit_mllib(ratings, ids, params, seed, blocks)
 
 
+def fit_and_save(ratings: DataFrame, params: AlsParams, path: str) -> None:
+    """`fit` a model and save it in a new folder, with its parameters in ``params.json``."""
+    fit(ratings, params).save(path)
+    files.write_json(ratings.sparkSession, f"{path}/params.json", asdict(params))
+
+
 def _indexed_ids(ratings: DataFrame) -> DataFrame:
     """Give each side's 64-bit ids small, different numbers, counted within hash buckets to avoid a global sort."""
     ids = activity.counts_by_side(ratings).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(_INDEX_BUCKETS)))

@@ -13,27 +13,14 @@ from reelrank.sources.dataset import Dataset
 from reelrank.sources.output import Output
 from reelrank.sources.schemas import CORE_TABLES
 
-_REPORT = """
-WITH rated AS (SELECT DISTINCT movie_id FROM ratings WHERE movie_id IS NOT NULL),
-unrated AS (
-    SELECT count(*) AS n_movies FROM movies LEFT ANTI JOIN rated USING (movie_id) GROUP BY title, genres
-)
-SELECT (SELECT count(DISTINCT user_id) FROM ratings) AS n_users,
-       (SELECT count(*) FROM movies) AS n_movies,
-       (SELECT count(*) FROM rated) AS n_rated_movies,
-       (SELECT coalesce(sum(n_movies), 0) FROM unrated) AS n_unrated_movies,
-       (SELECT count(n_movies) FROM unrated) AS n_unrated_titles,
-       (SELECT count(*) FROM genres) AS n_genres
-"""
-
 
 def catalog_sql_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Make the four tables and the list of ``genres`` queryable in SQL, and count users, movies and genres."""
     data = Dataset(spark, data_dir)
     data.register_views(*CORE_TABLES)
-    genres = catalog.genre_entries(data["movies"]).select("genre").distinct()
-    Output(spark, out_dir, data.stamp("movies")).view("genres", genres)
-    return spark.sql(_REPORT)
+    out = Output(spark, out_dir, data.stamp("movies"))
+    genres = out.view("genres", catalog.genre_entries(data["movies"]).select("genre").distinct())
+    return catalog.key_figures(spark.table("ratings"), spark.table("movies"), genres)
 
 
 def unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:

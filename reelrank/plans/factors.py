@@ -18,7 +18,9 @@ def factors_wide(spark: SparkSession, data_dir: str, *, rank: int = RANK) -> Dat
     return wide
 
 
-def latent_factor_themes(spark: SparkSession, data_dir: str, *, rank: int = RANK, count: int = LIST_LENGTH) -> DataFrame:
+def latent_factor_themes(
+    spark: SparkSession, data_dir: str, *, rank: int = RANK, count: int = LIST_LENGTH
+) -> DataFrame:
     """Name the movies that score highest in each dimension, as a hint of what it stands for."""
     data = Dataset(spark, data_dir)
     return with_details(factors.top_loadings(complete(data["movie_factors"], rank), count), data["movies"])

@@ -48,7 +48,7 @@ WITH {MOVIE_VECTORS} SELECT movie_id, rank, neighbour_id, score FROM ({_nonzero_
 """
 
 _DIFFERENCES = f"""SELECT q.movie_id AS query_id, c.movie_id, round({EUCLIDEAN}, 9) AS score,
-           list_transform(list_zip(q.v, c.v), lambda pair: pow(pair[1] - pair[2], 2)) AS squared_differences
+           list_transform(list_zip(q.v, c.v), lambda p: (p[1] - p[2]) * (p[1] - p[2])) AS squared_differences
     FROM {_OTHER_MOVIES} WHERE q.movie_id IN (SELECT movie_id FROM requests)"""
 
 NEIGHBOUR_DIFFERENCES = f"""

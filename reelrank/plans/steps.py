@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import astuple, replace
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from reelrank.operators import recommend, tuning
 from reelrank.operators.catalog import lookup, with_titles
 from reelrank.operators.model import FactorModel
 from reelrank.operators.ratings import split_by_pair
-from reelrank.operators.training import AlsParams, fit
+from reelrank.operators.training import AlsParams, fit_and_save
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.output import Output
 
@@ -45,7 +46,7 @@ class Trained(NamedTuple):
 def train_on(split: DataFrame, out: Output, params: AlsParams, name: str = "model") -> Trained:
     """Fit a split's training rows and save the model, unless ``out`` holds it already."""
     out = out.depending_on(params)
-    path = out.step(name, lambda target: fit(split.where("is_train"), params).save(target))
+    path = out.step(name, partial(fit_and_save, split.where("is_train"), params))
     return Trained(FactorModel.load(out.spark, path, params.rank), params, split, path, out)
 
 

@@ -27,7 +27,9 @@ def split_random(
     return out.table("random_split", split_at_random(data["ratings"], train_percent, seed), partition_by=["is_train"])
 
 
-def split_by_key(spark: SparkSession, data_dir: str, *, train_percent: int = TRAIN_PERCENT, seed: int = SEED) -> DataFrame:
+def split_by_key(
+    spark: SparkSession, data_dir: str, *, train_percent: int = TRAIN_PERCENT, seed: int = SEED
+) -> DataFrame:
     """Assign each rating to the test set or a training fold by its ids, the same way on every cluster."""
     return split_by_pair(Dataset(spark, data_dir)["ratings"], train_percent, seed=seed)
 

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression makes building plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -32,12 +34,14 @@ def shared_dir(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelrank-"))
-    return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        folder = tempfile.mkdtemp(prefix="reelrank-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)  # MLlib cuts its lineage there.
+    return folder.rstrip("/")
 
 
 def side_by_side(spark: SparkSession, step: Callable, arguments: Iterable) -> list:

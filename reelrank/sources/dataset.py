@@ -56,8 +56,8 @@ class Dataset:
         return table in CORE_TABLES and not files.exists(self.spark, self.parquet_path(table))
 
     def _csv_paths(self, table: str) -> list[str]:
-        belongs = re.compile(rf"{table}(([-_].*)?\.csv(\.\w+)?)?").fullmatch
-        paths = [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if belongs(name)]
+        belongs = re.compile(rf"{table}(([-_].*)?\.csv(\.gz|\.bz2)?)?").fullmatch
+        paths = [f"{self.path}/{name}" for name in files.names_descending(self.spark, self.path) if belongs(name)]
         if not paths:
             raise FileNotFoundError(f"{self.path} holds neither Parquet nor CSV files of {table}")
         return sorted(paths)

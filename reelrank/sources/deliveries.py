@@ -8,6 +8,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelrank.sources.scratch import materialize
+
 
 class Delivery(Protocol):
     """A set of files, each known by a name that no other file of the table has or will have."""
@@ -44,12 +46,8 @@ class CsvFiles:
     def lines(self, file_names: Sequence[str]) -> DataFrame:
         """Number the lines from the line counts of the splits, so that a large file stays split."""
         text = self._spark.read.text(self._paths).where(F.col("_metadata.file_name").isin(*file_names))
-        lines = text.select(
-            "_metadata.file_name",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("row"),
-            F.col("value").alias("line"),
-        )
+        row = F.monotonically_increasing_id().alias("row")
+        lines = materialize(text.select("_metadata.file_name", "_metadata.file_block_start", row, "value"))
         split = ["file_name", "file_block_start"]
         splits = lines.groupBy(*split).agg(F.max("row").alias("last_row"), F.count("*").alias("n_lines"))
         last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
@@ -58,5 +56,5 @@ class CsvFiles:
             F.lit(None).cast("bigint").alias("line_id"),
             "file_name",
             (F.col("row") + F.col("shift")).alias("line_no"),
-            "line",
+            F.col("value").alias("line"),
         )

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def resolve(spark: SparkSession, path: str):
@@ -19,12 +21,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
-    file_system, location = resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, if it exists, from last to first. Each is fetched only when it is needed."""
+    file_system, pattern = resolve(spark, f"{folder}/*")
+    return (entry.getPath().getName() for entry in reversed(file_system.globStatus(pattern) or []))
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -47,7 +47,10 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 
 def stamp(spark: SparkSession, path: str) -> str:
-    """A text that changes when files are added, dropped or rewritten at ``path``."""
+    """A text that changes when the file at ``path``, or any file below it, is added, dropped or rewritten."""
     file_system, location = resolve(spark, path)
-    content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
-    return f"{status.getPath()} {content.getFileCount()} {content.getLength()} {status.getModificationTime()}"
+    status = file_system.getFileStatus(location)
+    if status.isFile():
+        return f"{status.getPath()} {status.getLen()} {status.getModificationTime()}"
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])

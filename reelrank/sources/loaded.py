@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.sources import files
 from reelrank.sources.csv_lines import ACCEPTED, HEADER, REJECTED, parse_lines, typed_columns
 from reelrank.sources.deliveries import Delivery
+from reelrank.sources.scratch import materialize, scratch_scope
 from reelrank.sources.tables import read_parts
 from reelrank.sources.versions import VersionedFolder
 
@@ -43,13 +44,13 @@ class LoadedTable:
         if self.last_load_no():
             pending = pending.join(self._lines().select("file_name").distinct(), "file_name", "left_anti")
         while names := [row.file_name for row in pending.orderBy("file_name").take(files_per_load)]:
-            with self._folder.new_version("load") as version:
+            with scratch_scope(), self._folder.new_version("load") as version:
                 lines = parse_lines(delivery.lines(names), self.table).withColumn("load_no", F.lit(version.number))
                 lines.write.partitionBy("status").parquet(version.path)
             log.info("Loaded %d files of %s into %s", len(names), self.table, version.path)
             if len(names) < files_per_load:
                 break
-            pending = pending.where(F.col("file_name") > names[-1])
+            pending = materialize(pending.where(F.col("file_name") > names[-1]))
 
     def last_load_no(self) -> int:
         """The number of the last finished load; 0 before the first."""

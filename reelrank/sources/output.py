@@ -54,16 +54,14 @@ class Output:
 
         Pass a function where building the rows already runs Spark jobs, so that a rerun skips those too.
         """
-        reader = self.spark.read
 
-        def write(path: str) -> None:
-            built = rows() if callable(rows) else rows
-            built.write.partitionBy(*partition_by).parquet(path)
-            reader.schema(built.schema)
+        def write(target: str) -> None:
+            nonlocal rows
+            rows = rows() if callable(rows) else rows
+            rows.write.partitionBy(*partition_by).parquet(target)
 
-        if not callable(rows):
-            reader.schema(rows.schema)
-        return reader.parquet(self.step(name, write))
+        path = self.step(name, write)
+        return (self.spark.read if callable(rows) else self.spark.read.schema(rows.schema)).parquet(path)
 
     def view(self, name: str, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
         """As `table`, and make the table queryable in SQL under its name."""
@@ -72,7 +70,7 @@ class Output:
         return table
 
     def read(self, name: str) -> DataFrame:
-        """The latest finished version of a table, whatever it was made from."""
+        """The latest finished version of what `table` wrote, whatever it was made from."""
         latest = self.folder(name).latest()
         if latest is None:
             raise FileNotFoundError(f"{self.path}/{name} has no finished version")

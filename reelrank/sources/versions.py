@@ -1,6 +1,6 @@
 """Write-once folders, the basis of every restartable output.
 
-Each write goes to a new subfolder such as ``v000003-label`` and ends by creating a marker file. Readers see
+Each write goes to a new subfolder such as ``v00000003-label`` and ends by creating a marker file. Readers see
 only marked folders, so a stopped write is invisible and nothing is ever overwritten, renamed or removed.
 A folder takes one writer at a time.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from reelrank.sources import files
 
 _MARKER = "_FINISHED"
-_NAME = re.compile(r"v([0-9]+)-(.+)")
+_NAME = re.compile(r"v([0-9]{8})-(.+)")
 
 
 class Version(NamedTuple):
@@ -47,11 +47,11 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, label: str) -> Iterator[Version]:
         """An unused place to write to. It becomes the latest version if the block ends without an error."""
-        number = 1 + max((version.number for version in self._started()), default=0)
-        version = Version(number, label, f"{self.path}/v{number:06d}-{label}")
+        number = 1 + next((version.number for version in self._started()), 0)
+        version = Version(number, label, f"{self.path}/v{number:08d}-{label}")
         yield version
         files.touch(self.spark, f"{version.path}/{_MARKER}")
 
-    def _started(self) -> list[Version]:
-        names = filter(None, map(_NAME.fullmatch, files.list_names(self.spark, self.path)))
-        return sorted((Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names), reverse=True)
+    def _started(self) -> Iterator[Version]:
+        names = filter(None, map(_NAME.fullmatch, files.names_descending(self.spark, self.path)))
+        return (Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names)

@@ -21,7 +21,8 @@ TITLES = [
     "",
     None,
 ]
-GENRES = ["Drama", "Action|Comedy", "Drama|Drama", "Comedy|", " Drama|drama", "(no genres listed)", "all", "", "|", None]
+GENRES = ["Drama", "Action|Comedy", "Drama|Drama", "Comedy|", " Drama|drama", "(no genres listed)", "all"]
+GENRES += ["", "|", None]
 TAGS = ["Funny", " funny ", "DÉMODÉ", "de\u0301mode\u0301", "a,b", '"', '""', "two\nlines", "two\r\nlines", "end\r"]
 TAGS += ["NA", "null", "#x", "\\", '\\"', "🍿", "\uffee", "\ttab", "\u00a0hard", "x" * 9_000, " ", "", None]
 

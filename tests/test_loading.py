@@ -62,7 +62,7 @@ def test_plain_files_are_numbered_across_splits(spark, tmp_path, out_dir):
 
 def test_a_stopped_load_goes_on_with_the_unfinished_files(spark, awkward_dir, out_dir):
     table = LoadedTable(Output(spark, out_dir).folder("loaded_ratings"), "ratings")
-    with stopping_at("v000003"):
+    with stopping_at("v00000003"):
         table.load(Dataset(spark, awkward_dir).delivery("ratings"), files_per_load=1)
     assert [row[0] for row in rows_of(table.file_report())] == ["bare.csv", "first.csv"]
 
@@ -81,7 +81,7 @@ def test_ratings_merge_survives_a_stop_and_takes_later_deliveries(spark, tmp_pat
     second = [RATINGS_HEADER, "1,1,3.0,100", "1,2,3.5,100", "2,1,4.0,60"]
     folder = write_tables(tmp_path, ratings=stored, ratings_csv=landed(first=first))
 
-    with stopping_at("current_ratings/v000002"):
+    with stopping_at("current_ratings/v00000002"):
         loading.upsert_ratings(spark, folder, out_dir)
     assert [row[:4] for row in rows_of(Output(spark, out_dir).read("current_ratings"))] == stored
     assert_same_table(loading.upsert_ratings(spark, folder, out_dir), query(folder, loading_sql.MERGED_RATINGS))
@@ -100,7 +100,8 @@ def test_among_plain_files_the_last_line_of_the_last_file_wins(spark, tmp_path):
     folder = write_tables(tmp_path, movies=[(1, "Old", "Drama")])
     (tmp_path / "movies-1.csv").write_text(f"{MOVIES_HEADER}\n2,A,\n2,B,\n1,Early,Drama\n")
     (tmp_path / "movies-2.csv").write_text(f"{MOVIES_HEADER}\n1,Late,Drama\n")
-    assert rows_of(loading.upsert_movies(spark, folder)) == [(1, "Late", "Drama", "updated"), (2, "B", None, "inserted")]
+    merged = rows_of(loading.upsert_movies(spark, folder))
+    assert merged == [(1, "Late", "Drama", "updated"), (2, "B", None, "inserted")]
 
 
 def test_export_reads_back_unchanged_and_is_ordered_across_files(spark, awkward_dir, out_dir):

@@ -91,7 +91,8 @@ def test_time_cutoff_is_exact_over_the_whole_range_of_times(spark, percent):
 
 def test_extract_of_the_extract_is_the_same(spark, awkward_dir, out_dir):
     movies = rows_of(curation.active_user_extract(spark, awkward_dir, out_dir))
-    assert rows_of(curation.active_user_extract(spark, Output(spark, out_dir).folder("extract").latest().path)) == movies
+    extract = Output(spark, out_dir).folder("extract").latest().path
+    assert rows_of(curation.active_user_extract(spark, extract)) == movies
 
 
 def test_ratings_unfit_for_training_are_kept_with_a_reason(spark, awkward_dir, out_dir):
@@ -106,12 +107,15 @@ def test_violations_name_their_offenders(spark, awkward_dir, out_dir):
     offenders = defaultdict(set)
     for rule, movie in rows_of(Output(spark, out_dir).read("violations").select("rule", "movie_id")):
         offenders[rule].add(movie)
-    assert (offenders["rating_orphan"], offenders["link_orphan"], offenders["rating_scale"]) == ({1, 777}, {888}, {5, 60})
+    assert offenders["rating_orphan"] == {1, 777}
+    assert offenders["link_orphan"] == {888}
+    assert offenders["rating_scale"] == {5, 60}
 
 
 def test_lookup_reports_ids_that_it_cannot_find(spark, awkward_dir, out_dir, caplog):
     found = catalog.movie_lookup(spark, awkward_dir, out_dir, movie_ids=[999, 70, 70, 123_456_789_012])
-    assert [(row[0], row[1], row[3] is None) for row in rows_of(found)] == [(70, "Twin (2005)", True), (999, None, False)]
+    details = found.select("movie_id", "title", F.array_size("features"))
+    assert rows_of(details) == [(70, "Twin (2005)", None), (999, None, 15)]
     assert rows_of(Output(spark, out_dir).read("movies_not_found")) == [(123_456_789_012,)]
     assert "123456789012" in caplog.text
 
@@ -119,7 +123,8 @@ def test_lookup_reports_ids_that_it_cannot_find(spark, awkward_dir, out_dir, cap
 def test_requests_without_a_usable_vector_are_reported(spark, awkward_dir, out_dir):
     similarity.similar_cosine(spark, awkward_dir, out_dir)
     expected = f"WITH {MOVIE_VECTORS} FROM requests ANTI JOIN (FROM movie_vectors WHERE length > 0) USING (movie_id)"
-    assert_same_table(Output(spark, out_dir).read("requests_without_vector").drop("reason"), query(awkward_dir, expected))
+    reported = Output(spark, out_dir).read("requests_without_vector")
+    assert_same_table(reported.drop("reason"), query(awkward_dir, expected))
 
 
 def test_tables_and_wide_factors_are_queryable_by_name(spark, sample_dir):

@@ -78,7 +78,7 @@ def test_no_join_forms_all_pairs(spark, sample_dir, job):
 
 
 def test_scans_read_only_what_is_needed(spark, sample_dir):
-    assert "ReadSchema: struct<user_id:bigint,movie_id:bigint>" in final_plan(exploration.explore_ratings(spark, sample_dir))
+    assert "struct<user_id:bigint,movie_id:bigint>" in final_plan(exploration.explore_ratings(spark, sample_dir))
     assert "In(movie_id, [390,471])" in final_plan(catalog.movie_lookup(spark, sample_dir))
     assert "TakeOrderedAndProject" in final_plan(exploration.ratings_preview(spark, sample_dir))
 

@@ -56,7 +56,7 @@ def test_search_is_exact_with_copies_zeros_and_exclusions(spark, measure, shard_
 def test_sharded_search_fills_lists_that_are_longer_than_a_shard(spark):
     items, queries = spread(200, 3), spread(4, 3, seed=1)
     counts = dict(zip(queries, [0, 1, 90, 2**31 - 1]))
-    asked = frame(spark, queries).join(spark.createDataFrame(list(counts.items()), "movie_id bigint, n int"), "movie_id")
+    asked = spark.createDataFrame(list(counts.items()), "movie_id long, n int").join(frame(spark, queries), "movie_id")
 
     found = build_index(frame(spark, items), "movie_id", EUCLIDEAN, shard_size=40).search(asked, "movie_id", "n")
 
@@ -69,8 +69,12 @@ def test_queries_visit_few_shards_even_if_a_third_of_the_vectors_are_zero(spark,
     vectors = spread(4_500, 3)
     vectors |= dict.fromkeys(list(vectors)[::3], np.zeros(3))
     visit, visits = ShardedIndex._visit, []
-    monkeypatch.setattr(ShardedIndex, "_visit", lambda self, rows, *rest: visits.append(rows) or visit(self, rows, *rest))
 
+    def recorded_visit(self, rows, *rest):
+        visits.append(rows)
+        return visit(self, rows, *rest)
+
+    monkeypatch.setattr(ShardedIndex, "_visit", recorded_visit)
     build_index(frame(spark, vectors), "movie_id", measure, shard_size=150).search(frame(spark, vectors), "movie_id", 5)
 
     assert sum(rows.count() for rows in visits) < 5 * len(vectors)

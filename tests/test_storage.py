@@ -31,7 +31,7 @@ def test_a_result_is_rebuilt_only_when_its_inputs_change(spark, tmp_path, out_di
 
 def test_a_stopped_write_is_invisible_and_is_left_alone(spark, out_dir):
     Output(spark, out_dir, "old").table("numbers", spark.range(1))
-    with stopping_at("v000002"):
+    with stopping_at("v00000002"):
         Output(spark, out_dir, "new").table("numbers", spark.range(2))
     remains = snapshot(out_dir)
     assert Output(spark, out_dir).read("numbers").count() == 1
@@ -48,7 +48,8 @@ def test_keyed_table_keeps_its_rows_through_compaction(spark, out_dir):
         assert table.last_label() == f"change{number}"
 
     assert rows_of(table.read()) == [(1, 5, "a"), (2, 0, "c"), (3, 1, None)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"v000004-snapshot-change3", "v000005-change4"}
+    still_read = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert still_read == {"v00000004-snapshot-change3", "v00000005-change4"}
 
 
 def test_a_scope_removes_its_own_scratch_tables_only(spark):
@@ -61,7 +62,9 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    adopted = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=adopted.append)
     assert shared_dir(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared/"})) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_dir(SimpleNamespace(sparkContext=context, conf={}))
+    assert adopted == ["/shared/"]

@@ -127,7 +127,7 @@ def test_recommendations_are_the_saved_models_best(spark, sample_dir, shared_out
 
 
 def test_named_users_are_answered_without_training_again(spark, sample_dir, shared_out, vectors, monkeypatch):
-    monkeypatch.delattr(steps, "fit")
+    monkeypatch.setattr(steps, "fit_and_save", pytest.fail)
     users, movies = vectors
 
     rows = rows_of(recommendations.recommend_named_users(spark, sample_dir, shared_out, user_ids=[575, 232, 575, -1]))
@@ -139,11 +139,12 @@ def test_named_users_are_answered_without_training_again(spark, sample_dir, shar
 
 def test_named_movies_get_neighbours_and_unknown_ones_are_reported(spark, sample_dir, shared_out, vectors):
     movies = vectors[1]
+    named = {key: movies[key] for key in (390, 471)}
 
     rows = rows_of(similarity.similar_named_movies(spark, sample_dir, shared_out, movie_ids=[390, 471, -5], count=4))
 
     for metric, measure in (("cosine", COSINE), ("euclidean", EUCLIDEAN)):
-        expected = brute_force_search({key: movies[key] for key in (390, 471)}, movies, measure, 4, {(390,) * 2, (471,) * 2})
+        expected = brute_force_search(named, movies, measure, 4, barred=set(zip(named, named)))
         np.testing.assert_allclose([(row[0], *row[2:5]) for row in rows if row[1] == metric], expected, 0, 2e-9)
     assert all(row[7:] == (movies[row[0]].tolist(), movies[row[3]].tolist()) for row in rows)
     assert rows_of(Output(spark, shared_out).read("untrained_movies")) == [(-5,)]
@@ -189,7 +190,7 @@ def test_only_a_better_and_complete_model_becomes_current(spark, sample_dir, out
     stored = FactorModel.load(spark, sample_dir)
     good, poor = AlsParams(5, 0.1, 5), AlsParams(1, 2.0, 1)
 
-    with stopping_at("current_model/v000002"):
+    with stopping_at("current_model/v00000002"):
         upkeep.retrain_and_promote(spark, sample_dir, out_dir, params=good)
     assert rows_of(registry.current().model.users) == rows_of(stored.users)
 
