@@ -8,21 +8,35 @@ from __future__ import annotations
 
 import numpy as np
 
-_GATHER_ROWS = 1 << 13
+_PADDING = 1.25
+_GATHER_ROWS = 1 << 12
 _BLOCK_PIVOTS = 8
 
 
-def outer_sums(terms: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """``run.T @ run`` for each run of rows in ``terms``. Runs of similar size are multiplied together."""
-    sums = np.empty((len(starts), terms.shape[1], terms.shape[1]))
-    widths = np.ceil(1.5 ** np.ceil(np.log(sizes + 0.5) / np.log(1.5))).astype(np.int64)
+def run_moments(
+    models: list[np.ndarray], partners: np.ndarray, ratings: np.ndarray, weights: np.ndarray, sizes: np.ndarray
+) -> list[np.ndarray]:
+    """Per model, the weighted moments of each run of ratings; run ``i`` is the next ``sizes[i]`` of them.
+
+    ``partners`` are row numbers in the models, whose last column is spare. Runs of similar size are padded
+    to the same and multiplied together.
+    """
+    moments = [np.empty((len(sizes), model.shape[1], model.shape[1])) for model in models]
+    starts = np.cumsum(sizes) - sizes
+    widths = np.ceil(_PADDING ** np.ceil(np.log(sizes + 0.5) / np.log(_PADDING))).astype(np.int64)
     for width in np.unique(widths):
         alike, step = np.flatnonzero(widths == width), max(1, _GATHER_ROWS // width)
         for runs in np.split(alike, range(step, len(alike), step)):
-            padded = terms.take(starts[runs, None] + np.arange(width), axis=0, mode="clip")
-            padded[np.arange(width) >= sizes[runs, None]] = 0
-            sums[runs] = padded.transpose(0, 2, 1) @ padded
-    return sums
+            inside = np.arange(width) < sizes[runs, None]
+            rows = starts[runs, None] + np.arange(width) * inside
+            partner, rating, scale = partners[rows], ratings[rows], np.sqrt(weights[rows] * inside)
+            scaled = np.nonzero(scale != 1)
+            for model, sums in zip(models, moments):
+                terms = model.take(partner, axis=0)
+                terms[..., -1] = rating
+                terms[scaled] *= scale[scaled][:, None]
+                sums[runs] = terms.transpose(0, 2, 1) @ terms
+    return moments
 
 
 def solve_nonnegative(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:

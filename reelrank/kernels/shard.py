@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from reelrank.kernels.cells import cell_gaps, nearest_centre, place_centres
@@ -10,12 +12,12 @@ from reelrank.kernels.measures import MARGIN, Measure
 # Scores are kept to nine decimals; among equal ones the lower id wins.
 SCORE_SCALE = 1e9
 TILE_SIZE = 512
-_WEIGHT_BANDS = 16
 
 
 def cell_count(candidates: int, piece_size: int, measure: Measure) -> int:
     """How many cells to form. Where weights differ, a cell spans several pieces, from heavy to light."""
-    return 1 + candidates // (piece_size * (_WEIGHT_BANDS if measure.weighted else 1))
+    pieces = candidates // piece_size
+    return 1 + (math.isqrt(pieces // 4) if measure.weighted else pieces)
 
 
 def cell_ceilings(queries: np.ndarray, centres: np.ndarray, measure: Measure, stretch: float):

@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.ratings import has_ids, on_scale
+from reelrank.functions.ratings import on_scale
 from reelrank.functions.text import release_year
-from reelrank.operators import activity, catalog
+from reelrank.operators import catalog
 from reelrank.operators.joins import lacking_id_in
 
 MIN_MOVIES_PER_USER = 20
@@ -21,7 +21,8 @@ def broken_rules(ratings: DataFrame, movies: DataFrame, tags: DataFrame, links:
     def orphans(table: DataFrame) -> DataFrame:
         return lacking_id_in(table.where(F.isnotnull("movie_id")), movies, "movie_id")
 
-    pairs = ratings.where(has_ids()).groupBy("user_id", "movie_id").agg(F.count("*").alias("n_ratings"))
+    pairs = ratings.dropna(subset="user_id").groupBy("user_id", "movie_id").agg(F.count("movie_id").alias("n_ratings"))
+    users = pairs.groupBy("user_id").agg(F.count_if(F.col("n_ratings") > 0).alias("n_movies"))
     return {
         "rating_null": ratings.where(F.greatest(*map(F.isnull, ratings.columns))),
         "rating_scale": ratings.where(~on_scale()),
@@ -29,7 +30,7 @@ def broken_rules(ratings: DataFrame, movies: DataFrame, tags: DataFrame, links:
         "rating_orphan": orphans(ratings),
         "tag_orphan": orphans(tags),
         "link_orphan": orphans(links),
-        "user_under_20": activity.per_user(ratings).where(F.col("n_movies") < MIN_MOVIES_PER_USER),
+        "user_under_20": users.where(F.col("n_movies") < MIN_MOVIES_PER_USER),
         "movie_unused": catalog.unrated(movies, ratings.select("movie_id").union(tags.select("movie_id"))),
         "movie_unlinked": movies.join(links, "movie_id", "left_anti"),
         "title_without_year": movies.where(release_year().isNull()),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
 
 # An id is hot from about this many rows on. Only the hottest are salted; the rest hold under 0.1% each.
@@ -45,8 +46,7 @@ def lookup_join(
         return rows.join(table, keys, how)
 
     is_hot = key.isNull() | key.isin([value for value, _ in hot])
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, _SALTS_PER_TASK * tasks).otherwise(1)
+    salts = F.when(is_hot, _SALTS_PER_TASK * task_count(rows.sparkSession)).otherwise(1)
     # The task number also separates identical rows and, unlike a random salt, is the same when a task is retried.
     rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
     table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank.kernels.arrays import to_lists, to_matrix
-from reelrank.kernels.least_squares import best_vectors, outer_sums
+from reelrank.kernels.least_squares import best_vectors, run_moments
 from reelrank.operators.joins import lacking_id_in, lookup_join
+from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
 
-# Pairs per block, and the fewest that are worth a task of their own.
+# The most pairs in a block, and the most numbers in the vectors that they may need.
 BLOCK_SIZE = 1_000_000
-_SMALLEST_BLOCK = 20_000
+_BLOCK_NUMBERS = 32_000_000
+# The fewest pairs that are worth a task of their own.
+_SMALLEST_BLOCK = 60_000
 _PIECES_PER_BLOCK = 8
 _IDS_PER_STEP = 2_048
 
@@ -71,6 +74,7 @@ class SideSolver:
         if any(shape.reg_param <= 0 for shape in shapes):
             raise ValueError("reg_param must be positive for the best vectors to be unique")
         self._shapes = tuple(shapes)
+        block_size = min(block_size, _BLOCK_NUMBERS // sum(shape.rank for shape in shapes))
         pairs = pairs.withColumnsRenamed({key: "id", _OTHER_SIDE[key]: "other_id"})
         pieces = F.ceil(F.col("count") / max(1, block_size // _PIECES_PER_BLOCK))
         sizes = pairs.groupBy("id").count().withColumn("pieces", pieces)
@@ -144,12 +148,15 @@ class _Blocks:
     """Pairs spread over numbered blocks by their ``unit``; the pairs of one unit stay together."""
 
     def __init__(self, pairs: DataFrame, n_pairs: int, block_size: int):
-        cores = pairs.sparkSession.sparkContext.defaultParallelism
+        spark = pairs.sparkSession
+        to_use_all_cores = min(spark.sparkContext.defaultParallelism, n_pairs // _SMALLEST_BLOCK)
         # At least two, because Spark would shuffle a lone partition anew for every solve.
-        self._count = max(2, math.ceil(n_pairs / block_size), min(cores, n_pairs // _SMALLEST_BLOCK))
-        block = F.pmod("unit", F.lit(self._count)).cast("int").alias("block")
+        count = max(2, to_use_all_cores, math.ceil(n_pairs / block_size))
+        self._tasks = min(count, task_count(spark))
+        blocks_per_task = math.ceil(count / self._tasks)
+        block = F.pmod("unit", F.lit(self._tasks * blocks_per_task)).cast("int").alias("block")
         pairs = pairs.select(block, "id", "other_id", "n", "total", "squares")
-        self._pairs = pairs.repartitionById(self._count, "block").sortWithinPartitions("block", "id")
+        self._pairs = pairs.repartitionById(self._tasks, "block").sortWithinPartitions("block", "id")
         self._needs = pairs.groupBy(F.col("other_id").alias("id")).agg(F.collect_set("block").alias("blocks"))
 
     def cache(self) -> None:
@@ -168,7 +175,7 @@ class _Blocks:
             )
 
         shipped = self._needs.join(fixed, "id").select(F.explode("blocks").alias("to"), "id", "features")
-        blocks = self._pairs.groupBy("block").cogroup(shipped.repartitionById(self._count, "to").groupBy("to"))
+        blocks = self._pairs.groupBy("block").cogroup(shipped.repartitionById(self._tasks, "to").groupBy("to"))
         return blocks.applyInArrow(reduce_block, from_arrow_schema(schema))
 
 
@@ -184,14 +191,10 @@ def _block_moments(pairs: pa.Table, vectors: pa.Table, shapes: Sequence[Shape])
     for first in range(0, len(ids), _IDS_PER_STEP):
         step = slice(first, first + _IDS_PER_STEP)
         rows = slice(starts[first], starts[first] + sizes[step].sum())
-        offsets, repeated = starts[step] - starts[first], np.flatnonzero(n[rows] > 1)
-        moments = []
-        for model in fixed:
-            terms = model.take(partner[rows], axis=0)
-            terms[:, -1] = total[rows] / n[rows]
-            terms[repeated] *= np.sqrt(n[rows][repeated, None])
-            moments.append(outer_sums(terms, offsets, sizes[step]))
-            moments[-1][:, -1, -1] = np.add.reduceat(squares[rows], offsets)
+        offsets = starts[step] - starts[first]
+        moments = run_moments(fixed, partner[rows], total[rows] / n[rows], n[rows], sizes[step])
+        for sums in moments:
+            sums[:, -1, -1] = np.add.reduceat(squares[rows], offsets)  # A pair's mean hides its ratings' spread.
         yield ids[step], np.add.reduceat(n[rows], offsets), moments
 
 

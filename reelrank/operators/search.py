@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank.functions.vectors import is_nonzero
 from reelrank.kernels.arrays import to_matrix
@@ -25,6 +26,7 @@ from reelrank.kernels.measures import Measure
 from reelrank.kernels.shard import Shard, Shortlists, cell_ceilings, cell_count, entry_level
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ordering import number_rows
+from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
 
 # The most candidates that are broadcast or held by one task: about 70 MB at rank 15.
@@ -36,19 +38,16 @@ EXACT = 1.0
 # Treating other cells as twice as far away as they provably are finds about 99% of the true neighbours.
 APPROXIMATE = 2.0
 
+# Any k matches give a valid floor, so the probe for one can afford to be rough.
 _PROBE_STRETCH = 3.0
 _LOWEST_IDS = 1_024
 _QUERIES_PER_STEP = 2_048
-_BARRED_PER_VISIT = 32
-_MATCH_COLUMNS = {
-    "query_id": ("bigint", pa.int64()),
-    "k": ("int", pa.int32()),
-    "rank": ("int", pa.int32()),
-    "item_id": ("bigint", pa.int64()),
-    "closeness": ("double", pa.float64()),
-}
-_MATCHES = ", ".join(f"{name} {types[0]}" for name, types in _MATCH_COLUMNS.items())
-_ARROW_MATCHES = pa.schema([(name, types[1]) for name, types in _MATCH_COLUMNS.items()])
+_CEILINGS_PER_STEP = 1 << 21
+# A copy of a shard takes a visitor per four candidates; 32 excluded ids weigh as much as one visitor.
+_CANDIDATES_PER_VISIT, _BARRED_PER_VISIT = 4, 32
+_MATCHES = pa.schema(
+    {"query_id": pa.int64(), "k": pa.int32(), "rank": pa.int32(), "item_id": pa.int64(), "closeness": pa.float64()}
+)
 
 
 def comparable(vectors: DataFrame, measure: Measure) -> DataFrame:
@@ -91,10 +90,8 @@ class VectorIndex(ABC):
         count = (F.col(k) if isinstance(k, str) else F.lit(k)).cast("int")
         queries = comparable(queries, self._measure).where(count > 0)
         queries = queries.select(F.col(key).cast("bigint").alias("query_id"), count.alias("k"), "features")
-        own_id = F.array(*["query_id"] * exclude_self).cast("array<bigint>")
-        queries = queries.withColumns(
-            {"barred": own_id, "floor": F.lit(-math.inf), "floor_id": F.lit(0).cast("bigint")}
-        )
+        barred = F.array("query_id") if exclude_self else F.array().cast("array<bigint>")
+        queries = queries.withColumns({"barred": barred, "floor": F.lit(-math.inf), "floor_id": F.lit(0).cast("long")})
         matches = self._matches(queries, None if exclude is None else exclude.toDF("query_id", "item_id"), stretch)
         score = F.col("closeness") * self._measure.sign + 0.0
         return matches.select("query_id", "k", "rank", "item_id", score.alias("score"))
@@ -115,7 +112,7 @@ class BroadcastIndex(VectorIndex):
         self._shard = items.sparkSession.sparkContext.broadcast(cloudpickle.dumps(shard))
 
     def _matches(self, queries: DataFrame, exclude: DataFrame | None, stretch: float) -> DataFrame:
-        spark, pickled = queries.sparkSession, self._shard
+        pickled = self._shard
         if exclude is not None:
             queries = _bar(queries, exclude.join(F.broadcast(self._ids), "item_id", "left_semi"), ["query_id"])
 
@@ -125,8 +122,8 @@ class BroadcastIndex(VectorIndex):
                 if shard is not None:
                     yield from _answer(shard, batch, stretch)
 
-        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        return queries.repartition(tasks, "query_id", "k").mapInArrow(answer, _MATCHES)
+        spread = queries.repartition(task_count(queries.sparkSession), "query_id", "k")
+        return spread.mapInArrow(answer, from_arrow_schema(_MATCHES))
 
 
 class ShardedIndex(VectorIndex):
@@ -191,7 +188,7 @@ class ShardedIndex(VectorIndex):
         measure, centres, top_weights = self._measure, self._centres, self._top_weights
 
         def reachable_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in (step for whole in batches for step in _steps(whole, 1 + (1 << 21) // len(top_weights))):
+            for batch in (step for whole in batches for step in _steps(whole, _CEILINGS_PER_STEP // len(top_weights))):
                 vectors, floor = measure.prepare(to_matrix(batch["features"])), batch["floor"].to_numpy()
                 _, ceilings = cell_ceilings(vectors, centres.value, measure, stretch)
                 to_tie, to_beat = entry_level(floor, loses_tie=False), entry_level(floor, loses_tie=True)
@@ -206,27 +203,29 @@ class ShardedIndex(VectorIndex):
 
     def _visit(self, visits: DataFrame, exclude: DataFrame | None, stretch: float) -> DataFrame:
         """Search each shard for its visitors. A busy shard is copied, so that no task gets too many."""
-        measure, context = self._measure, visits.sparkSession.sparkContext
+        measure, tasks = self._measure, task_count(visits.sparkSession)
         if exclude is not None:
             visits = _bar(visits, exclude, ["query_id", "shard"])
-        load = F.sum(1 + F.size("barred") / _BARRED_PER_VISIT)
-        copies = materialize(visits.groupBy("shard").agg(F.ceil(load * 4 / self._shard_size).alias("copies")))
-        tasks = max(context.defaultParallelism, copies.agg(F.sum("copies")).first()[0] or 0)
+        load = F.sum(1 + F.size("barred") / _BARRED_PER_VISIT) * _CANDIDATES_PER_VISIT
+        shards = visits.groupBy("shard").agg(F.ceil(load / self._shard_size).alias("copies"))
+        # Numbering the copies of all shards in one sequence deals them out evenly. It takes a row per shard.
+        shards = materialize(shards.withColumn("last_copy", F.sum("copies").over(Window.orderBy("shard"))))
+
+        def by_copy(rows: DataFrame, nth: Column) -> GroupedData:
+            own_columns = (F.col(name).alias(name) for name in rows.columns)  # Cogrouped sides must share none.
+            copy = (F.col("last_copy") - F.col("nth")).cast("int").alias("copy")
+            rows = rows.join(shards, "shard").withColumn("nth", nth).select(*own_columns, copy)
+            return rows.repartitionById(tasks, "copy").groupBy("copy")
 
         def answer(visitors: pa.Table, items: pa.Table) -> pa.Table:
             batches = _answer(_shard(items, measure), visitors, stretch) if len(visitors) and len(items) else []
-            return pa.Table.from_batches(batches, _ARROW_MATCHES)
-
-        def by_copy(rows: DataFrame, copy: Column) -> GroupedData:
-            own_columns = (F.col(name).alias(name) for name in rows.columns)  # Cogrouped sides must share none.
-            rows = rows.join(copies, "shard").select(*own_columns, copy.alias("copy"))
-            return rows.repartition(tasks, "shard", "copy").groupBy("shard", "copy")
+            return pa.Table.from_batches(batches, _MATCHES)
 
         # Spreading the candidates first lets many tasks share the copying of one busy shard.
         items = self._items.select("shard", "item_id", "features").repartition("item_id")
-        one_copy = F.pmod(F.xxhash64("query_id", "k"), "copies")
-        every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-        return by_copy(visits, one_copy).cogroup(by_copy(items, every_copy)).applyInArrow(answer, _MATCHES)
+        visitors = by_copy(visits, F.pmod(F.xxhash64("query_id", "k"), "copies"))
+        candidates = by_copy(items, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        return visitors.cogroup(candidates).applyInArrow(answer, from_arrow_schema(_MATCHES))
 
 
 def _bar(queries: DataFrame, pairs: DataFrame, on: list[str]) -> DataFrame:
@@ -253,4 +252,4 @@ def _answer(shard: Shard, queries: pa.Table | pa.RecordBatch, stretch: float) ->
             shard.search(vectors, lists, barred_rows, pc.list_flatten(step["barred"]).to_numpy(), stretch)
             rows, ids, closeness, ranks = lists.settle()
             columns = [step["query_id"].to_numpy()[rows], np.full(len(rows), k), ranks, ids, closeness]
-            yield pa.record_batch(columns, schema=_ARROW_MATCHES)
+            yield pa.record_batch(columns, schema=_MATCHES)

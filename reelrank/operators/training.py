@@ -31,6 +31,7 @@ _SMALLEST_BLOCK = 10_000
 _STEPS_PER_WRITE = 5
 _INDEX_BUCKETS = 65_521
 _MAX_INDEX = 2**31 - 1
+_MAX_BLOCKS = 2_000
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,9 @@ def fit(
 ) -> FactorModel:
     """Train on usable ratings, in which repeats count.
 
-    MLlib does the work where its limits hold: it keeps all ratings of an id in one task, and numbers ids in
-    32 bits. Beyond either limit `Alternation` takes over, which cuts hot ids into pieces.
+    MLlib does the work where its limits hold: it keeps all ratings of an id in one task, numbers ids in 32
+    bits, and keeps track of every pair of blocks. Beyond these limits `Alternation` takes over, which cuts hot ids
+    into pieces.
     """
     ratings = ratings.select("user_id", "movie_id", "rating")
     ids = materialize(_indexed_ids(ratings))
@@ -64,12 +66,12 @@ def fit(
     if hottest is None:
         no_vectors = ratings.limit(0).withColumn("features", F.lit(None).cast("array<float>"))
         return FactorModel(*(no_vectors.select(key, "features") for key in ("user_id", "movie_id")), params.rank)
-    if hottest > block_size or top_index > _MAX_INDEX:
-        with Alternation(ratings, [params.shape], min(block_size, BLOCK_SIZE)) as alternation:
-            return alternation.run(alternation.random_movies(seed), params.max_iter)
     total, cores = doubled_total // 2, ratings.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(total / block_size), min(cores, total // _SMALLEST_BLOCK))
-    return _fit_mllib(ratings, ids, params, seed, blocks)
+    if hottest <= block_size and top_index <= _MAX_INDEX and blocks <= _MAX_BLOCKS:
+        return _fit_mllib(ratings, ids, params, seed, blocks)
+    with Alternation(ratings, [params.shape], min(block_size, BLOCK_SIZE)) as alternation:
+        return alternation.run(alternation.random_movies(seed), params.max_iter)
 
 
 def fit_and_save(ratings: DataFrame, params: AlsParams, path: str) -> None:

@@ -44,6 +44,11 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a heavy stage should have: as many as a shuffle has, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def side_by_side(spark: SparkSession, step: Callable, arguments: Iterable) -> list:
     """``step`` of each argument, with their Spark jobs sharing the cluster instead of waiting in turn."""
     arguments = list(arguments)

@@ -38,8 +38,8 @@ class KeyedTable:
     """A table with one row per key, kept as a snapshot and the rows that changed since.
 
     An upsert costs only as much as the changed rows. Reading picks, per key, the row that is greatest in
-    the ``precedence`` columns, and among equals the one written last. After ``max_changes`` upserts the
-    next one writes a new snapshot; older versions are not read again and can be archived.
+    the ``precedence`` columns, and among equals the one written last. More than ``max_changes`` upserts are
+    folded into a new snapshot; older versions are not read again and can be archived.
     """
 
     def __init__(
@@ -51,7 +51,7 @@ class KeyedTable:
         max_changes: int = 32,
     ):
         self._folder, self._schema = folder, schema
-        self._keys, self._precedence, self._max_changes = keys, precedence, max_changes
+        self._keys, self._precedence, self._max_changes = list(keys), precedence, max_changes
 
     def last_label(self) -> str | None:
         """The label of the last finished upsert."""
@@ -59,24 +59,38 @@ class KeyedTable:
         return latest and latest.label.removeprefix(_SNAPSHOT)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
-        """Insert or replace rows, all or none. They must have different keys."""
-        live = self._live_versions()
-        compact = len(live) > self._max_changes
-        with self._folder.new_version(_SNAPSHOT + label if compact else label) as version:
-            rows = rows.withColumn("_version", F.lit(version.number))
-            (self._winners(self._stored(live).unionByName(rows)) if compact else rows).write.parquet(version.path)
+        """Insert or replace rows, all or none. They must have different, non-null keys."""
+        self._write(rows, label)
+        if len(self._live_versions()) > 1 + self._max_changes:
+            self._write(self.read(), _SNAPSHOT + label)
 
     def read(self, only: DataFrame | None = None, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows, if need be ``only`` those with a key in another table, or with fewer ``columns``."""
+
+        def stored(versions: list[Version]) -> DataFrame:
+            rows = read_parts(self._folder.spark, f"{self._schema}, _version int", [v.path for v in versions])
+            if columns is not None:
+                rows = rows.select(*dict.fromkeys([*self._keys, *columns, *self._precedence, "_version"]))
+            return rows if only is None else rows.join(only.select(self._keys).distinct(), self._keys, "left_semi")
+
         live = self._live_versions()
-        rows = self._stored(live)
-        if columns is not None:
-            rows = rows.select(*dict.fromkeys([*self._keys, *columns, *self._precedence, "_version"]))
-        if only is not None:
-            rows = rows.join(only, list(self._keys), "left_semi")
-        return (self._winners(rows) if len(live) > 1 else rows).drop("_version")
+        if len(live) <= 1:
+            rows = stored(live)
+        elif self._precedence:
+            rows = self._winners(stored(live))
+        else:
+            # Any change beats the snapshot, which therefore need not be shuffled while the changes are small.
+            snapshot, changes = stored(live[-1:]), stored(live[:-1])
+            untouched = snapshot.join(changes, self._keys, "left_anti")
+            rows = untouched.unionByName(self._winners(changes) if len(live) > 2 else changes)
+        return rows.drop("_version")
+
+    def _write(self, rows: DataFrame, label: str) -> None:
+        with self._folder.new_version(label) as version:
+            rows.withColumn("_version", F.lit(version.number)).write.parquet(version.path)
 
     def _live_versions(self) -> list[Version]:
+        """The changes, newest first, and then the snapshot."""
         live = []
         for version in self._folder.newest_first():
             live.append(version)
@@ -84,9 +98,6 @@ class KeyedTable:
                 break
         return live
 
-    def _stored(self, versions: list[Version]) -> DataFrame:
-        return read_parts(self._folder.spark, f"{self._schema}, _version int", [v.path for v in versions])
-
     def _winners(self, rows: DataFrame) -> DataFrame:
         order = [*self._precedence, "_version"]
         rest = [name for name in rows.columns if name not in (*self._keys, *order)]

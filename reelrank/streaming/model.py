@@ -70,7 +70,7 @@ class UserVectors(LiveTable):
             return
         pairs = rating_pairs(having_id_in(usable(batch), self._movies, "movie_id"))
         added = SideSolver(pairs, "user_id", self._shapes).moments(self._movies.withColumnRenamed("movie_id", "id"))
-        earlier = self._table.read(only=pairs.select("user_id").distinct(), columns=["n_ratings", "moments"])
+        earlier = self._table.read(only=pairs, columns=["n_ratings", "moments"])
         solved = solve_moments(added.union(earlier), self._shapes).select(
             F.col("id").alias("user_id"),
             "n_ratings",

@@ -15,6 +15,9 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            # Many short queries spend most of their time compiling.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone, so the tests use one far from UTC.
             "spark.sql.session.timeZone": "Pacific/Auckland",

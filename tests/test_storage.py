@@ -49,7 +49,7 @@ def test_keyed_table_keeps_its_rows_through_compaction(spark, out_dir):
 
     assert rows_of(table.read()) == [(1, 5, "a"), (2, 0, "c"), (3, 1, None)]
     still_read = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert still_read == {"v00000004-snapshot-change3", "v00000005-change4"}
+    assert still_read == {"v00000005-snapshot-change3", "v00000006-change4"}
 
 
 def test_a_scope_removes_its_own_scratch_tables_only(spark):
