@@ -30,7 +30,7 @@ from reelrank.plans import (
     validation,
 )
 from reelrank.session import build_session
-from reelrank.sources.csv_tables import write_csv
+from reelrank.sources.output import write_table
 
 _MODULES = (
     end_to_end,
@@ -71,12 +71,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, default in _defaults(job).items()
     }
     result = job(build_session(), given["data_dir"], **options)
-    if not given["save"]:
-        result.show(given["show"], truncate=False)
-    elif given["format"] == "csv":
-        write_csv(result, given["save"])
+    if given["save"]:
+        write_table(result, given["save"], given["format"])
     else:
-        result.write.save(given["save"], format=given["format"])
+        result.show(given["show"], truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:

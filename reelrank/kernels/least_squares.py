@@ -10,7 +10,7 @@ import numpy as np
 
 _PADDING = 1.25
 _GATHER_ROWS = 1 << 12
-_BLOCK_PIVOTS = 8
+_BLOCK_PIVOTS, _MAX_PIVOTS = 8, 100_000
 
 
 def run_moments(
@@ -43,23 +43,24 @@ def solve_nonnegative(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each positive definite ``A`` and ``b``, the ``x >= 0`` that minimizes ``x'Ax - 2b'x``.
 
     This is block principal pivoting (Júdice and Pires, 1994). Problems that do not settle within a few
-    steps go on with one pivot at a time, which always ends.
+    steps go on with one pivot at a time, which cannot cycle.
     """
     solutions = np.zeros_like(targets)
     unsolved, free = np.arange(len(targets)), np.ones(targets.shape, bool)
     system, identity = matrices, np.eye(targets.shape[1])
-    step = 0
-    while len(unsolved):
+    for step in range(_MAX_PIVOTS):
         x = np.linalg.solve(system, (targets * free)[..., None])[..., 0]
         slope = np.einsum("nij,nj->ni", matrices, x) - targets
         wrong = np.where(free, x < 0, slope < -1e-11 * np.abs(targets).max(axis=1, keepdims=True))
-        if (step := step + 1) > _BLOCK_PIVOTS:
+        if step >= _BLOCK_PIVOTS:
             wrong &= wrong.cumsum(axis=1) == 1
         solutions[unsolved] = x
         again = wrong.any(axis=1)
+        if not again.any():
+            return solutions
         unsolved, matrices, targets, free = unsolved[again], matrices[again], targets[again], (free ^ wrong)[again]
         system = np.where(free[:, :, None] & free[:, None, :], matrices, identity)
-    return solutions
+    raise ArithmeticError("A least-squares problem is too ill-conditioned; check the vectors' scale and reg_param.")
 
 
 def best_vectors(moments: np.ndarray, counts: np.ndarray, reg_param: float):

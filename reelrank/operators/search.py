@@ -1,8 +1,8 @@
 """Top-k search among vectors, without forming all pairs.
 
 Candidates that fit in one shard are broadcast, and the queries stream past them. A larger set is divided
-into cells of nearby vectors and the cells into shards. A query then first probes its own cell for a
-*floor*, a score that its k-th best is sure to reach, and is joined only to the shards that can beat it.
+into cells of nearby vectors and the cells into shards. A query then searches the first shard of its own
+cell. The k-th best match there is its *floor*, and it goes on only to the shards that can beat that.
 """
 
 from __future__ import annotations
@@ -38,8 +38,6 @@ EXACT = 1.0
 # Treating other cells as twice as far away as they provably are finds about 99% of the true neighbours.
 APPROXIMATE = 2.0
 
-# Any k matches give a valid floor, so the probe for one can afford to be rough.
-_PROBE_STRETCH = 3.0
 _LOWEST_IDS = 1_024
 _QUERIES_PER_STEP = 2_048
 _CEILINGS_PER_STEP = 1 << 21
@@ -109,6 +107,7 @@ class BroadcastIndex(VectorIndex):
         self._ids = items.select("item_id")
         table = items.toArrow()
         shard = _shard(table, measure) if len(table) else None
+        # Unlike the plain pickle of a broadcast, this one carries the shard's code along.
         self._shard = items.sparkSession.sparkContext.broadcast(cloudpickle.dumps(shard))
 
     def _matches(self, queries: DataFrame, exclude: DataFrame | None, stretch: float) -> DataFrame:
@@ -127,7 +126,10 @@ class BroadcastIndex(VectorIndex):
 
 
 class ShardedIndex(VectorIndex):
-    """Candidates in a table, each cell cut into shards by falling weight and rising id."""
+    """Candidates in a table, each cell cut into shards by falling weight and rising id.
+
+    A cell's first shard has the cell's number.
+    """
 
     def __init__(self, items: DataFrame, measure: Measure, size: int, shard_size: int):
         super().__init__(measure)
@@ -152,10 +154,14 @@ class ShardedIndex(VectorIndex):
         self._lowest_ids = BroadcastIndex(materialize(items.orderBy("item_id").limit(_LOWEST_IDS)), measure)
 
     def _matches(self, queries: DataFrame, exclude: DataFrame | None, stretch: float) -> DataFrame:
-        queries = materialize(self._place(queries))
+        home = F.when(F.col("weight") > 0, F.col("cell"))
+        queries = materialize(self._place(queries).select(*queries.columns, home.alias("home")))
         if exclude is not None:
             exclude = materialize(lookup_join(exclude, self._items.select("item_id", "shard"), "item_id"))
-        found = self._visit(self._route(self._with_floors(queries, exclude), stretch), exclude, stretch)
+        first_visits = queries.withColumnRenamed("home", "shard").dropna(subset="shard")
+        at_home = materialize(self._visit(first_visits, exclude, stretch))
+        further_visits = self._route(self._with_floors(queries, at_home, exclude), stretch)
+        found = at_home.union(self._visit(further_visits, exclude, stretch))
         rank = F.row_number().over(Window.partitionBy("query_id", "k").orderBy(F.desc("closeness"), "item_id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= F.col("k"))
 
@@ -171,20 +177,18 @@ class ShardedIndex(VectorIndex):
 
         return rows.mapInArrow(place, f"{rows.schema.toDDL()}, cell bigint, weight double")
 
-    def _with_floors(self, queries: DataFrame, exclude: DataFrame | None) -> DataFrame:
-        """Set each query's floor to its k-th best match in the first shard of its own cell.
+    def _with_floors(self, queries: DataFrame, at_home: DataFrame, exclude: DataFrame | None) -> DataFrame:
+        """Set each query's floor to its k-th best match at home, if it has that many.
 
-        A query of weight 0 ties with every candidate, so the lowest ids give it the tighter floor.
+        A query of weight 0 has no home. It ties with every candidate, so the lowest ids give it its floor.
         """
-        weighty = F.col("weight") > 0
-        probed = self._visit(queries.where(weighty).withColumn("shard", F.col("cell")), exclude, _PROBE_STRETCH)
-        probed = probed.unionByName(self._lowest_ids._matches(queries.where(~weighty), exclude, EXACT))
-        queries = queries.join(probed.where(F.col("rank") == F.col("k")), ["query_id", "k"], "left")
-        floor = [F.coalesce("closeness", "floor").alias("floor"), F.coalesce("item_id", "floor_id").alias("floor_id")]
-        return materialize(queries.select("query_id", "k", "features", "barred", *floor))
+        matches = at_home.union(self._lowest_ids._matches(queries.where(F.isnull("home")), exclude, EXACT))
+        joined = queries.join(matches.where(F.col("rank") == F.col("k")), ["query_id", "k"], "left")
+        floors = {"floor": F.coalesce("closeness", "floor"), "floor_id": F.coalesce("item_id", "floor_id")}
+        return materialize(joined.withColumns(floors).select(*queries.columns))
 
     def _route(self, queries: DataFrame, stretch: float) -> DataFrame:
-        """One row per query and shard that may hold a candidate above the query's floor."""
+        """One row per query and shard, other than its home, that may hold a candidate above its floor."""
         measure, centres, top_weights = self._measure, self._centres, self._top_weights
 
         def reachable_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +203,8 @@ class ShardedIndex(VectorIndex):
         schema = f"{queries.schema.toDDL()}, cell bigint, ceiling double, to_tie double, to_beat double"
         needed = F.when(F.col("lowest_id") > F.col("floor_id"), F.col("to_beat")).otherwise(F.col("to_tie"))
         visits = queries.mapInArrow(reachable_cells, schema).join(self._shards, "cell")
-        return visits.where(F.col("ceiling") * F.col("top_weight") > needed).select(*queries.columns, "shard")
+        worthwhile = (F.col("ceiling") * F.col("top_weight") > needed) & ~F.col("shard").eqNullSafe(F.col("home"))
+        return visits.where(worthwhile).select(*queries.columns, "shard")
 
     def _visit(self, visits: DataFrame, exclude: DataFrame | None, stretch: float) -> DataFrame:
         """Search each shard for its visitors. A busy shard is copied, so that no task gets too many."""
@@ -236,6 +241,7 @@ def _bar(queries: DataFrame, pairs: DataFrame, on: list[str]) -> DataFrame:
 
 
 def _shard(items: pa.Table, measure: Measure) -> Shard:
+    items = items.sort_by("item_id")  # So that an approximate search does not depend on the order of arrival.
     return Shard(items["item_id"].to_numpy(), measure.prepare(to_matrix(items["features"])), measure)
 
 

@@ -7,28 +7,26 @@ lengths of its two vectors (Zhou et al., 2008).
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property, reduce
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators import activity
-from reelrank.operators.joins import having_id_in, lacking_id_in, lookup_join
-from reelrank.operators.least_squares import BLOCK_SIZE, Shape, SideSolver, mean_cost, rating_pairs
+from reelrank.operators.alternation import Alternation
+from reelrank.operators.joins import lookup_join
+from reelrank.operators.least_squares import BLOCK_SIZE, Shape
 from reelrank.operators.model import RANK, FactorModel
 from reelrank.operators.ratings import SEED
 from reelrank.sources import files
-from reelrank.sources.scratch import Scratch, materialize
+from reelrank.sources.scratch import materialize
 
 REG_PARAM = 0.2
 # The most ratings that one MLlib block, and so one id, may hold.
 MLLIB_BLOCK_SIZE = 4_000_000
 
 _SMALLEST_BLOCK = 10_000
-_STEPS_PER_WRITE = 5
 _INDEX_BUCKETS = 65_521
 _MAX_INDEX = 2**31 - 1
 _MAX_BLOCKS = 2_000
@@ -57,8 +55,8 @@ def fit(
     """Train on usable ratings, in which repeats count.
 
     MLlib does the work where its limits hold: it keeps all ratings of an id in one task, numbers ids in 32
-    bits, and keeps track of every pair of blocks. Beyond these limits `Alternation` takes over, which cuts hot ids
-    into pieces.
+    bits, and keeps track of every pair of blocks. Beyond these limits `Alternation` takes over, which cuts
+    hot ids into pieces. MLlib's result depends on its number of blocks, and so on the cluster's size.
     """
     ratings = ratings.select("user_id", "movie_id", "rating")
     ids = materialize(_indexed_ids(ratings))
@@ -107,113 +105,3 @@ def _fit_mllib(ratings: DataFrame, ids: DataFrame, params: AlsParams, seed: int,
         movies.join(fitted.itemFactors, F.col("movie") == F.col("id")).select("movie_id", "features"),
         params.rank,
     )
-
-
-class Alternation:
-    """ALS as a loop of two `SideSolver` steps, for what MLlib's does not offer.
-
-    It starts from given movie vectors, so training can stop and go on. It also trains several models in one
-    pass, and it takes ids of any size and popularity. The ratings are arranged on first use and released
-    when the ``with`` block ends. Vector tables have the columns ``id, features`` here.
-    """
-
-    def __init__(self, ratings: DataFrame, shapes: Sequence[Shape], block_size: int = BLOCK_SIZE):
-        self._ratings, self._shapes, self._block_size = ratings, shapes, block_size
-        self._scratch, self._solvers = Scratch(), {}
-
-    def __enter__(self) -> Alternation:
-        return self
-
-    def __exit__(self, *_) -> None:
-        for solver in self._solvers.values():
-            solver.release()
-        self._scratch.clear()
-
-    def random_movies(self, seed: int) -> DataFrame:
-        """Starting vectors of about unit length, which depend on nothing but the id and the seed."""
-
-        def draw(rank: int) -> Column:
-            scale = 2**63 * math.sqrt(rank / 3)
-            return F.transform(F.sequence(F.lit(1), F.lit(rank)), lambda i: F.xxhash64("id", i, F.lit(seed)) / scale)
-
-        features = F.concat(*(draw(shape.rank) for shape in self._shapes)).cast("array<float>")
-        return self._pairs.select(F.col("movie_id").alias("id")).distinct().withColumn("features", features)
-
-    def fit_users(self, movies: DataFrame) -> DataFrame:
-        return self._solver("user_id").solve(movies)
-
-    def fit_movies(self, users: DataFrame) -> DataFrame:
-        return self._solver("movie_id").solve(users)
-
-    def run(self, movies: DataFrame, iterations: int) -> FactorModel:
-        """The model after some iterations, each of which fits the users and then the movies.
-
-        The vectors are written to scratch every few steps, which limits what a lost executor costs.
-        """
-        solvers = self._solver("user_id"), self._solver("movie_id")
-        # A solver with hot ids reads the fixed vectors twice, so these must not be a pending computation.
-        steps_per_write = 1 if any(solver.has_hot_ids for solver in solvers) else _STEPS_PER_WRITE
-        vectors, previous = movies, Scratch()
-        for step, solver in enumerate(solvers * (iterations - 1), start=1):
-            vectors = solver.solve(vectors)
-            if step % steps_per_write == 0:
-                with (latest := Scratch()).collecting():
-                    vectors = materialize(vectors)
-                previous.clear()
-                previous = latest
-        users = materialize(self.fit_users(vectors))
-        previous.clear()
-        return self.model(users, materialize(self.fit_movies(users)))
-
-    def model(self, users: DataFrame, movies: DataFrame) -> FactorModel:
-        return FactorModel(
-            users.select(F.col("id").alias("user_id"), "features"),
-            movies.select(F.col("id").alias("movie_id"), "features"),
-            sum(shape.rank for shape in self._shapes),
-        )
-
-    @cached_property
-    def _pairs(self) -> DataFrame:
-        with self._scratch.collecting():
-            return rating_pairs(self._ratings)
-
-    def _solver(self, key: str) -> SideSolver:
-        if key not in self._solvers:
-            with self._scratch.collecting():
-                self._solvers[key] = SideSolver(self._pairs, key, self._shapes, self._block_size)
-                self._solvers[key].cache()
-        return self._solvers[key]
-
-
-def convergence(iterations: Sequence[tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """``iteration, loss, rmse`` from the users and movies that each iteration of an `Alternation` fitted.
-
-    The movies come last, so their sums hold the errors; the ratings are not read again.
-    """
-    costs = []
-    for number, (users, movies) in enumerate(iterations, start=1):
-        both = movies.unionByName(users.select("penalty"), allowMissingColumns=True)
-        costs.append(both.withColumn("iteration", F.lit(number)))
-    mean_error = F.sum("squared_error") / F.sum("n_ratings")
-    measured = reduce(DataFrame.union, costs).groupBy("iteration").agg(
-        (mean_error + F.sum("penalty") / F.sum("n_ratings")).alias("loss"), F.sqrt(mean_error).alias("rmse")
-    )
-    numbers = measured.sparkSession.range(1, len(costs) + 1).select(F.col("id").cast("int").alias("iteration"))
-    return numbers.join(measured, "iteration", "left")
-
-
-def fold_in(ratings: DataFrame, model: FactorModel, reg_param: float = REG_PARAM) -> DataFrame:
-    """``side, id, n_ratings, loss, features`` for the users and movies that the model lacks.
-
-    Each newcomer gets the vector that best explains its ratings with known partners; ``loss`` is the mean
-    squared error plus the regularization penalty.
-    """
-
-    def newcomers(side: str, known: DataFrame, other_side: str, partners: DataFrame) -> DataFrame:
-        rated = having_id_in(lacking_id_in(ratings, known, f"{side}_id"), partners, f"{other_side}_id", like=ratings)
-        solver = SideSolver(rating_pairs(rated), f"{side}_id", [Shape(model.rank, reg_param)])
-        solved = solver.solve(partners.withColumnRenamed(f"{other_side}_id", "id"))
-        return solved.select(F.lit(side).alias("side"), "id", "n_ratings", mean_cost().alias("loss"), "features")
-
-    users = newcomers("user", model.users, "movie", model.movies)
-    return users.union(newcomers("movie", model.movies, "user", model.users))

@@ -7,13 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import evaluation, training
+from reelrank.operators import evaluation
+from reelrank.operators.alternation import Alternation, convergence, fold_in
 from reelrank.operators.joins import having_id_in
 from reelrank.operators.least_squares import Shape
 from reelrank.operators.model import RANK, FactorModel, complete
 from reelrank.operators.ratings import usable
 from reelrank.operators.registry import ModelRegistry
-from reelrank.operators.training import REG_PARAM, AlsParams, Alternation
+from reelrank.operators.training import REG_PARAM, AlsParams
 from reelrank.plans.steps import train
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.output import Output
@@ -28,7 +29,7 @@ def fold_in_newcomers(
     """
     data, model = Dataset(spark, data_dir), FactorModel.load(spark, data_dir, rank)
     out = Output(spark, out_dir, data.stamp("ratings", "user_factors", "movie_factors"), rank, reg_param)
-    newcomers = out.table("newcomers", lambda: training.fold_in(usable(data["ratings"]), model, reg_param))
+    newcomers = out.table("newcomers", lambda: fold_in(usable(data["ratings"]), model, reg_param))
 
     def extended(side: str) -> DataFrame:
         new = newcomers.where(F.col("side") == side).select(F.col("id").alias(f"{side}_id"), "features")
@@ -63,7 +64,7 @@ def refresh_stored_model(
             movies = out.table(f"refresh/iteration{iteration}/movies", partial(alternation.fit_movies, users))
             history.append((users, movies))
         out.depending_on(iterations).step("refreshed_model", alternation.model(users, movies).save)
-    return training.convergence(history)
+    return convergence(history)
 
 
 def retrain_and_promote(

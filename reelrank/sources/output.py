@@ -10,12 +10,21 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.session import shared_dir
+from reelrank.sources.csv_tables import write_csv
 from reelrank.sources.scratch import scratch_scope
 from reelrank.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
 
+def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+    """Deliver a result as a new, plain folder of files."""
+    if file_format == "csv":
+        write_csv(rows, path)
+    else:
+        rows.write.save(path, format=file_format)
+
+
 class Output:
     """A job's output folder, with one versioned subfolder per result.
 

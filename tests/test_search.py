@@ -89,6 +89,12 @@ def test_approximate_search_misses_little(spark, shard_size):
     assert recall(found, brute_force_search(queries, items, EUCLIDEAN, 10)) > 0.95
 
 
+def test_even_a_very_rough_search_fills_every_list(spark):
+    vectors = frame(spark, spread(6_000, 15))
+    found = build_index(vectors, "movie_id", COSINE, shard_size=4_000).search(vectors, "movie_id", 10, stretch=50.0)
+    assert found.select("query_id", "item_id").distinct().count() == 60_000
+
+
 @pytest.mark.parametrize(
     "job, measure",
     [
