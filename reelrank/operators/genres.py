@@ -81,6 +81,8 @@ def user_tastes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def audience_sizes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Estimated numbers of different users and movies, overall and per genre, from fixed-size sketches."""
     rows = lookup_join(ratings.where(has_ids()), genre_sets(movies), "movie_id", "left")
+    # A row of nulls counts as nobody, but keeps the overall figures in the result if there are no ratings.
+    rows = rows.unionByName(ratings.sparkSession.range(1, numPartitions=1).drop("id"), allowMissingColumns=True)
     sizes = rows.withColumn("genre", F.explode(_or_any(F.col("genres")))).groupBy("genre").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _SKETCH_BITS)).alias("n_users"),
         F.hll_sketch_estimate(F.hll_sketch_agg("movie_id", _SKETCH_BITS)).alias("n_movies"),

@@ -13,7 +13,7 @@ HOT_ROWS = 20_000
 MAX_HOT_IDS = 1_000
 _SAMPLE = 0.01
 # Salts are hashed to tasks, so it takes several per task for an even spread.
-_SALTS_PER_TASK = 4
+_SALTS_PER_TASK, _MAX_SALTS = 4, 4_096
 
 
 def lookup_join(
@@ -28,7 +28,7 @@ def lookup_join(
     """``rows.join(table, on, how)`` for an inner, left, semi or anti join, without overloading any task.
 
     If Spark finds either side small enough to broadcast, this is a plain join. Otherwise a sample shows which
-    values of the first key are hot. Their rows are spread over all tasks, each of which gets a copy of the
+    values of the first key are hot. Their rows are spread over many tasks, each of which gets a copy of the
     matching table rows.
 
     Sampling computes the rows a second time. To avoid that, name cheaper rows with the same hot keys in
@@ -46,7 +46,7 @@ def lookup_join(
         return rows.join(table, keys, how)
 
     is_hot = key.isNull() | key.isin([value for value, _ in hot])
-    salts = F.when(is_hot, _SALTS_PER_TASK * task_count(rows.sparkSession)).otherwise(1)
+    salts = F.when(is_hot, min(_MAX_SALTS, _SALTS_PER_TASK * task_count(rows.sparkSession))).otherwise(1)
     # The task number also separates identical rows and, unlike a random salt, is the same when a task is retried.
     rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
     table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -20,6 +20,7 @@ from reelrank.operators.ratings import split_by_pair
 from reelrank.operators.training import AlsParams, fit_and_save
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.output import Output
+from reelrank.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +69,7 @@ def tune(split: DataFrame, out: Output, grid: tuning.Grid) -> tuple[Trained, Dat
 
 def titled_predictions(model: FactorModel, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each scorable rating of a catalog movie beside its title and prediction."""
-    titled = replace(model, movies=model.movies.join(movies.select("movie_id", "title"), "movie_id"))
+    titled = replace(model, movies=materialize(model.movies.join(movies.select("movie_id", "title"), "movie_id")))
     return titled.predict(ratings).select("movie_id", "title", "user_id", "rating", "prediction")
 
 

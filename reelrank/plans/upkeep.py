@@ -84,8 +84,8 @@ def retrain_and_promote(
     registry = ModelRegistry(out.folder("current_model"))
     if registry.current() is None:
         registry.promote(data.path, stored_rank, "stored")
-    new = train(data, out.path, params)
-    verdict = new.out.table("model_comparison", evaluation.compare(registry.current().model, new.model, new.test))
+    current, new = registry.current(), train(data, out.path, params)
+    verdict = new.out.table("model_comparison", lambda: evaluation.compare(current.model, new.model, new.test))
     if verdict.first().promoted:
         registry.promote(new.path, params.rank, new.out.label)
     return verdict

@@ -31,6 +31,7 @@ def test_random_split_is_complete_repeatable_and_four_to_one(spark, folder):
         assert abs(np.mean([row[3] for row in part]) - 0.8) < 2.5 / math.sqrt(len(part))
 
 
+@pytest.mark.parametrize("folder", ["larger_sample_dir", "awkward_dir", "empty_dir"], indirect=True)
 def test_audience_estimates_are_within_five_percent(spark, folder):
     counts = "count(DISTINCT user_id), count(DISTINCT movie_id)"
     exact = f"""
