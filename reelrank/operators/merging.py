@@ -7,18 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.ordering import top_k
 from reelrank.operators.ratings import current
-from reelrank.sources.loaded import delivered_last_first
+from reelrank.sources.loaded import last_per_movie
 
 KEPT, INSERTED, UPDATED = "kept", "inserted", "updated"
 
 
-def last_delivered(lines: DataFrame) -> DataFrame:
-    """The catalog that loaded movie lines describe: for each id, the line that was delivered last."""
-    return top_k(lines, ["movie_id"], delivered_last_first(), 1).select("movie_id", "title", "genres")
-
-
 def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered ratings of new pairs, and those that are strictly newer than the stored one."""
     keys, values = ["user_id", "movie_id"], ["rated_sec", "rating"]
@@ -27,7 +21,7 @@ def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def movie_changes(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """The delivered movies that are new, and those whose title or genres differ from the stored ones."""
-    return _changes(stored, last_delivered(lines), ["movie_id"], ["title", "genres"], lambda new, old: new != old)
+    return _changes(stored, last_per_movie(lines), ["movie_id"], ["title", "genres"], lambda new, old: new != old)
 
 
 def _changes(

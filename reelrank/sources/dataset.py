@@ -10,14 +10,15 @@ from reelrank.session import side_by_side
 from reelrank.sources import files
 from reelrank.sources.csv_tables import read_csv_table
 from reelrank.sources.deliveries import CsvFiles, Delivery, LandedLines
+from reelrank.sources.loaded import LoadedTable
 from reelrank.sources.schemas import CORE_TABLES, SCHEMAS
 
 
 class Dataset:
     """A folder of tables, each a file or folder called ``NAME.parquet``.
 
-    Ratings, movies, tags and links may instead be CSV: files such as ``ratings.csv`` or
-    ``ratings-0001.csv.gz``, or a folder ``ratings`` of them.
+    Ratings, movies, tags and links may instead be what a loading job wrote to this folder, or else CSV:
+    files such as ``ratings.csv`` or ``ratings-0001.csv.gz``, or a folder ``ratings`` of them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -25,17 +26,20 @@ class Dataset:
 
     def __getitem__(self, table: str) -> DataFrame:
         """A table, read with its declared schema."""
-        if self._is_csv(table):
-            return read_csv_table(self.spark, table, self._csv_paths(table))
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.parquet_path(table))
+        if self.is_parquet(table):
+            return self.spark.read.schema(SCHEMAS[table]).parquet(self.parquet_path(table))
+        if (loaded := LoadedTable(self.spark, self.path, table)).last_load_no():
+            return loaded.as_input()
+        return read_csv_table(self.spark, table, self._csv_paths(table))
+
+    def stamp(self, *tables: str) -> list[str]:
+        """A value that changes when the files of these tables do."""
+        return [files.stamp(self.spark, path) for table in tables for path in self._paths(table)]
 
     def write(self, **tables: DataFrame) -> None:
         """Add tables that the folder does not have yet."""
         side_by_side(self.spark, lambda name: tables[name].write.parquet(self.parquet_path(name)), tables)
 
-    def parquet_path(self, table: str) -> str:
-        return f"{self.path}/{table}.parquet"
-
     def delivery(self, table: str) -> Delivery:
         """A table's unchecked CSV input: the landed lines in ``NAME_csv.parquet``, or else the CSV files."""
         if files.exists(self.spark, self.parquet_path(f"{table}_csv")):
@@ -47,13 +51,17 @@ class Dataset:
         for table in tables:
             self[table].createOrReplaceTempView(table)
 
-    def stamp(self, *tables: str) -> list[str]:
-        """A value that changes when the files of these tables do."""
-        paths = (self._csv_paths(t) if self._is_csv(t) else [self.parquet_path(t)] for t in tables)
-        return [files.stamp(self.spark, path) for group in paths for path in group]
+    def is_parquet(self, table: str) -> bool:
+        return table not in CORE_TABLES or files.exists(self.spark, self.parquet_path(table))
+
+    def parquet_path(self, table: str) -> str:
+        return f"{self.path}/{table}.parquet"
 
-    def _is_csv(self, table: str) -> bool:
-        return table in CORE_TABLES and not files.exists(self.spark, self.parquet_path(table))
+    def _paths(self, table: str) -> list[str]:
+        if self.is_parquet(table):
+            return [self.parquet_path(table)]
+        last_load = LoadedTable(self.spark, self.path, table).folder.latest()
+        return [last_load.path] if last_load else self._csv_paths(table)
 
     def _csv_paths(self, table: str) -> list[str]:
         belongs = re.compile(rf"{table}(([-_].*)?\.csv(\.gz|\.bz2)?)?").fullmatch

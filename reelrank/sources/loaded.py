@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.sources import files
-from reelrank.sources.csv_lines import ACCEPTED, HEADER, REJECTED, parse_lines, typed_columns
+from reelrank.sources.csv_lines import ACCEPTED, HEADER, REJECTED, parse_lines, typed_columns, with_seconds
 from reelrank.sources.deliveries import Delivery
 from reelrank.sources.scratch import materialize, scratch_scope
 from reelrank.sources.tables import read_parts
@@ -21,21 +21,22 @@ _ORIGIN = {"line_id": "bigint", "file_name": "string", "line_no": "bigint", "loa
 _REJECTION = {"line": "string", "reason": "string"}
 
 
-def delivered_last_first() -> list[Column]:
-    """The order of loaded lines from the latest to the earliest delivered."""
-    return [F.desc(name) for name in ("line_id", "load_no", "file_name", "line_no")]
+def last_per_movie(accepted: DataFrame) -> DataFrame:
+    """Of the `LoadedTable.accepted` lines, the values that were delivered last for each movie."""
+    last_first = Window.partitionBy("movie_id").orderBy(*map(F.desc, ("line_id", "load_no", "file_name", "line_no")))
+    return accepted.withColumn("age", F.row_number().over(last_first)).where(F.col("age") == 1).drop("age", *_ORIGIN)
 
 
 class LoadedTable:
-    """One of the four tables, as loaded from its deliveries so far.
+    """One of the four tables, as loaded from its deliveries so far into the folder ``loaded_NAME``.
 
     A load reads its files once and writes the subfolders ``status=accepted`` (the typed table),
     ``status=rejected`` (the quarantine) and ``status=header`` as one version. A file is therefore either
     loaded in full or not at all.
     """
 
-    def __init__(self, folder: VersionedFolder, table: str):
-        self._folder, self.table = folder, table
+    def __init__(self, spark: SparkSession, parent: str, table: str):
+        self.table, self.folder = table, VersionedFolder(spark, f"{parent}/loaded_{table}")
         self._columns = typed_columns(table)
 
     def load(self, delivery: Delivery, files_per_load: int = FILES_PER_LOAD) -> None:
@@ -44,7 +45,7 @@ class LoadedTable:
         if self.last_load_no():
             pending = pending.join(self._lines().select("file_name").distinct(), "file_name", "left_anti")
         while names := [row.file_name for row in pending.orderBy("file_name").take(files_per_load)]:
-            with scratch_scope(), self._folder.new_version("load") as version:
+            with scratch_scope(), self.folder.new_version("load") as version:
                 lines = parse_lines(delivery.lines(names), self.table).withColumn("load_no", F.lit(version.number))
                 lines.write.partitionBy("status").parquet(version.path)
             log.info("Loaded %d files of %s into %s", len(names), self.table, version.path)
@@ -54,13 +55,17 @@ class LoadedTable:
 
     def last_load_no(self) -> int:
         """The number of the last finished load; 0 before the first."""
-        latest = self._folder.latest()
+        latest = self.folder.latest()
         return latest.number if latest else 0
 
     def rows(self) -> DataFrame:
         """The typed table: one row per accepted line."""
         return self._lines(ACCEPTED).select(*self._columns)
 
+    def as_input(self) -> DataFrame:
+        """The table as jobs expect it: with times in seconds, and one row per movie in movies and links."""
+        return with_seconds(self.rows()) if "user_id" in self._columns else last_per_movie(self.accepted())
+
     def accepted(self, after_load_no: int = 0) -> DataFrame:
         """The typed rows of the later loads, with the file and line that each came from."""
         return self._lines(ACCEPTED, after_load_no).select(*self._columns, *_ORIGIN)
@@ -80,8 +85,8 @@ class LoadedTable:
         )
 
     def _lines(self, status: str | None = None, after_load_no: int = 0) -> DataFrame:
-        spark = self._folder.spark
-        paths = [version.path for version in self._folder.newest_first() if version.number > after_load_no]
+        spark = self.folder.spark
+        paths = [version.path for version in self.folder.newest_first() if version.number > after_load_no]
         if status:
             paths = [part for path in paths if files.exists(spark, part := f"{path}/status={status}")]
         schema = ", ".join(f"{name} {kind}" for name, kind in (self._columns | _ORIGIN | _REJECTION).items())

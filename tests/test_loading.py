@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from reelrank.plans import catalog, exploration, loading, loading_sql
+from reelrank.plans.shared_sql import ACCEPTED_MOVIES
 from reelrank.sources.csv_tables import read_csv_table
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.loaded import LoadedTable
@@ -61,7 +62,7 @@ def test_plain_files_are_numbered_across_splits(spark, tmp_path, out_dir):
 
 
 def test_a_stopped_load_goes_on_with_the_unfinished_files(spark, awkward_dir, out_dir):
-    table = LoadedTable(Output(spark, out_dir).folder("loaded_ratings"), "ratings")
+    table = LoadedTable(spark, out_dir, "ratings")
     with stopping_at("v00000003"):
         table.load(Dataset(spark, awkward_dir).delivery("ratings"), files_per_load=1)
     assert [row[0] for row in rows_of(table.file_report())] == ["bare.csv", "first.csv"]
@@ -130,6 +131,16 @@ def test_an_export_that_loses_something_is_not_published(spark, awkward_dir, out
     assert Output(spark, out_dir).folder("csv/tags").latest() is None
 
 
+def test_loaded_tables_serve_as_a_data_folder(spark, awkward_dir, out_dir):
+    loading.load_dataset(spark, awkward_dir, out_dir)
+
+    for table in CORE_TABLES:
+        assert Dataset(spark, out_dir)[table].dtypes == Dataset(spark, awkward_dir)[table].dtypes
+    titles = rows_of(catalog.movie_profiles(spark, out_dir).select("movie_id", "title"))
+    latest = f"WITH {ACCEPTED_MOVIES} SELECT movie_id, arg_max_null(title, line_id) FROM accepted_movies GROUP BY 1"
+    assert titles == rows_of(query(awkward_dir, latest))
+
+
 def test_jobs_run_straight_on_a_folder_of_csv_files(spark, tmp_path):
     (tmp_path / "movies.csv").write_bytes(f'{MOVIES_HEADER}\r\n1,A,Drama\r\n2,"The ""B""",War\r\n'.encode())
     (tmp_path / "ratings.csv").write_bytes(f"{RATINGS_HEADER}\r\n1,1,4.0,10\r\n2,1,0.5,20\r\n".encode())
