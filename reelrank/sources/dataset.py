@@ -26,7 +26,7 @@ class Dataset:
 
     def __getitem__(self, table: str) -> DataFrame:
         """A table, read with its declared schema."""
-        if self.is_parquet(table):
+        if table not in CORE_TABLES or self.has_parquet(table):
             return self.spark.read.schema(SCHEMAS[table]).parquet(self.parquet_path(table))
         if (loaded := LoadedTable(self.spark, self.path, table)).last_load_no():
             return loaded.as_input()
@@ -42,7 +42,7 @@ class Dataset:
 
     def delivery(self, table: str) -> Delivery:
         """A table's unchecked CSV input: the landed lines in ``NAME_csv.parquet``, or else the CSV files."""
-        if files.exists(self.spark, self.parquet_path(f"{table}_csv")):
+        if self.has_parquet(f"{table}_csv"):
             return LandedLines(self[f"{table}_csv"])
         return CsvFiles(self.spark, self._csv_paths(table))
 
@@ -51,14 +51,14 @@ class Dataset:
         for table in tables:
             self[table].createOrReplaceTempView(table)
 
-    def is_parquet(self, table: str) -> bool:
-        return table not in CORE_TABLES or files.exists(self.spark, self.parquet_path(table))
+    def has_parquet(self, table: str) -> bool:
+        return files.exists(self.spark, self.parquet_path(table))
 
     def parquet_path(self, table: str) -> str:
         return f"{self.path}/{table}.parquet"
 
     def _paths(self, table: str) -> list[str]:
-        if self.is_parquet(table):
+        if table not in CORE_TABLES or self.has_parquet(table):
             return [self.parquet_path(table)]
         last_load = LoadedTable(self.spark, self.path, table).folder.latest()
         return [last_load.path] if last_load else self._csv_paths(table)

@@ -187,3 +187,12 @@ def predictions(ratings, users, movies):
 
 def rmse_of(scored):
     return np.mean([(rating - prediction) ** 2 for *_, rating, prediction in scored]) ** 0.5
+
+
+def lose_executor(spark):
+    """Forget every shuffle output and cached block, as if the executor had died."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)

@@ -3,13 +3,24 @@
 import numpy as np
 import pytest
 
+from reelrank.operators import alternation
 from reelrank.operators.least_squares import Shape, SideSolver, rating_pairs
 from reelrank.operators.model import FactorModel
 from reelrank.operators.ratings import usable
 from reelrank.plans import streams, upkeep
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.output import Output
-from tests.support import best_vector, by_id, cost_of, rows_of, settings, snapshot, stopping_at, vectors_of
+from tests.support import (
+    best_vector,
+    by_id,
+    cost_of,
+    lose_executor,
+    rows_of,
+    settings,
+    snapshot,
+    stopping_at,
+    vectors_of,
+)
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +97,16 @@ def test_refresh_follows_exact_alternation_and_resumes(spark, awkward_dir, out_d
         np.testing.assert_allclose(list(vectors_of(table).values()), [expected[k] for k in sorted(expected)], atol=1e-6)
 
 
+def test_training_gives_the_same_model_if_executors_are_lost_on_the_way(spark, ratings, monkeypatch):
+    def train():
+        with alternation.Alternation(ratings, [Shape(3, 0.1)]) as loop:
+            return rows_of(loop.run(loop.random_movies(seed=1), 4).movies)
+
+    undisturbed, materialize = train(), alternation.materialize
+    monkeypatch.setattr(alternation, "materialize", lambda rows: lose_executor(spark) or materialize(rows))
+    np.testing.assert_allclose([vector for _, vector in train()], [vector for _, vector in undisturbed], atol=1e-6)
+
+
 def test_without_ratings_there_is_nothing_to_fit(spark, empty_dir):
     assert rows_of(upkeep.refresh_stored_model(spark, empty_dir, iterations=2)) == [(1, None, None), (2, None, None)]
     assert upkeep.fold_in_newcomers(spark, empty_dir).isEmpty()
