@@ -63,9 +63,11 @@ class InnerProduct:
         return np.column_stack([queries, MARGIN * _lengths(queries)])
 
     def candidate_terms(self, candidates: np.ndarray) -> np.ndarray:
+        """The counterpart of `query_terms`, so that one matrix product screens a whole tile."""
         return np.column_stack([candidates, _lengths(candidates)])
 
     def screen_level(self, closeness: np.ndarray) -> np.ndarray:
+        """A closeness on the scale of the screening product."""
         return closeness
 
 

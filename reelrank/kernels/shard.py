@@ -44,6 +44,7 @@ class Shortlists:
         self._unsettled = 0
 
     def offer(self, rows: np.ndarray, ids: np.ndarray, closeness: np.ndarray) -> None:
+        """Add candidates for the given query rows. Sorting waits until enough have come together."""
         self._entries.append((rows, ids, _snap(closeness)))
         self._unsettled += len(rows)
         if self._unsettled > 2 * self.k * len(self.floor):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.joins import having_id_in, lacking_id_in
 from reelrank.operators.least_squares import BLOCK_SIZE, Shape, SideSolver, mean_cost, rating_pairs
 from reelrank.operators.model import FactorModel
+from reelrank.session import side_by_side
 from reelrank.sources.scratch import Scratch, materialize
 
 _STEPS_PER_WRITE = 5
@@ -48,9 +49,11 @@ class Alternation:
         return self._pairs.select(F.col("movie_id").alias("id")).distinct().withColumn("features", features)
 
     def fit_users(self, movies: DataFrame) -> DataFrame:
+        """`SideSolver.solve` for the users."""
         return self._solver("user_id").solve(movies)
 
     def fit_movies(self, users: DataFrame) -> DataFrame:
+        """`SideSolver.solve` for the movies."""
         return self._solver("movie_id").solve(users)
 
     def run(self, movies: DataFrame, iterations: int) -> FactorModel:
@@ -74,6 +77,7 @@ class Alternation:
         return self.model(users, materialize(self.fit_movies(users)))
 
     def model(self, users: DataFrame, movies: DataFrame) -> FactorModel:
+        """Two fitted sides as a model."""
         return FactorModel(
             users.select(F.col("id").alias("user_id"), "features"),
             movies.select(F.col("id").alias("movie_id"), "features"),
@@ -116,12 +120,14 @@ def fold_in(ratings: DataFrame, model: FactorModel, reg_param: float) -> DataFra
     Each newcomer gets the vector that best explains its ratings with known partners; ``loss`` is the mean
     squared error plus the regularization penalty.
     """
+    vectors = {"user": model.users, "movie": model.movies}
 
-    def newcomers(side: str, known: DataFrame, other_side: str, partners: DataFrame) -> DataFrame:
+    def newcomers(side: str) -> DataFrame:
+        [other_side] = vectors.keys() - {side}
+        known, partners = vectors[side], vectors[other_side]
         rated = having_id_in(lacking_id_in(ratings, known, f"{side}_id"), partners, f"{other_side}_id", like=ratings)
         solver = SideSolver(rating_pairs(rated), f"{side}_id", [Shape(model.rank, reg_param)])
         solved = solver.solve(partners.withColumnRenamed(f"{other_side}_id", "id"))
         return solved.select(F.lit(side).alias("side"), "id", "n_ratings", mean_cost().alias("loss"), "features")
 
-    users = newcomers("user", model.users, "movie", model.movies)
-    return users.union(newcomers("movie", model.movies, "user", model.users))
+    return reduce(DataFrame.union, side_by_side(ratings.sparkSession, newcomers, vectors))

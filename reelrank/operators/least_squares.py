@@ -79,15 +79,16 @@ class SideSolver:
         pieces = F.ceil(F.col("count") / max(1, block_size // _PIECES_PER_BLOCK))
         sizes = pairs.groupBy("id").count().withColumn("pieces", pieces)
         is_hot = F.col("pieces") > 1
-        n_pairs = dict(sizes.groupBy(is_hot).sum("count").collect())
+        totals = (F.zeroifnull(F.sum(F.when(kind, F.col("count")))) for kind in (is_hot, ~is_hot))
+        hot_pairs, other_pairs = sizes.agg(*totals).first()
 
-        self.has_hot_ids, self._pieces = True in n_pairs, None
+        self.has_hot_ids, self._pieces = hot_pairs > 0, None
         if self.has_hot_ids:
             hot = materialize(sizes.where(is_hot).select("id", "pieces"))
             piece = F.xxhash64("id", F.pmod(F.xxhash64("other_id"), "pieces"))
-            self._pieces = _Blocks(lookup_join(pairs, hot, "id").withColumn("unit", piece), n_pairs[True], block_size)
+            self._pieces = _Blocks(lookup_join(pairs, hot, "id").withColumn("unit", piece), hot_pairs, block_size)
             pairs = lacking_id_in(pairs, hot, "id")
-        self._whole = _Blocks(pairs.withColumn("unit", F.xxhash64("id")), n_pairs.get(False, 0), block_size)
+        self._whole = _Blocks(pairs.withColumn("unit", F.xxhash64("id")), other_pairs, block_size)
 
     def cache(self) -> None:
         """Keep the arrangement until `release`, so that repeated solves shuffle only vectors."""
@@ -157,6 +158,7 @@ class _Blocks:
         block = F.pmod("unit", F.lit(self._tasks * blocks_per_task)).cast("int").alias("block")
         pairs = pairs.select(block, "id", "other_id", "n", "total", "squares")
         self._pairs = pairs.repartitionById(self._tasks, "block").sortWithinPartitions("block", "id")
+        # Where each fixed vector has to go: at most one entry per block, however popular the id.
         self._needs = pairs.groupBy(F.col("other_id").alias("id")).agg(F.collect_set("block").alias("blocks"))
 
     def cache(self) -> None:

@@ -10,6 +10,8 @@ from reelrank.sources.versions import VersionedFolder
 
 
 class Release(NamedTuple):
+    """A promoted model and its place in the history."""
+
     number: int
     model: FactorModel
 

@@ -134,11 +134,8 @@ class ShardedIndex(VectorIndex):
     def __init__(self, items: DataFrame, measure: Measure, size: int, shard_size: int):
         super().__init__(measure)
         self._shard_size = shard_size
-        cells = min(MAX_CELLS, cell_count(2 * size, shard_size, measure))
-        sample_size = cells * SAMPLE_PER_CELL
-        sample = items.sample(min(1.0, 2 * sample_size / size), seed=0).orderBy(F.xxhash64("item_id"))
-        sample = measure.prepare(to_matrix(sample.limit(sample_size).toArrow()["features"]))
-        self._centres = items.sparkSession.sparkContext.broadcast(place_centres(measure.points(sample), cells))
+        cells = min(MAX_CELLS, cell_count(size, shard_size // 2, measure))  # Half full, so that few overflow.
+        self._centres = items.sparkSession.sparkContext.broadcast(_sampled_centres(items, size, cells, measure))
 
         numbered = number_rows(materialize(self._place(items)), [F.desc("weight"), "item_id"], within=["cell"])
         depth = F.floor((F.col("position") - 1) / shard_size)
@@ -233,6 +230,13 @@ class ShardedIndex(VectorIndex):
         return visitors.cogroup(candidates).applyInArrow(answer, from_arrow_schema(_MATCHES))
 
 
+def _sampled_centres(items: DataFrame, size: int, cells: int, measure: Measure) -> np.ndarray:
+    """Cell centres from a fixed number of sampled vectors per cell. Exact results do not depend on them."""
+    wanted = cells * SAMPLE_PER_CELL
+    sample = items.sample(min(1.0, 2 * wanted / size), seed=0).orderBy(F.xxhash64("item_id")).limit(wanted)
+    return place_centres(measure.points(measure.prepare(to_matrix(sample.toArrow()["features"]))), cells)
+
+
 def _bar(queries: DataFrame, pairs: DataFrame, on: list[str]) -> DataFrame:
     """Add excluded ids to ``barred``. A list names candidates of one shard only, which bounds its length."""
     lists = pairs.groupBy(*on).agg(F.collect_set("item_id").alias("excluded"))

@@ -43,6 +43,7 @@ class Output:
         return Output(self.spark, self.path, self.label, *more)
 
     def folder(self, name: str) -> VersionedFolder:
+        """The versions of one result."""
         return VersionedFolder(self.spark, f"{self.path}/{name}")
 
     def step(self, name: str, write: Callable[[str], None]) -> str:

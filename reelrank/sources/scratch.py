@@ -40,6 +40,7 @@ class Scratch:
 
     @contextmanager
     def collecting(self) -> Iterator[None]:
+        """Own the tables made inside, in place of any enclosing owner."""
         token = _owner.set(self)
         try:
             yield

@@ -31,6 +31,7 @@ class AppendTable:
         return read_parts(self._folder.spark, self._schema, [self._folder.latest().path])
 
     def read(self) -> DataFrame:
+        """The rows of all finished appends."""
         return read_parts(self._folder.spark, self._schema, [v.path for v in self._folder.newest_first()])
 
 

@@ -37,6 +37,7 @@ class VersionedFolder:
         return (v for v in self._started() if files.exists(self.spark, f"{v.path}/{_MARKER}"))
 
     def latest(self) -> Version | None:
+        """The newest finished version, if there is one."""
         return next(self.newest_first(), None)
 
     def is_at(self, label: str) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.functions import vectors
 from reelrank.operators.model import FactorModel
 from reelrank.operators.ratings import time_cutoff
-from reelrank.plans import catalog, curation, exploration, factors, similarity, validation
+from reelrank.plans import catalog, curation, exploration, factors, recommendations, similarity, validation
 from reelrank.plans.exploration_sql import RATINGS_PER_MOVIE, RATINGS_PER_USER
 from reelrank.plans.shared_sql import GENRES_OF_MOVIES, MOVIE_VECTORS, USABLE
 from reelrank.sources.output import Output
@@ -90,6 +90,18 @@ def test_time_cutoff_is_exact_over_the_whole_range_of_times(spark, percent):
     assert time_cutoff(ratings, percent) == times[math.ceil(len(times) * percent / 100) - 1]
 
 
+def test_a_cold_user_who_rated_nearly_everything_gets_what_is_left(spark, tmp_path):
+    movies, left = range(1, 701), [256, 257, 512, 700]
+    ratings = [(1, movie, None, None) for movie in movies if movie not in left] + [(2, m, 3.0, 0) for m in left]
+    catalog_rows = [(movie, None, None) for movie in movies]
+    folder = write_tables(tmp_path, ratings=ratings, movies=catalog_rows, requests=[], user_factors=[])
+
+    lists = rows_of(recommendations.recommend_cold_users(spark, folder))
+
+    assert [row[2] for row in lists if row[0] == 1] == left
+    assert [row[2] for row in lists if row[0] == 2] == list(movies[:10])
+
+
 def test_extract_of_the_extract_is_the_same(spark, awkward_dir, out_dir):
     movies = rows_of(curation.active_user_extract(spark, awkward_dir, out_dir))
     extract = Output(spark, out_dir).folder("extract").latest().path
