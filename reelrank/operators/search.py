@@ -53,10 +53,10 @@ def comparable(vectors: DataFrame, measure: Measure) -> DataFrame:
     return vectors.where(is_nonzero("features")) if measure.normalize else vectors
 
 
-def build_index(vectors: DataFrame, key: str, measure: Measure, shard_size: int = SHARD_SIZE) -> VectorIndex:
+def build_index(vectors: DataFrame, key: str, measure: Measure, shard_size: int | None = None) -> VectorIndex:
     """Index the complete ``features`` vectors of a table with unique ids in ``key``."""
     items = comparable(vectors, measure).select(F.col(key).cast("bigint").alias("item_id"), "features")
-    size = items.count()
+    size, shard_size = items.count(), shard_size or SHARD_SIZE
     if size <= shard_size:
         return BroadcastIndex(items, measure)
     return ShardedIndex(items, measure, size, shard_size)
