@@ -33,7 +33,7 @@ def dense_core(ratings: DataFrame, min_movies: int, min_users: int) -> DataFrame
     """``side, id, degree`` of the largest set of users and movies that all meet their minimum within it.
 
     Each pass removes the ids below their minimum and lowers the degrees of their partners. Only the table
-    of degrees is rewritten; the pairs are written once.
+    of degrees is rewritten; the pairs are written once, and not shuffled again once few ids are leaving.
     """
     pairs = materialize(usable(ratings).select("user_id", "movie_id").distinct())
     is_weak = F.col("degree") < F.when(F.col("side") == "user", min_movies).otherwise(min_users)
@@ -43,7 +43,7 @@ def dense_core(ratings: DataFrame, min_movies: int, min_users: int) -> DataFrame
         return lost.select(F.lit(side), f"{side}_id", F.lit(-1), F.lit(False))
 
     members = materialize(activity.counts_by_side(pairs).withColumnRenamed("n_ratings", "degree"))
-    while not (weak := members.where(is_weak)).isEmpty():
+    while not (weak := materialize(members.where(is_weak))).isEmpty():
         entries = members.where(~is_weak).withColumn("stays", F.lit(True))
         entries = entries.union(losses("user", weak, "movie")).union(losses("movie", weak, "user"))
         balances = entries.groupBy("side", "id").agg(F.sum("degree").alias("degree"), F.bool_or("stays").alias("stays"))

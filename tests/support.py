@@ -61,14 +61,17 @@ def query(folder, sql):
 
 def rows_of(result):
     """A Spark or Arrow table as a sorted list of tuples, with timestamps in UTC."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
     columns = [
         [value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in column.to_pylist()]
-        for column in table.columns
+        for column in _as_arrow(result).columns
     ]
     return sorted(zip(*columns), key=_sort_key)
 
 
+def _as_arrow(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _sort_key(row):
     """Floats decide last, so that their noise cannot change the order."""
     exact = [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
@@ -77,7 +80,7 @@ def _sort_key(row):
 
 def assert_same_table(actual, expected, tolerance=2e-9):
     """The same columns, types and rows, in any row order."""
-    actual = actual.toArrow()
+    actual = _as_arrow(actual)
     assert actual.column_names == expected.column_names
     for ours, theirs in zip(actual.schema, expected.schema):
         assert ours.type.id == theirs.type.id, ours.name
