@@ -77,9 +77,12 @@ class Shard:
         self._terms = measure.candidate_terms(self._vectors)
         depth = np.arange(len(ids)) - np.searchsorted(self._cells, self._cells)
         starts = np.flatnonzero(depth % TILE_SIZE == 0)
+        # Every cell's first tile comes before any second one: heavy vectors and low ids raise the floors early.
         self._tiles = sorted(zip(depth[starts], starts, [*starts[1:], len(ids)]))
 
-    def search(self, queries: np.ndarray, lists: Shortlists, barred_rows, barred_ids, stretch: float) -> None:
+    def search(
+        self, queries: np.ndarray, lists: Shortlists, barred_rows: np.ndarray, barred_ids: np.ndarray, stretch: float
+    ) -> None:
         """Offer ``lists`` all candidates that may enter them, except the barred (query row, id) pairs."""
         measure, k = self.measure, lists.k
         home, ceilings = cell_ceilings(queries, self._centres, measure, stretch)
@@ -87,6 +90,7 @@ class Shard:
         barred_rows, barred_at = self._locate(barred_rows, barred_ids)
 
         def screen(rows: np.ndarray, start: int, stop: int) -> np.ndarray:
+            """Upper bounds on the scores of some queries, in ascending rows, with one tile; -inf where barred."""
             scores = query_terms[rows] @ self._terms[start:stop].T
             in_tile = slice(*np.searchsorted(barred_at, (start, stop)))
             row = np.searchsorted(rows, barred_rows[in_tile]) % len(rows)

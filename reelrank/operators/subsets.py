@@ -39,8 +39,9 @@ def dense_core(ratings: DataFrame, min_movies: int, min_users: int) -> DataFrame
     is_weak = F.col("degree") < F.when(F.col("side") == "user", min_movies).otherwise(min_users)
 
     def losses(side: str, weak: DataFrame, weak_side: str) -> DataFrame:
+        """An entry of -1 for each id of a side and each of its weak partners."""
         lost = having_id_in(pairs, _ids(weak, weak_side), f"{weak_side}_id")
-        return lost.select(F.lit(side), f"{side}_id", F.lit(-1), F.lit(False))
+        return lost.select(F.lit(side), f"{side}_id", F.lit(-1), F.lit(False)).toDF("side", "id", "degree", "stays")
 
     members = materialize(activity.counts_by_side(pairs).withColumnRenamed("n_ratings", "degree"))
     while not (weak := materialize(members.where(is_weak))).isEmpty():
