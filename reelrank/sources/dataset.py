@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.session import side_by_side
 from reelrank.sources import files
 from reelrank.sources.csv_tables import read_csv_table
-from reelrank.sources.deliveries import CsvFiles, Delivery, LandedLines
+from reelrank.sources.deliveries import CsvFiles, LandedLines
+from reelrank.sources.intake import FileSet, Source
 from reelrank.sources.loaded import LoadedTable
 from reelrank.sources.schemas import CORE_TABLES, SCHEMAS
+from reelrank.sources.tables import read_parts
 
 
 class Dataset:
@@ -40,11 +43,21 @@ class Dataset:
         """Add tables that the folder does not have yet."""
         side_by_side(self.spark, lambda name: tables[name].write.parquet(self.parquet_path(name)), tables)
 
-    def delivery(self, table: str) -> Delivery:
+    def source(self, table: str) -> Source:
+        """A table as its files, for those who take in each of them once."""
+        if table not in CORE_TABLES or self.has_parquet(table):
+            paths, read = [self.parquet_path(table)], partial(read_parts, self.spark, SCHEMAS[table])
+        elif (loaded := LoadedTable(self.spark, self.path, table)).last_load_no():
+            return loaded.as_source()
+        else:
+            paths, read = self._csv_paths(table), partial(read_csv_table, self.spark, table)
+        return FileSet(self.spark, self.path, paths, read)
+
+    def delivery(self, table: str) -> Source:
         """A table's unchecked CSV input: the landed lines in ``NAME_csv.parquet``, or else the CSV files."""
         if self.has_parquet(f"{table}_csv"):
             return LandedLines(self[f"{table}_csv"])
-        return CsvFiles(self.spark, self._csv_paths(table))
+        return CsvFiles(self.spark, self.path, self._csv_paths(table))
 
     def register_views(self, *tables: str) -> None:
         """Make tables queryable in SQL under their names."""
@@ -65,7 +78,7 @@ class Dataset:
 
     def _csv_paths(self, table: str) -> list[str]:
         belongs = re.compile(rf"{table}(([-_].*)?\.csv(\.gz|\.bz2)?)?").fullmatch
-        paths = [f"{self.path}/{name}" for name in files.names_descending(self.spark, self.path) if belongs(name)]
+        paths = [f"{self.path}/{name}" for name in files.names(self.spark, self.path) if belongs(name)]
         if not paths:
             raise FileNotFoundError(f"{self.path} holds neither Parquet nor CSV files of {table}")
         return sorted(paths)

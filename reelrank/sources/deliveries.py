@@ -1,24 +1,21 @@
-"""Deliveries: raw CSV files that may hold bad lines, seen as one row per text line."""
+"""Deliveries: raw CSV files that may hold bad lines.
+
+Each kind is a `Source` that reads as ``line_id, file_name, line_no, line``. Line 1 is a file's header.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelrank.sources.intake import FileSet
 from reelrank.sources.scratch import materialize
 
-
-class Delivery(Protocol):
-    """A set of files, each known by a name that no other file of the table has or will have."""
-
-    def file_names(self) -> DataFrame:
-        """One ``file_name`` per file."""
-
-    def lines(self, file_names: Sequence[str]) -> DataFrame:
-        """``line_id, file_name, line_no, line`` for the given files. Line 1 is a file's header."""
+LINES = "line_id bigint, file_name string, line_no bigint, line string"
+_TYPICAL_LINE_BYTES = 32
 
 
 class LandedLines:
@@ -27,27 +24,27 @@ class LandedLines:
     def __init__(self, lines: DataFrame):
         self._lines = lines
 
-    def file_names(self) -> DataFrame:
-        return self._lines.select("file_name").distinct()
+    def manifest(self) -> DataFrame:
+        """A file is unchanged while it has as many lines and the same last id, so the text need not be read."""
+        size = (F.count("*") * _TYPICAL_LINE_BYTES).alias("size")
+        return self._lines.groupBy("file_name").agg(size, F.max("line_id").alias("signature"))
 
-    def lines(self, file_names: Sequence[str]) -> DataFrame:
-        return self._lines.where(F.col("file_name").isin(*file_names))
+    def read(self, file_names: Sequence[str]) -> DataFrame:
+        chosen = self._lines.sparkSession.createDataFrame(pa.table({"file_name": file_names}))
+        in_range = self._lines.where(F.col("file_name").between(file_names[0], file_names[-1]))
+        return in_range.join(F.broadcast(chosen), "file_name", "left_semi")  # A load has a bounded number of files.
 
 
-class CsvFiles:
+class CsvFiles(FileSet):
     """A delivery of plain files. They have no line ids: file names, then line numbers, give their order."""
 
-    def __init__(self, spark: SparkSession, paths: list[str]):
-        self._spark, self._paths = spark, paths
-
-    def file_names(self) -> DataFrame:
-        return self._spark.read.format("binaryFile").load(self._paths).select("_metadata.file_name")
+    def __init__(self, spark: SparkSession, folder: str, paths: Sequence[str]):
+        super().__init__(spark, folder, paths, spark.read.option("recursiveFileLookup", True).text)
 
-    def lines(self, file_names: Sequence[str]) -> DataFrame:
+    def read(self, file_names: Sequence[str]) -> DataFrame:
         """Number the lines from the line counts of the splits, so that a large file stays split."""
-        text = self._spark.read.text(self._paths).where(F.col("_metadata.file_name").isin(*file_names))
-        row = F.monotonically_increasing_id().alias("row")
-        lines = materialize(text.select("_metadata.file_name", "_metadata.file_block_start", row, "value"))
+        text, row = super().read(file_names), F.monotonically_increasing_id().alias("row")
+        lines = materialize(text.select(self.file_name(), "_metadata.file_block_start", row, "value"))
         split = ["file_name", "file_block_start"]
         splits = lines.groupBy(*split).agg(F.max("row").alias("last_row"), F.count("*").alias("n_lines"))
         last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -21,10 +21,43 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in a folder, if it exists, from last to first. Each is fetched only when it is needed."""
-    file_system, pattern = resolve(spark, f"{folder}/*")
-    return (entry.getPath().getName() for entry in reversed(file_system.globStatus(pattern) or []))
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = resolve(spark, path)
+    return file_system.isDirectory(location)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, without scheme or host."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
+def literal(path: str) -> str:
+    """A path in which Spark's readers see no wildcards."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder, if it exists, that match a pattern with wildcards."""
+    file_system, location = resolve(spark, f"{literal(folder)}/{pattern}")
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, if it exists."""
+    return [path.rpartition("/")[2] for path in matching(spark, folder, "*")]
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or below a path."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = resolve(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"Cannot create {path}")
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -33,14 +66,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def write_json(spark: SparkSession, path: str, record: dict) -> None:
+def write_json(spark: SparkSession, path: str, record: dict | list) -> None:
     """Write a small record to a new file."""
     file_system, location = resolve(spark, path)
     with closing(file_system.create(location, False)) as stream:
         stream.write(json.dumps(record).encode())
 
 
-def read_json(spark: SparkSession, path: str) -> dict:
+def read_json(spark: SparkSession, path: str) -> dict | list:
     file_system, location = resolve(spark, path)
     with closing(file_system.open(location)) as stream:
         return json.loads(stream.readAllBytes())

@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.sources import files
 from reelrank.sources.csv_lines import ACCEPTED, HEADER, REJECTED, parse_lines, typed_columns, with_seconds
-from reelrank.sources.deliveries import Delivery
-from reelrank.sources.scratch import materialize, scratch_scope
+from reelrank.sources.intake import BYTES_PER_LOAD, FileSet, Source, take_in
 from reelrank.sources.tables import read_parts
-from reelrank.sources.versions import VersionedFolder
-
-log = logging.getLogger(__name__)
+from reelrank.sources.versions import Version, VersionedFolder
 
-FILES_PER_LOAD = 1_000
 _ORIGIN = {"line_id": "bigint", "file_name": "string", "line_no": "bigint", "load_no": "int"}
 _REJECTION = {"line": "string", "reason": "string"}
 
@@ -30,28 +24,23 @@ def last_per_movie(accepted: DataFrame) -> DataFrame:
 class LoadedTable:
     """One of the four tables, as loaded from its deliveries so far into the folder ``loaded_NAME``.
 
-    A load reads its files once and writes the subfolders ``status=accepted`` (the typed table),
-    ``status=rejected`` (the quarantine) and ``status=header`` as one version. A file is therefore either
-    loaded in full or not at all.
+    A load reads its files once. It writes ``lines/status=accepted`` (the typed table), ``lines/status=rejected``
+    (the quarantine), ``lines/status=header`` and a manifest as one version. A file is therefore either loaded in
+    full or not at all.
     """
 
     def __init__(self, spark: SparkSession, parent: str, table: str):
         self.table, self.folder = table, VersionedFolder(spark, f"{parent}/loaded_{table}")
         self._columns = typed_columns(table)
 
-    def load(self, delivery: Delivery, files_per_load: int = FILES_PER_LOAD) -> None:
-        """Load the files that are not loaded yet, in name order. A stop loses at most one load's work."""
-        pending = delivery.file_names()
-        if self.last_load_no():
-            pending = pending.join(self._lines().select("file_name").distinct(), "file_name", "left_anti")
-        while names := [row.file_name for row in pending.orderBy("file_name").take(files_per_load)]:
-            with scratch_scope(), self.folder.new_version("load") as version:
-                lines = parse_lines(delivery.lines(names), self.table).withColumn("load_no", F.lit(version.number))
-                lines.write.partitionBy("status").parquet(version.path)
-            log.info("Loaded %d files of %s into %s", len(names), self.table, version.path)
-            if len(names) < files_per_load:
-                break
-            pending = materialize(pending.where(F.col("file_name") > names[-1]))
+    def load(self, delivery: Source, bytes_per_load: int = BYTES_PER_LOAD) -> None:
+        """`take_in` the files that are not loaded yet. It is an error if a loaded one has changed."""
+
+        def write(lines: DataFrame, version: Version) -> None:
+            judged = parse_lines(lines, self.table).withColumn("load_no", F.lit(version.number))
+            judged.write.partitionBy("status").parquet(f"{version.path}/lines")
+
+        take_in(delivery, self.folder, write, bytes_per_load)
 
     def last_load_no(self) -> int:
         """The number of the last finished load; 0 before the first."""
@@ -66,6 +55,15 @@ class LoadedTable:
         """The table as jobs expect it: with times in seconds, and one row per movie in movies and links."""
         return with_seconds(self.rows()) if "user_id" in self._columns else last_per_movie(self.accepted())
 
+    def as_source(self) -> Source:
+        """The files of the typed table, with times in seconds."""
+        spark = self.folder.spark
+
+        def read(paths: list[str]) -> DataFrame:
+            return with_seconds(self._read(paths).select(*self._columns))
+
+        return FileSet(spark, self.folder.path, self._paths(ACCEPTED), read)
+
     def accepted(self, after_load_no: int = 0) -> DataFrame:
         """The typed rows of the later loads, with the file and line that each came from."""
         return self._lines(ACCEPTED, after_load_no).select(*self._columns, *_ORIGIN)
@@ -85,10 +83,15 @@ class LoadedTable:
         )
 
     def _lines(self, status: str | None = None, after_load_no: int = 0) -> DataFrame:
-        spark = self.folder.spark
-        paths = [version.path for version in self.folder.newest_first() if version.number > after_load_no]
+        verdict = F.when(F.col("line_no") == 1, HEADER).when(F.col("reason").isNull(), ACCEPTED)
+        return self._read(self._paths(status, after_load_no)).withColumn("status", verdict.otherwise(REJECTED))
+
+    def _paths(self, status: str | None, after_load_no: int = 0) -> list[str]:
+        paths = [f"{version.path}/lines" for version in self.folder.finished() if version.number > after_load_no]
         if status:
-            paths = [part for path in paths if files.exists(spark, part := f"{path}/status={status}")]
+            paths = [part for path in paths if files.exists(self.folder.spark, part := f"{path}/status={status}")]
+        return paths
+
+    def _read(self, paths: list[str]) -> DataFrame:
         schema = ", ".join(f"{name} {kind}" for name, kind in (self._columns | _ORIGIN | _REJECTION).items())
-        verdict = F.when(F.col("line_no") == 1, HEADER).when(F.col("reason").isNull(), ACCEPTED)
-        return read_parts(spark, schema, paths).withColumn("status", verdict.otherwise(REJECTED))
+        return read_parts(self.folder.spark, schema, paths)

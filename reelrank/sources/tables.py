@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelrank.sources.versions import Version, VersionedFolder
+from reelrank.sources import files
+from reelrank.sources.versions import VersionedFolder
 
-_SNAPSHOT = "snapshot-"
+_MERGED = "merged-"
+_RUNS_FILE = "_runs.json"
 
 
 def read_parts(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
@@ -32,15 +36,24 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The rows of all finished appends."""
-        return read_parts(self._folder.spark, self._schema, [v.path for v in self._folder.newest_first()])
+        return read_parts(self._folder.spark, self._schema, [v.path for v in self._folder.finished()])
+
+
+class _Run(NamedTuple):
+    """The rows that one version wrote to one bucket."""
+
+    path: str
+    size: int
 
 
 class KeyedTable:
-    """A table with one row per key, kept as a snapshot and the rows that changed since.
+    """A table with one row per key, divided into buckets by a hash of the key.
 
-    An upsert costs only as much as the changed rows. Reading picks, per key, the row that is greatest in
-    the ``precedence`` columns, and among equals the one written last. More than ``max_changes`` upserts are
-    folded into a new snapshot; older versions are not read again and can be archived.
+    An upsert adds a run of rows to each bucket that it touches, and so costs only as much as the changed rows.
+    Reading picks, per key, the row that is greatest in the ``precedence`` columns, and among equals the one written
+    last. Once a bucket has more than ``max_runs``, its newest runs are merged; a run is rewritten only when those
+    after it have grown to half its size. Each version names all runs that are still in use, and the others can be
+    archived. The number of ``buckets`` is fixed by the first upsert.
     """
 
     def __init__(
@@ -49,55 +62,89 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
-        max_changes: int = 32,
+        max_runs: int = 16,
+        buckets: int = 16,
     ):
         self._folder, self._schema = folder, schema
-        self._keys, self._precedence, self._max_changes = list(keys), precedence, max_changes
+        self._keys, self._precedence, self._max_runs, self._buckets = list(keys), precedence, max_runs, buckets
 
     def last_label(self) -> str | None:
         """The label of the last finished upsert."""
         latest = self._folder.latest()
-        return latest and latest.label.removeprefix(_SNAPSHOT)
+        return latest and latest.label.removeprefix(_MERGED)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace rows, all or none. They must have different, non-null keys."""
-        self._write(rows, label)
-        if len(self._live_versions()) > 1 + self._max_changes:
-            self._write(self.read(), _SNAPSHOT + label)
+        buckets = self._write(rows, label, self._runs_by_bucket())
+        staying = [runs[: self._merge_from(runs)] for runs in buckets]
+        if staying != buckets:
+            merged = self._current([runs[len(kept) :] for runs, kept in zip(buckets, staying)])
+            self._write(merged, _MERGED + label, staying)
 
     def read(self, only: DataFrame | None = None, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current rows, if need be ``only`` those with a key in another table, or with fewer ``columns``."""
-
-        def stored(versions: list[Version]) -> DataFrame:
-            rows = read_parts(self._folder.spark, f"{self._schema}, _version int", [v.path for v in versions])
+        """The current rows, if need be with fewer ``columns``, or ``only`` those with a key in another table.
+
+        In that case only the buckets of those keys are read.
+        """
+        buckets = self._runs_by_bucket()
+        if only is not None and any(buckets):
+            buckets = [buckets[number] for (number,) in only.select(self._bucket(len(buckets))).distinct().collect()]
+        return self._current(buckets, only, columns)
+
+    def _current(
+        self, buckets: list[list[_Run]], only: DataFrame | None = None, columns: Sequence[str] | None = None
+    ) -> DataFrame:
+        def stored(chosen: slice) -> DataFrame:
+            paths = [f"{self._folder.path}/{run.path}" for runs in buckets for run in runs[chosen]]
+            rows = read_parts(self._folder.spark, f"{self._schema}, _version int", paths)
             if columns is not None:
                 rows = rows.select(*dict.fromkeys([*self._keys, *columns, *self._precedence, "_version"]))
             return rows if only is None else rows.join(only.select(self._keys).distinct(), self._keys, "left_semi")
 
-        live = self._live_versions()
-        if len(live) <= 1:
-            rows = stored(live)
+        depth = max(map(len, buckets), default=0)
+        if depth <= 1:
+            rows = stored(slice(None))
         elif self._precedence:
-            rows = self._winners(stored(live))
+            rows = self._winners(stored(slice(None)))
         else:
-            # Any change beats the snapshot, which therefore need not be shuffled while the changes are small.
-            snapshot, changes = stored(live[-1:]), stored(live[:-1])
-            untouched = snapshot.join(changes, self._keys, "left_anti")
-            rows = untouched.unionByName(self._winners(changes) if len(live) > 2 else changes)
+            # Any change beats the oldest run, which therefore need not be shuffled while the changes are small.
+            oldest, changes = stored(slice(1)), stored(slice(1, None))
+            untouched = oldest.join(changes, self._keys, "left_anti")
+            rows = untouched.unionByName(self._winners(changes) if depth > 2 else changes)
         return rows.drop("_version")
 
-    def _write(self, rows: DataFrame, label: str) -> None:
+    def _write(self, rows: DataFrame, label: str, buckets: list[list[_Run]]) -> list[list[_Run]]:
+        """Add the rows as a new run of each bucket that they fall in, and return all runs."""
+        spark, buckets = self._folder.spark, [list(runs) for runs in buckets]
         with self._folder.new_version(label) as version:
-            rows.withColumn("_version", F.lit(version.number)).write.parquet(version.path)
-
-    def _live_versions(self) -> list[Version]:
-        """The changes, newest first, and then the snapshot."""
-        live = []
-        for version in self._folder.newest_first():
-            live.append(version)
-            if version.label.startswith(_SNAPSHOT):
-                break
-        return live
+            rows = rows.withColumns({"_version": F.lit(version.number), "key_bucket": self._bucket(len(buckets))})
+            rows.hint("rebalance", "key_bucket").write.partitionBy("key_bucket").parquet(version.path)
+            for path in files.matching(spark, version.path, "key_bucket=*"):
+                run = _Run("/".join(path.split("/")[-2:]), files.size(spark, path))
+                buckets[int(path.rpartition("=")[2])].append(run)
+            files.write_json(spark, f"{version.path}/{_RUNS_FILE}", buckets)
+        return buckets
+
+    def _runs_by_bucket(self) -> list[list[_Run]]:
+        """Each bucket's runs, oldest first."""
+        latest = self._folder.latest()
+        if latest is None:
+            return [[] for _ in range(self._buckets)]
+        saved = files.read_json(self._folder.spark, f"{latest.path}/{_RUNS_FILE}")
+        return [[_Run(*run) for run in runs] for runs in saved]
+
+    def _merge_from(self, runs: list[_Run]) -> int:
+        """How many of a bucket's oldest runs stay as they are."""
+        if len(runs) <= self._max_runs:
+            return len(runs)
+        first = len(runs) - 2
+        while first and runs[first - 1].size <= 2 * sum(run.size for run in runs[first:]):
+            first -= 1
+        return first
+
+    def _bucket(self, count: int) -> Column:
+        fields = StructType.fromDDL(self._schema)
+        return F.pmod(F.xxhash64(*(F.col(key).cast(fields[key].dataType) for key in self._keys)), F.lit(count))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         order = [*self._precedence, "_version"]

@@ -3,6 +3,9 @@
 Each write goes to a new subfolder such as ``v00000003-label`` and ends by creating a marker file. Readers see
 only marked folders, so a stopped write is invisible and nothing is ever overwritten, renamed or removed.
 A folder takes one writer at a time.
+
+A write begins by noting its label under its number in ``_started``. Numbers have no gaps, so the newest versions
+are found by trying a few numbers, however many there are.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import SparkSession
 from reelrank.sources import files
 
 _MARKER = "_FINISHED"
-_NAME = re.compile(r"v([0-9]{8})-(.+)")
+_MARKER_PATH = re.compile(rf"/v([0-9]{{8}})-([^/]+)/{_MARKER}$")
 
 
 class Version(NamedTuple):
@@ -31,14 +34,17 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        self._last_seen = 0
 
-    def newest_first(self) -> Iterator[Version]:
-        """The finished versions."""
-        return (v for v in self._started() if files.exists(self.spark, f"{v.path}/{_MARKER}"))
+    def finished(self) -> list[Version]:
+        """All finished versions, oldest first, from one listing."""
+        markers = map(_MARKER_PATH.search, files.matching(self.spark, self.path, f"v*/{_MARKER}"))
+        return sorted(self._version(int(marker[1]), marker[2]) for marker in markers if marker)
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
-        return next(self.newest_first(), None)
+        started = map(self._started, range(self._last_number(), 0, -1))
+        return next((version for version in started if files.exists(self.spark, f"{version.path}/{_MARKER}")), None)
 
     def is_at(self, label: str) -> bool:
         """Whether the latest finished version has this label."""
@@ -48,11 +54,24 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, label: str) -> Iterator[Version]:
         """An unused place to write to. It becomes the latest version if the block ends without an error."""
-        number = 1 + next((version.number for version in self._started()), 0)
-        version = Version(number, label, f"{self.path}/v{number:08d}-{label}")
+        version = self._version(self._last_number() + 1, label)
+        files.make_folder(self.spark, f"{self.path}/_started/{version.number}/{label}")
         yield version
         files.touch(self.spark, f"{version.path}/{_MARKER}")
 
-    def _started(self) -> Iterator[Version]:
-        names = filter(None, map(_NAME.fullmatch, files.names_descending(self.spark, self.path)))
-        return (Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names)
+    def _last_number(self) -> int:
+        last, step = self._last_seen, 1
+        while self._started(last + step):
+            last, step = last + step, 2 * step
+        while step := step // 2:
+            if self._started(last + step):
+                last += step
+        self._last_seen = last
+        return last
+
+    def _started(self, number: int) -> Version | None:
+        labels = files.names(self.spark, f"{self.path}/_started/{number}")
+        return self._version(number, labels[0]) if labels else None
+
+    def _version(self, number: int, label: str) -> Version:
+        return Version(number, label, f"{self.path}/v{number:08d}-{label}")

@@ -28,14 +28,21 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def test_data_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(test_data_dir):
     """A small generated data set in which there is a taste to learn."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(test_data_dir / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def larger_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def larger_sample_dir(test_data_dir):
+    return str(test_data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -199,3 +199,17 @@ def lose_executor(spark):
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     for rdd_id in list(context.getPersistentRDDs()):
         environment.blockManager().master().removeRdd(rdd_id, True)
+
+
+def clustered_vectors(count, seed=0):
+    """Noisy non-negative vectors around 18 themes, in single precision."""
+    themes, rng = np.random.default_rng(0).random((18, 15)), np.random.default_rng(seed + 1)
+    return np.abs(themes[rng.integers(0, 18, count)] + rng.normal(0, 0.2, (count, 15))).astype(np.float32).astype(float)
+
+
+def rating_lift(movie_ids, train_rows):
+    """How far the mean training ratings of some movies lie, on average, above the mean of all training ratings."""
+    ratings = {}
+    for _, movie, rating, *_ in train_rows:
+        ratings.setdefault(movie, []).append(rating)
+    return np.mean([np.mean(ratings[movie]) for movie in movie_ids]) - np.mean([row[2] for row in train_rows])

@@ -7,10 +7,11 @@ from urllib.parse import urlparse
 import pytest
 
 from reelrank.session import shared_dir
+from reelrank.sources import files
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.output import Output
 from reelrank.sources.scratch import materialize, scratch_scope
-from reelrank.sources.tables import KeyedTable
+from reelrank.sources.tables import AppendTable, KeyedTable
 from tests.support import add_file, rows_of, snapshot, stopping_at
 
 
@@ -41,15 +42,39 @@ def test_a_stopped_write_is_invisible_and_is_left_alone(spark, out_dir):
 
 def test_keyed_table_keeps_its_rows_through_compaction(spark, out_dir):
     schema = "key int, time int, value string"
-    table = KeyedTable(Output(spark, out_dir).folder("table"), schema, ["key"], precedence=["time"], max_changes=2)
+    table = KeyedTable(Output(spark, out_dir).folder("table"), schema, ["key"], ["time"], max_runs=3, buckets=1)
     upserts = [[(1, 5, "a"), (2, None, "b")], [(1, 4, "stale")], [(2, 0, "c")], [(3, 1, "d")], [(3, 1, None)]]
     for number, rows in enumerate(upserts):
         table.upsert(spark.createDataFrame(rows, schema), f"change{number}")
         assert table.last_label() == f"change{number}"
 
     assert rows_of(table.read()) == [(1, 5, "a"), (2, 0, "c"), (3, 1, None)]
-    still_read = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert still_read == {"v00000005-snapshot-change3", "v00000006-change4"}
+    still_read = {Path(file).parents[1].name for file in table.read().inputFiles()}
+    assert still_read == {"v00000005-merged-change3", "v00000006-change4"}
+
+
+def test_small_changes_read_and_rewrite_only_their_share_of_a_keyed_table(spark, out_dir):
+    table = KeyedTable(Output(spark, out_dir).folder("table"), "id bigint, value bigint", ["id"], max_runs=2, buckets=4)
+    table.upsert(spark.range(40_000).selectExpr("id", "xxhash64(id) AS value"), "base")
+    for number in range(3):
+        table.upsert(spark.range(1).selectExpr("id", f"{number}L AS value"), f"change{number}")
+
+    found = table.read(only=spark.range(1).selectExpr("int(id) AS id"))
+    assert rows_of(found) == [(0, 2)] and table.read().count() == 40_000
+    assert len({Path(file).parent.name for file in found.inputFiles()}) == 1
+    assert spark.read.parquet(f"{out_dir}/table/*merged*/*/*.parquet").count() == 2
+
+
+def test_an_append_looks_at_few_of_the_earlier_versions(spark, out_dir, monkeypatch):
+    folder, matching, listed = Output(spark, out_dir).folder("table"), files.matching, []
+    for number in range(100):
+        with folder.new_version(f"batch{number}"):
+            pass
+    monkeypatch.setattr(files, "matching", lambda *arguments: listed.extend(found := matching(*arguments)) or found)
+
+    table = AppendTable(Output(spark, out_dir).folder("table"), "id bigint")
+    assert table.append(spark.range(2), "last").count() == 2
+    assert len(listed) < 20 and folder.latest().number == len(folder.finished()) == 101
 
 
 def test_a_scope_removes_its_own_scratch_tables_only(spark):
