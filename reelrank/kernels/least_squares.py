@@ -6,13 +6,68 @@ followed by the rating. They add up across tasks and batches, and they determine
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
 import numpy as np
 
 _PADDING = 1.25
 _GATHER_ROWS = 1 << 12
+_RUNS_PER_STEP = 2_048
 _BLOCK_PIVOTS, _MAX_PIVOTS = 8, 100_000
 
 
+class Runs(NamedTuple):
+    """Rated pairs, sorted into one run for each key. A pair stands for ``counts`` ratings with this ``mean``."""
+
+    keys: np.ndarray
+    sizes: np.ndarray
+    squares: np.ndarray  # The sum of each run's squared ratings, which the pairs' means would understate.
+    partners: np.ndarray
+    counts: np.ndarray
+    means: np.ndarray
+
+    @classmethod
+    def of(
+        cls, keys: np.ndarray, partners: np.ndarray, counts: np.ndarray, totals: np.ndarray, squares: np.ndarray
+    ) -> Runs:
+        """Sort pairs that have a key, the row number of their partner's vector, and sums over their ratings."""
+        order = np.argsort(keys, kind="stable")
+        keys, starts, sizes = np.unique(keys[order], return_index=True, return_counts=True)
+        squares, partners = np.add.reduceat(squares[order], starts), partners[order].astype(np.int32)
+        return cls(keys, sizes, squares, partners, counts[order], (totals / counts)[order])
+
+    def moments(self, vectors: np.ndarray, ranks: Sequence[int]) -> Iterator[tuple[slice, np.ndarray, list]]:
+        """A few runs at a time, with their rating counts and their moments for each of the models in ``vectors``."""
+        models = np.split(vectors.astype(np.float64), np.cumsum(ranks)[:-1], axis=1)
+        models = [np.column_stack([model, np.zeros(len(model))]) for model in models]
+        end = 0
+        for first in range(0, len(self.keys), _RUNS_PER_STEP):
+            step = slice(first, first + _RUNS_PER_STEP)
+            sizes = self.sizes[step]
+            rows = slice(end, end := end + sizes.sum())
+            moments = run_moments(models, self.partners[rows], self.means[rows], self.counts[rows], sizes)
+            for sums in moments:
+                sums[:, -1, -1] = self.squares[step]
+            yield step, np.add.reduceat(self.counts[rows], np.cumsum(sizes) - sizes), moments
+
+
+def pack_moments(moments: Sequence[np.ndarray]) -> np.ndarray:
+    """Several models' moments in one row per id. They are symmetric, so only their upper triangles are kept."""
+    return np.hstack([sums[:, *np.triu_indices(sums.shape[1])] for sums in moments])
+
+
+def unpack_moments(packed: np.ndarray, ranks: Sequence[int]) -> list[np.ndarray]:
+    """The inverse of `pack_moments`."""
+    moments = []
+    for rank in ranks:
+        row, column = np.triu_indices(rank + 1)
+        moments.append(np.empty((len(packed), rank + 1, rank + 1)))
+        moments[-1][:, row, column] = moments[-1][:, column, row] = packed[:, : len(row)]
+        packed = packed[:, len(row) :]
+    return moments
+
+
 def run_moments(
     models: list[np.ndarray], partners: np.ndarray, ratings: np.ndarray, weights: np.ndarray, sizes: np.ndarray
 ) -> list[np.ndarray]:

@@ -12,30 +12,31 @@ from pyspark.sql import functions as F
 from reelrank.operators.joins import having_id_in, lacking_id_in
 from reelrank.operators.least_squares import BLOCK_SIZE, Shape, SideSolver, mean_cost, rating_pairs
 from reelrank.operators.model import FactorModel
+from reelrank.operators.rating_blocks import RatingBlocks
 from reelrank.session import side_by_side
 from reelrank.sources.scratch import Scratch, materialize
 
-_STEPS_PER_WRITE = 5
+_ITERATIONS_PER_WRITE = 5
 
 
 class Alternation:
-    """ALS as a loop of two `SideSolver` steps, for what MLlib's does not offer.
+    """The one ALS solver behind training, tuning and refreshing, at any size.
 
-    It starts from given movie vectors, so training can stop and go on. It also trains several models in one
-    pass, and it takes ids of any size and popularity. The ratings are arranged on first use and released
-    when the ``with`` block ends. Vector tables have the columns ``id, features`` here.
+    Unlike MLlib's, it starts from given movie vectors, so training can stop and go on. It also trains several
+    models in one pass, and it takes ids of any size and popularity. The ratings are arranged on first use and
+    released when the ``with`` block ends. Vector tables have the columns ``id, features`` here.
     """
 
     def __init__(self, ratings: DataFrame, shapes: Sequence[Shape], block_size: int = BLOCK_SIZE):
         self._ratings, self._shapes, self._block_size = ratings, shapes, block_size
-        self._scratch, self._solvers = Scratch(), {}
+        self._scratch, self._blocks = Scratch(), None
 
     def __enter__(self) -> Alternation:
         return self
 
     def __exit__(self, *_) -> None:
-        for solver in self._solvers.values():
-            solver.release()
+        if self._blocks:
+            self._blocks.release()
         self._scratch.clear()
 
     def random_movies(self, seed: int) -> DataFrame:
@@ -49,30 +50,25 @@ class Alternation:
         return self._pairs.select(F.col("movie_id").alias("id")).distinct().withColumn("features", features)
 
     def fit_users(self, movies: DataFrame) -> DataFrame:
-        """`SideSolver.solve` for the users."""
-        return self._solver("user_id").solve(movies)
+        """The users' best vectors for fixed movies, with the columns of `SideSolver.solve`."""
+        return self._half_steps("movie", movies, 1)
 
     def fit_movies(self, users: DataFrame) -> DataFrame:
-        """`SideSolver.solve` for the movies."""
-        return self._solver("movie_id").solve(users)
+        """The movies' best vectors for fixed users, likewise."""
+        return self._half_steps("user", users, 1)
 
     def run(self, movies: DataFrame, iterations: int) -> FactorModel:
         """The model after some iterations, each of which fits the users and then the movies.
 
-        The vectors are written to scratch every few steps, which limits what a lost executor costs.
+        The vectors are written to scratch every few iterations, which limits what a lost executor costs.
         """
-        solvers = self._solver("user_id"), self._solver("movie_id")
-        # A solver with hot ids reads the fixed vectors twice, so these must not be a pending computation.
-        steps_per_write = 1 if any(solver.has_hot_ids for solver in solvers) else _STEPS_PER_WRITE
-        vectors, previous = movies, Scratch()
-        for step, solver in enumerate(solvers * (iterations - 1), start=1):
-            vectors = solver.solve(vectors)
-            if step % steps_per_write == 0:
-                with (latest := Scratch()).collecting():
-                    vectors = materialize(vectors)
-                previous.clear()
-                previous = latest
-        users = materialize(self.fit_users(vectors))
+        previous = Scratch()
+        while iterations > _ITERATIONS_PER_WRITE:
+            with (latest := Scratch()).collecting():
+                movies = materialize(self._half_steps("movie", movies, 2 * _ITERATIONS_PER_WRITE))
+            previous.clear()
+            previous, iterations = latest, iterations - _ITERATIONS_PER_WRITE
+        users = materialize(self._half_steps("movie", movies, 2 * iterations - 1))
         previous.clear()
         return self.model(users, materialize(self.fit_movies(users)))
 
@@ -89,12 +85,11 @@ class Alternation:
         with self._scratch.collecting():
             return rating_pairs(self._ratings)
 
-    def _solver(self, key: str) -> SideSolver:
-        if key not in self._solvers:
+    def _half_steps(self, side: str, vectors: DataFrame, count: int) -> DataFrame:
+        if not self._blocks:
             with self._scratch.collecting():
-                self._solvers[key] = SideSolver(self._pairs, key, self._shapes, self._block_size)
-                self._solvers[key].cache()
-        return self._solvers[key]
+                self._blocks = RatingBlocks(self._pairs, self._shapes, self._block_size)
+        return self._blocks.half_steps(side, vectors, count)
 
 
 def convergence(iterations: Sequence[tuple[DataFrame, DataFrame]]) -> DataFrame:

@@ -14,12 +14,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank.kernels.arrays import to_lists, to_matrix
-from reelrank.kernels.least_squares import best_vectors, run_moments
+from reelrank.kernels.least_squares import Runs, best_vectors, pack_moments, unpack_moments
 from reelrank.operators.joins import lacking_id_in, lookup_join
 from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
@@ -28,13 +28,12 @@ from reelrank.sources.scratch import materialize
 BLOCK_SIZE = 1_000_000
 _BLOCK_NUMBERS = 32_000_000
 # The fewest pairs that are worth a task of their own.
-_SMALLEST_BLOCK = 60_000
+_SMALLEST_BLOCK = 50_000
 _PIECES_PER_BLOCK = 8
-_IDS_PER_STEP = 2_048
 
 _OTHER_SIDE = {"user_id": "movie_id", "movie_id": "user_id"}
 _MOMENTS = pa.schema({"id": pa.int64(), "n_ratings": pa.int64(), "moments": pa.list_(pa.float64())})
-_SOLVED = pa.schema(
+SOLVED = pa.schema(
     {
         "id": pa.int64(),
         "n_ratings": pa.int64(),
@@ -67,45 +66,51 @@ def mean_cost() -> Column:
     return (F.col("squared_error") + F.col("penalty")) / F.col("n_ratings")
 
 
+def pair_limits(shapes: Sequence[Shape], block_size: int) -> tuple[int, int]:
+    """The pairs that a block should hold for these models, and the number above which an id is hot."""
+    if any(shape.reg_param <= 0 for shape in shapes):
+        raise ValueError("reg_param must be positive for the best vectors to be unique")
+    block_size = min(block_size, _BLOCK_NUMBERS // sum(shape.rank for shape in shapes))
+    return block_size, max(1, block_size // _PIECES_PER_BLOCK)
+
+
+def block_layout(spark: SparkSession, n_pairs: int, block_size: int) -> tuple[int, int]:
+    """How many tasks there should be, and how many blocks for them to share evenly."""
+    to_use_all_cores = min(spark.sparkContext.defaultParallelism, n_pairs // _SMALLEST_BLOCK)
+    # At least two, because Spark would shuffle a lone partition anew for every solve.
+    count = max(2, to_use_all_cores, math.ceil(n_pairs / block_size))
+    tasks = min(count, task_count(spark))
+    return tasks, tasks * math.ceil(count / tasks)
+
+
 class SideSolver:
-    """The `rating_pairs` arranged for fitting the ids in column ``key``."""
+    """The `rating_pairs` arranged for a single fit of the ids in column ``key``."""
 
     def __init__(self, pairs: DataFrame, key: str, shapes: Sequence[Shape], block_size: int = BLOCK_SIZE):
-        if any(shape.reg_param <= 0 for shape in shapes):
-            raise ValueError("reg_param must be positive for the best vectors to be unique")
         self._shapes = tuple(shapes)
-        block_size = min(block_size, _BLOCK_NUMBERS // sum(shape.rank for shape in shapes))
+        block_size, hot_above = pair_limits(shapes, block_size)
         pairs = pairs.withColumnsRenamed({key: "id", _OTHER_SIDE[key]: "other_id"})
-        pieces = F.ceil(F.col("count") / max(1, block_size // _PIECES_PER_BLOCK))
+        pieces = F.ceil(F.col("count") / hot_above)
         sizes = pairs.groupBy("id").count().withColumn("pieces", pieces)
         is_hot = F.col("pieces") > 1
         totals = (F.zeroifnull(F.sum(F.when(kind, F.col("count")))) for kind in (is_hot, ~is_hot))
         hot_pairs, other_pairs = sizes.agg(*totals).first()
 
-        self.has_hot_ids, self._pieces = hot_pairs > 0, None
-        if self.has_hot_ids:
+        self._pieces = None
+        if hot_pairs:
             hot = materialize(sizes.where(is_hot).select("id", "pieces"))
             piece = F.xxhash64("id", F.pmod(F.xxhash64("other_id"), "pieces"))
             self._pieces = _Blocks(lookup_join(pairs, hot, "id").withColumn("unit", piece), hot_pairs, block_size)
             pairs = lacking_id_in(pairs, hot, "id")
         self._whole = _Blocks(pairs.withColumn("unit", F.xxhash64("id")), other_pairs, block_size)
 
-    def cache(self) -> None:
-        """Keep the arrangement until `release`, so that repeated solves shuffle only vectors."""
-        for blocks in filter(None, (self._whole, self._pieces)):
-            blocks.cache()
-
-    def release(self) -> None:
-        for blocks in filter(None, (self._whole, self._pieces)):
-            blocks.release()
-
     def solve(self, fixed: DataFrame) -> DataFrame:
         """The best non-negative vectors, as ``id, n_ratings, features, squared_error, penalty``.
 
         ``fixed`` holds ``id, features`` for every id of the other side; the result has the same precision.
         The last two columns are sums over the id's ratings and over the models.
         """
-        solved = self._whole.reduce(fixed, self._shapes, _solved_batch, _SOLVED)
+        solved = self._whole.reduce(fixed, self._shapes, solved_batch, SOLVED)
         if self._pieces:
             parts = self._pieces.reduce(fixed, self._shapes, _moments_batch, _MOMENTS)
             solved = solved.unionByName(solve_moments(parts, self._shapes).drop("moments"))
@@ -126,7 +131,8 @@ def solve_moments(parts: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     """
 
     def solve(ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        solved = _solved_batch(ids, sums[:, 0].astype(np.int64), _unpack(sums[:, 1:], shapes), shapes)
+        moments = unpack_moments(sums[:, 1:], [shape.rank for shape in shapes])
+        solved = solved_batch(ids, sums[:, 0].astype(np.int64), moments, shapes)
         return solved.append_column("moments", to_lists(sums[:, 1:]))
 
     def add_and_solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +147,7 @@ def solve_moments(parts: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
         if open_id:
             yield solve(open_id[0], open_sum[0])
 
-    schema = from_arrow_schema(_SOLVED.append(_MOMENTS.field("moments")))
+    schema = from_arrow_schema(SOLVED.append(_MOMENTS.field("moments")))
     return parts.repartition("id").sortWithinPartitions("id").mapInArrow(add_and_solve, schema)
 
 
@@ -149,25 +155,13 @@ class _Blocks:
     """Pairs spread over numbered blocks by their ``unit``; the pairs of one unit stay together."""
 
     def __init__(self, pairs: DataFrame, n_pairs: int, block_size: int):
-        spark = pairs.sparkSession
-        to_use_all_cores = min(spark.sparkContext.defaultParallelism, n_pairs // _SMALLEST_BLOCK)
-        # At least two, because Spark would shuffle a lone partition anew for every solve.
-        count = max(2, to_use_all_cores, math.ceil(n_pairs / block_size))
-        self._tasks = min(count, task_count(spark))
-        blocks_per_task = math.ceil(count / self._tasks)
-        block = F.pmod("unit", F.lit(self._tasks * blocks_per_task)).cast("int").alias("block")
+        self._tasks, count = block_layout(pairs.sparkSession, n_pairs, block_size)
+        block = F.pmod("unit", F.lit(count)).cast("int").alias("block")
         pairs = pairs.select(block, "id", "other_id", "n", "total", "squares")
-        self._pairs = pairs.repartitionById(self._tasks, "block").sortWithinPartitions("block", "id")
+        self._pairs = pairs.repartitionById(self._tasks, "block")
         # Where each fixed vector has to go: at most one entry per block, however popular the id.
         self._needs = pairs.groupBy(F.col("other_id").alias("id")).agg(F.collect_set("block").alias("blocks"))
 
-    def cache(self) -> None:
-        self._pairs.persist().count()
-        self._needs = materialize(self._needs)
-
-    def release(self) -> None:
-        self._pairs.unpersist()
-
     def reduce(self, fixed: DataFrame, shapes: Sequence[Shape], finish: Callable, schema: pa.Schema) -> DataFrame:
         """Apply ``finish`` to the moments of the ids in each block."""
 
@@ -183,39 +177,17 @@ class _Blocks:
 
 def _block_moments(pairs: pa.Table, vectors: pa.Table, shapes: Sequence[Shape]) -> Iterator[tuple]:
     """A block's ids, their rating counts and their moments per model, a few ids at a time."""
-    pairs = pairs.take(np.argsort(pairs["id"].to_numpy(), kind="stable"))
-    ids, starts, sizes = np.unique(pairs["id"].to_numpy(), return_index=True, return_counts=True)
-    n, total, squares = (pairs[name].to_numpy() for name in ("n", "total", "squares"))
-    partner = pc.index_in(pairs["other_id"], vectors["id"]).to_numpy()
-    fixed = np.split(to_matrix(vectors["features"]), np.cumsum([shape.rank for shape in shapes])[:-1], axis=1)
-    fixed = [np.pad(model, ((0, 0), (0, 1))) for model in fixed]
-
-    for first in range(0, len(ids), _IDS_PER_STEP):
-        step = slice(first, first + _IDS_PER_STEP)
-        rows = slice(starts[first], starts[first] + sizes[step].sum())
-        offsets = starts[step] - starts[first]
-        moments = run_moments(fixed, partner[rows], total[rows] / n[rows], n[rows], sizes[step])
-        for sums in moments:
-            sums[:, -1, -1] = np.add.reduceat(squares[rows], offsets)  # A pair's mean hides its ratings' spread.
-        yield ids[step], np.add.reduceat(n[rows], offsets), moments
-
-
-def _solved_batch(ids: np.ndarray, counts: np.ndarray, moments: list, shapes: Sequence[Shape]) -> pa.RecordBatch:
+    ids, *sums = (pairs[name].to_numpy() for name in ("id", "n", "total", "squares"))
+    runs = Runs.of(ids, pc.index_in(pairs["other_id"], vectors["id"]).to_numpy(), *sums)
+    for step, counts, moments in runs.moments(to_matrix(vectors["features"]), [shape.rank for shape in shapes]):
+        yield runs.keys[step], counts, moments
+
+
+def solved_batch(ids: np.ndarray, counts: np.ndarray, moments: list, shapes: Sequence[Shape]) -> pa.RecordBatch:
+    """The rows of `SideSolver.solve` for ids with these rating counts and moments per model."""
     vectors, errors, penalties = zip(*(best_vectors(m, counts, s.reg_param) for m, s in zip(moments, shapes)))
-    return pa.record_batch([ids, counts, to_lists(np.hstack(vectors)), sum(errors), sum(penalties)], schema=_SOLVED)
+    return pa.record_batch([ids, counts, to_lists(np.hstack(vectors)), sum(errors), sum(penalties)], schema=SOLVED)
 
 
 def _moments_batch(ids: np.ndarray, counts: np.ndarray, moments: list, shapes: Sequence[Shape]) -> pa.RecordBatch:
-    """Moments are symmetric, so only their upper triangles are kept."""
-    packed = [m[:, *np.triu_indices(shape.rank + 1)] for m, shape in zip(moments, shapes)]
-    return pa.record_batch([ids, counts, to_lists(np.hstack(packed))], schema=_MOMENTS)
-
-
-def _unpack(packed: np.ndarray, shapes: Sequence[Shape]) -> list[np.ndarray]:
-    moments = []
-    for shape in shapes:
-        row, column = np.triu_indices(shape.rank + 1)
-        moments.append(np.empty((len(packed), shape.rank + 1, shape.rank + 1)))
-        moments[-1][:, row, column] = moments[-1][:, column, row] = packed[:, : len(row)]
-        packed = packed[:, len(row) :]
-    return moments
+    return pa.record_batch([ids, counts, to_lists(pack_moments(moments))], schema=_MOMENTS)

@@ -6,30 +6,17 @@ lengths of its two vectors (Zhou et al., 2008).
 
 from __future__ import annotations
 
-import math
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import activity
 from reelrank.operators.alternation import Alternation
-from reelrank.operators.joins import lookup_join
 from reelrank.operators.least_squares import BLOCK_SIZE, Shape
 from reelrank.operators.model import RANK, FactorModel
 from reelrank.operators.ratings import SEED
 from reelrank.sources import files
-from reelrank.sources.scratch import materialize
 
 REG_PARAM = 0.2
-# The most ratings that one MLlib block, and so one id, may hold.
-MLLIB_BLOCK_SIZE = 4_000_000
-
-_SMALLEST_BLOCK = 10_000
-_INDEX_BUCKETS = 65_521
-_MAX_INDEX = 2**31 - 1
-_MAX_BLOCKS = 2_000
 
 
 @dataclass(frozen=True)
@@ -50,25 +37,14 @@ class AlsParams:
 
 
 def fit(
-    ratings: DataFrame, params: AlsParams = AlsParams(), seed: int = SEED, block_size: int = MLLIB_BLOCK_SIZE
+    ratings: DataFrame, params: AlsParams = AlsParams(), seed: int = SEED, block_size: int = BLOCK_SIZE
 ) -> FactorModel:
     """Train on usable ratings, in which repeats count.
 
-    MLlib does the work where its limits hold: it keeps all ratings of an id in one task, numbers ids in 32
-    bits, and keeps track of every pair of blocks. Beyond these limits `Alternation` takes over, which cuts
-    hot ids into pieces. MLlib's result depends on its number of blocks, and so on the cluster's size.
+    Up to rounding, the model follows from the ratings, ``params`` and ``seed`` alone: not from ``block_size``,
+    the partitioning or the cluster.
     """
-    ratings = ratings.select("user_id", "movie_id", "rating")
-    ids = materialize(_indexed_ids(ratings))
-    doubled_total, hottest, top_index = ids.agg(F.sum("n_ratings"), F.max("n_ratings"), F.max("index")).first()
-    if hottest is None:
-        no_vectors = ratings.limit(0).withColumn("features", F.lit(None).cast("array<float>"))
-        return FactorModel(*(no_vectors.select(key, "features") for key in ("user_id", "movie_id")), params.rank)
-    total, cores = doubled_total // 2, ratings.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(total / block_size), min(cores, total // _SMALLEST_BLOCK))
-    if hottest <= block_size and top_index <= _MAX_INDEX and blocks <= _MAX_BLOCKS:
-        return _fit_mllib(ratings, ids, params, seed, blocks)
-    with Alternation(ratings, [params.shape], min(block_size, BLOCK_SIZE)) as alternation:
+    with Alternation(ratings, [params.shape], block_size) as alternation:
         return alternation.run(alternation.random_movies(seed), params.max_iter)
 
 
@@ -78,30 +54,7 @@ def fit_and_save(ratings: DataFrame, params: AlsParams, path: str) -> None:
     files.write_json(ratings.sparkSession, f"{path}/params.json", asdict(params))
 
 
-def _indexed_ids(ratings: DataFrame) -> DataFrame:
-    """Give each side's 64-bit ids small, different numbers, counted within hash buckets to avoid a global sort."""
-    ids = activity.counts_by_side(ratings).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(_INDEX_BUCKETS)))
-    place = F.row_number().over(Window.partitionBy("side", "bucket").orderBy("id")).cast("bigint") - 1
-    return ids.select("side", "id", "n_ratings", (place * _INDEX_BUCKETS + F.col("bucket")).alias("index"))
-
-
-def _fit_mllib(ratings: DataFrame, ids: DataFrame, params: AlsParams, seed: int, blocks: int) -> FactorModel:
-    users, movies = (
-        ids.where(F.col("side") == side).select("id", F.col("index").cast("int")).toDF(f"{side}_id", side)
-        for side in ("user", "movie")
-    )
-    fitted = ALS(
-        rank=params.rank,
-        regParam=params.reg_param,
-        maxIter=params.max_iter,
-        nonnegative=True,
-        seed=seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        itemCol="movie",
-    ).fit(lookup_join(lookup_join(ratings, users, "user_id"), movies, "movie_id", like=ratings))
-    return FactorModel(
-        users.join(fitted.userFactors, F.col("user") == F.col("id")).select("user_id", "features"),
-        movies.join(fitted.itemFactors, F.col("movie") == F.col("id")).select("movie_id", "features"),
-        params.rank,
-    )
+def load_saved(spark: SparkSession, path: str) -> tuple[FactorModel, AlsParams]:
+    """What `fit_and_save` wrote."""
+    params = AlsParams(**files.read_json(spark, f"{path}/params.json"))
+    return FactorModel.load(spark, path, params.rank), params

@@ -17,7 +17,7 @@ from reelrank.operators import recommend, tuning
 from reelrank.operators.catalog import lookup, with_titles
 from reelrank.operators.model import FactorModel
 from reelrank.operators.ratings import split_by_pair
-from reelrank.operators.training import AlsParams, fit_and_save
+from reelrank.operators.training import AlsParams, fit_and_save, load_saved
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.output import Output
 from reelrank.sources.scratch import materialize
@@ -48,7 +48,7 @@ def train_on(split: DataFrame, out: Output, params: AlsParams, name: str = "mode
     """Fit a split's training rows and save the model, unless ``out`` holds it already."""
     out = out.depending_on(params)
     path = out.step(name, partial(fit_and_save, split.where("is_train"), params))
-    return Trained(FactorModel.load(out.spark, path, params.rank), params, split, path, out)
+    return Trained(*load_saved(out.spark, path), split, path, out)
 
 
 def train(data: Dataset, out_dir: str | None, params: AlsParams) -> Trained:
@@ -57,10 +57,13 @@ def train(data: Dataset, out_dir: str | None, params: AlsParams) -> Trained:
 
 
 def tune(split: DataFrame, out: Output, grid: tuning.Grid) -> tuple[Trained, DataFrame]:
-    """Cross-validate on the training rows, refit the winner, test it, and write all ``candidate_scores``."""
+    """Cross-validate on the training rows, refit the winner, test it, and write all ``candidate_scores``.
+
+    The winner is saved as ``tuned_model``, where no job with parameters of its own replaces it.
+    """
     tuned = out.depending_on(grid)
     scores = tuned.table("cross_validation/scores", lambda: tuning.cross_validate(split.where("is_train"), grid, tuned))
-    best = train_on(split, out, tuning.best_params(scores))
+    best = train_on(split, out, tuning.best_params(scores), "tuned_model")
     log.info("Best parameters: %s", best.params)
     is_best = F.least(*(F.col(name) == value for name, value in zip(tuning.CANDIDATE, astuple(best.params))))
     test_rmse = F.when(is_best, best.model.predict(best.test).agg(rmse()).scalar())
