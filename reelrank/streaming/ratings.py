@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.ratings import current, usable
-from reelrank.sources.csv_lines import ACCEPTED, REJECTED, parse_lines, typed_columns
+from reelrank.sources.csv_lines import ACCEPTED, HEADER, REJECTED, parse_lines, typed_columns
 from reelrank.sources.output import Output
 from reelrank.sources.schemas import SCHEMAS
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import AppendTable, KeyedTable
 from reelrank.streaming.live_table import LiveTable
 
+_LANES = 256
+
 
 class DeliveredRatings(LiveTable):
     """The different valid ratings in a stream of CSV lines, however far apart their copies arrive."""
@@ -23,29 +25,26 @@ class DeliveredRatings(LiveTable):
         super().__init__(out)
         self._columns = typed_columns("ratings")
         self._ratings = AppendTable(out.folder(self.name), ", ".join(map(" ".join, self._columns.items())))
-        rejected = "file_name string, line_no bigint, line string, reason string, copies bigint"
+        rejected = "file_name string, line_no bigint, line string, reason string"
         self.quarantine = AppendTable(out.folder(f"{self.name}_quarantine"), rejected)
 
     def read(self) -> DataFrame:
         return self._ratings.read()
 
     def _accumulate(self, stream: DataFrame) -> DataFrame:
-        """The rows whose first batch is this one.
+        """All rejected lines, and the first copy of each valid rating.
 
-        Unlike ``dropDuplicates``, an aggregation combines a flood of copies before it shuffles them.
+        Repeats are first dropped within lanes, so that a flood of copies does not go to one task.
         """
-        lines = parse_lines(stream, "ratings")
-        rejection = F.when(F.col("status") == REJECTED, F.struct("file_name", "line_no", "line", "reason"))
-        batch_time = F.current_timestamp()
-        lines = lines.withColumns({"rejection": rejection, "arrived": batch_time})
-        seen = lines.groupBy("status", *self._columns, "rejection").agg(
-            F.min("arrived").alias("first_arrived"), F.count("*").alias("copies")
-        )
-        return seen.where(F.col("first_arrived") == batch_time)
+        lines = parse_lines(stream, "ratings").where(F.col("status") != HEADER)
+        rejection = F.when(F.col("status") == REJECTED, F.struct("line_id", "file_name", "line_no", "line", "reason"))
+        lane = F.pmod(F.xxhash64("line_id", "file_name", "line_no"), F.lit(_LANES))
+        lanes = lines.select("status", *self._columns, rejection.alias("rejection"), lane.alias("lane"))
+        return lanes.dropDuplicates().drop("lane").dropDuplicates()
 
     def _apply(self, batch: DataFrame, label: str) -> None:
         batch = materialize(batch)
-        self.quarantine.append(batch.where(F.col("status") == REJECTED).select("rejection.*", "copies"), label)
+        self.quarantine.append(batch.where(F.col("status") == REJECTED).select("rejection.*"), label)
         self._ratings.append(batch.where(F.col("status") == ACCEPTED).select(*self._columns), label)
 
 
