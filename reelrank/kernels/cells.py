@@ -32,15 +32,29 @@ def place_centres(points: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
-def cell_gaps(points: np.ndarray, centres: np.ndarray, power: int) -> tuple[np.ndarray, np.ndarray]:
+def clearances(points: np.ndarray, cell: int, centres: np.ndarray) -> np.ndarray:
+    """For each centre, the least amount by which some points of a cell are farther from it, in squared distance."""
+    offsets = _offsets(points, centres)
+    return np.maximum((offsets - offsets[:, [cell]]).min(axis=0) - _float_error(points, centres).max(), 0)
+
+
+def cell_gaps(
+    points: np.ndarray, centres: np.ndarray, power: int, clearance: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Each point's own cell, and a lower bound on its L-``power`` distance to anything in each cell.
 
-    The way to another cell crosses the plane halfway between that cell's centre and the point's own.
+    The way to another cell crosses the plane halfway between that cell's centre and the point's own. With a column
+    of `clearances` for each cell, the bound also covers the way on from that plane to the cell's members.
     """
     lead = _offsets(points, centres)
     home = lead.argmin(axis=1)
-    float_error = 1e-12 * ((points**2).sum(axis=1) + (centres**2).sum(axis=1).max())
-    lead -= (lead.min(axis=1) + float_error)[:, None]
+    lead -= (lead.min(axis=1) + _float_error(points, centres))[:, None]
+    if clearance is not None:
+        lead += clearance[home]
     homes, place = np.unique(home, return_inverse=True)
     spans = np.array([np.linalg.norm(centres - centres[at], power / (power - 1), axis=1) for at in homes])
     return home, np.maximum(lead, 0) / np.where(spans > 0, 2 * spans, np.inf)[place]
+
+
+def _float_error(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return 1e-12 * ((points**2).sum(axis=1) + (centres**2).sum(axis=1).max())

@@ -6,12 +6,13 @@ import math
 
 import numpy as np
 
-from reelrank.kernels.cells import cell_gaps, nearest_centre, place_centres
+from reelrank.kernels.cells import cell_gaps, clearances, nearest_centre, place_centres
 from reelrank.kernels.measures import MARGIN, Measure
 
 # Scores are kept to nine decimals; among equal ones the lower id wins.
 SCORE_SCALE = 1e9
 TILE_SIZE = 512
+_SMALLEST_CELL = 64
 
 
 def cell_count(candidates: int, piece_size: int, measure: Measure) -> int:
@@ -20,10 +21,10 @@ def cell_count(candidates: int, piece_size: int, measure: Measure) -> int:
     return 1 + (math.isqrt(pieces // 4) if measure.weighted else pieces)
 
 
-def cell_ceilings(queries: np.ndarray, centres: np.ndarray, measure: Measure, stretch: float):
+def cell_ceilings(queries: np.ndarray, centres: np.ndarray, measure: Measure, clearance: np.ndarray | None = None):
     """Each query's own cell, and the highest closeness that a candidate of weight 1 can have in each cell."""
-    home, gaps = cell_gaps(measure.points(queries), centres, measure.power)
-    return home, measure.ceiling(gaps * stretch) * measure.weights(queries)[:, None]
+    home, gaps = cell_gaps(measure.points(queries), centres, measure.power, clearance)
+    return home, measure.ceiling(gaps) * measure.weights(queries)[:, None]
 
 
 def entry_level(floor: np.ndarray, loses_tie: np.ndarray | bool) -> np.ndarray:
@@ -62,14 +63,11 @@ class Shortlists:
         return *self._entries[0], ranks[ranks <= self.k]
 
 
-class Shard:
-    """Candidates cut into tiles of neighbours, so that a query scores only tiles that can matter to it."""
+class Tiles:
+    """Candidates cut into tiles within their cells, so that a query scores only tiles that can matter to it."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, measure: Measure):
-        points, weights = measure.points(vectors), measure.weights(vectors)
-        self.measure = measure
-        self._centres = place_centres(points, cell_count(len(ids), TILE_SIZE, measure))
-        cells = nearest_centre(points, self._centres)
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, cells: np.ndarray, measure: Measure):
+        weights, self.measure, self.pairs_scored = measure.weights(vectors), measure, 0
         order = np.lexsort((ids, -weights, cells))
         self._ids, self._vectors = ids[order], vectors[order]
         self._cells, self._weights = cells[order], weights[order]
@@ -80,18 +78,27 @@ class Shard:
         # Every cell's first tile comes before any second one: heavy vectors and low ids raise the floors early.
         self._tiles = sorted(zip(depth[starts], starts, [*starts[1:], len(ids)]))
 
-    def search(
-        self, queries: np.ndarray, lists: Shortlists, barred_rows: np.ndarray, barred_ids: np.ndarray, stretch: float
+    def search_cells(
+        self,
+        queries: np.ndarray,
+        lists: Shortlists,
+        barred_rows: np.ndarray,
+        barred_ids: np.ndarray,
+        home: np.ndarray,
+        ceilings: np.ndarray,
     ) -> None:
-        """Offer ``lists`` all candidates that may enter them, except the barred (query row, id) pairs."""
+        """Offer ``lists`` all candidates that may enter them, except the barred (query row, id) pairs.
+
+        ``home`` and ``ceilings`` are as `cell_ceilings` gives them. A query skips the cells whose ceiling is NaN.
+        """
         measure, k = self.measure, lists.k
-        home, ceilings = cell_ceilings(queries, self._centres, measure, stretch)
         query_terms = measure.query_terms(queries)
         barred_rows, barred_at = self._locate(barred_rows, barred_ids)
 
         def screen(rows: np.ndarray, start: int, stop: int) -> np.ndarray:
             """Upper bounds on the scores of some queries, in ascending rows, with one tile; -inf where barred."""
             scores = query_terms[rows] @ self._terms[start:stop].T
+            self.pairs_scored += scores.size
             in_tile = slice(*np.searchsorted(barred_at, (start, stop)))
             row = np.searchsorted(rows, barred_rows[in_tile]) % len(rows)
             present = rows[row] == barred_rows[in_tile]
@@ -126,3 +133,23 @@ class Shard:
         found = np.flatnonzero(self._ids[at] == ids)
         found = found[np.argsort(at[found])]
         return rows[found], at[found]
+
+
+class Shard(Tiles):
+    """Candidates with cells of their own, which are searched exactly."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, measure: Measure):
+        points = measure.points(vectors)
+        cell_size = TILE_SIZE if measure.weighted else min(TILE_SIZE, max(_SMALLEST_CELL, math.isqrt(len(ids))))
+        self._centres = place_centres(points, cell_count(len(ids), cell_size, measure))
+        super().__init__(ids, vectors, nearest_centre(points, self._centres), measure)
+        self._clearance = np.zeros((len(self._centres), len(self._centres)))
+        for depth, start, stop in self._tiles:
+            cell = self._cells[start]
+            least = clearances(measure.points(self._vectors[start:stop]), cell, self._centres)
+            self._clearance[:, cell] = np.minimum(least, self._clearance[:, cell]) if depth else least
+
+    def search(self, queries: np.ndarray, lists: Shortlists, barred_rows: np.ndarray, barred_ids: np.ndarray) -> None:
+        """`search_cells`, skipping only what provably cannot enter a list."""
+        bounds = cell_ceilings(queries, self._centres, self.measure, self._clearance)
+        self.search_cells(queries, lists, barred_rows, barred_ids, *bounds)

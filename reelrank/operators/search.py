@@ -1,4 +1,4 @@
-"""Top-k search among vectors, without forming all pairs.
+"""Exact top-k search among vectors, without forming all pairs.
 
 Candidates that fit in one shard are broadcast, and the queries stream past them. A larger set is divided
 into cells of nearby vectors and the cells into shards. A query then searches the first shard of its own
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +34,12 @@ SHARD_SIZE = 250_000
 # The most cell centres that are broadcast: 2 MB at rank 15. Beyond that, cells get more shards.
 MAX_CELLS = 16_384
 
-EXACT = 1.0
-# Treating other cells as twice as far away as they provably are finds about 99% of the true neighbours.
-APPROXIMATE = 2.0
-
 _LOWEST_IDS = 1_024
 _QUERIES_PER_STEP = 2_048
-_CEILINGS_PER_STEP = 1 << 21
+SCORES_PER_STEP = 1 << 21
 # A copy of a shard takes a visitor per four candidates; 32 excluded ids weigh as much as one visitor.
 _CANDIDATES_PER_VISIT, _BARRED_PER_VISIT = 4, 32
-_MATCHES = pa.schema(
+MATCHES = pa.schema(
     {"query_id": pa.int64(), "k": pa.int32(), "rank": pa.int32(), "item_id": pa.int64(), "closeness": pa.float64()}
 )
 
@@ -76,26 +72,24 @@ class VectorIndex(ABC):
         *,
         exclude: DataFrame | None = None,
         exclude_self: bool = False,
-        stretch: float = EXACT,
     ) -> DataFrame:
         """The best candidates of each query, as ``query_id, k, rank, item_id, score``.
 
         ``queries`` has ids in ``key`` and vectors in ``features``. ``k`` is a count or the name of a column
         of counts; an id may occur once per count. ``exclude`` holds (query id, candidate id) pairs that must
         not be matched. Scores are computed in double precision and kept to nine decimals; ties go to the
-        lower id. A ``stretch`` above 1 skips more cells than is provably safe.
+        lower id.
         """
         count = (F.col(k) if isinstance(k, str) else F.lit(k)).cast("int")
         queries = comparable(queries, self._measure).where(count > 0)
         queries = queries.select(F.col(key).cast("bigint").alias("query_id"), count.alias("k"), "features")
         barred = F.array("query_id") if exclude_self else F.array().cast("array<bigint>")
         queries = queries.withColumns({"barred": barred, "floor": F.lit(-math.inf), "floor_id": F.lit(0).cast("long")})
-        matches = self._matches(queries, None if exclude is None else exclude.toDF("query_id", "item_id"), stretch)
-        score = F.col("closeness") * self._measure.sign + 0.0
-        return matches.select("query_id", "k", "rank", "item_id", score.alias("score"))
+        matches = self._matches(queries, None if exclude is None else exclude.toDF("query_id", "item_id"))
+        return scored(matches, self._measure)
 
     @abstractmethod
-    def _matches(self, queries: DataFrame, exclude: DataFrame | None, stretch: float) -> DataFrame:
+    def _matches(self, queries: DataFrame, exclude: DataFrame | None) -> DataFrame:
         """The ranked matches of prepared queries."""
 
 
@@ -110,7 +104,7 @@ class BroadcastIndex(VectorIndex):
         # Unlike the plain pickle of a broadcast, this one carries the shard's code along.
         self._shard = items.sparkSession.sparkContext.broadcast(cloudpickle.dumps(shard))
 
-    def _matches(self, queries: DataFrame, exclude: DataFrame | None, stretch: float) -> DataFrame:
+    def _matches(self, queries: DataFrame, exclude: DataFrame | None) -> DataFrame:
         pickled = self._shard
         if exclude is not None:
             queries = _bar(queries, exclude.join(F.broadcast(self._ids), "item_id", "left_semi"), ["query_id"])
@@ -119,10 +113,10 @@ class BroadcastIndex(VectorIndex):
             shard = cloudpickle.loads(pickled.value)
             for batch in batches:
                 if shard is not None:
-                    yield from _answer(shard, batch, stretch)
+                    yield from _answer(shard, batch)
 
         spread = queries.repartition(task_count(queries.sparkSession), "query_id", "k")
-        return spread.mapInArrow(answer, from_arrow_schema(_MATCHES))
+        return spread.mapInArrow(answer, from_arrow_schema(MATCHES))
 
 
 class ShardedIndex(VectorIndex):
@@ -135,7 +129,8 @@ class ShardedIndex(VectorIndex):
         super().__init__(measure)
         self._shard_size = shard_size
         cells = min(MAX_CELLS, cell_count(size, shard_size // 2, measure))  # Half full, so that few overflow.
-        self._centres = items.sparkSession.sparkContext.broadcast(_sampled_centres(items, size, cells, measure))
+        sample = measure.points(measure.prepare(sample_for_cells(items, size, cells)))
+        self._centres = items.sparkSession.sparkContext.broadcast(place_centres(sample, cells))
 
         numbered = number_rows(materialize(self._place(items)), [F.desc("weight"), "item_id"], within=["cell"])
         depth = F.floor((F.col("position") - 1) / shard_size)
@@ -150,15 +145,15 @@ class ShardedIndex(VectorIndex):
             self._top_weights[cell] = weight
         self._lowest_ids = BroadcastIndex(materialize(items.orderBy("item_id").limit(_LOWEST_IDS)), measure)
 
-    def _matches(self, queries: DataFrame, exclude: DataFrame | None, stretch: float) -> DataFrame:
+    def _matches(self, queries: DataFrame, exclude: DataFrame | None) -> DataFrame:
         home = F.when(F.col("weight") > 0, F.col("cell"))
         queries = materialize(self._place(queries).select(*queries.columns, home.alias("home")))
         if exclude is not None:
             exclude = materialize(lookup_join(exclude, self._items.select("item_id", "shard"), "item_id"))
         first_visits = queries.withColumnRenamed("home", "shard").dropna(subset="shard")
-        at_home = materialize(self._visit(first_visits, exclude, stretch))
-        further_visits = self._route(self._with_floors(queries, at_home, exclude), stretch)
-        found = at_home.union(self._visit(further_visits, exclude, stretch))
+        at_home = materialize(self._visit(first_visits, exclude))
+        further_visits = self._route(self._with_floors(queries, at_home, exclude))
+        found = at_home.union(self._visit(further_visits, exclude))
         rank = F.row_number().over(Window.partitionBy("query_id", "k").orderBy(F.desc("closeness"), "item_id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= F.col("k"))
 
@@ -179,19 +174,19 @@ class ShardedIndex(VectorIndex):
 
         A query of weight 0 has no home. It ties with every candidate, so the lowest ids give it its floor.
         """
-        matches = at_home.union(self._lowest_ids._matches(queries.where(F.isnull("home")), exclude, EXACT))
+        matches = at_home.union(self._lowest_ids._matches(queries.where(F.isnull("home")), exclude))
         joined = queries.join(matches.where(F.col("rank") == F.col("k")), ["query_id", "k"], "left")
         floors = {"floor": F.coalesce("closeness", "floor"), "floor_id": F.coalesce("item_id", "floor_id")}
         return materialize(joined.withColumns(floors).select(*queries.columns))
 
-    def _route(self, queries: DataFrame, stretch: float) -> DataFrame:
+    def _route(self, queries: DataFrame) -> DataFrame:
         """One row per query and shard, other than its home, that may hold a candidate above its floor."""
         measure, centres, top_weights = self._measure, self._centres, self._top_weights
 
         def reachable_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in (step for whole in batches for step in _steps(whole, _CEILINGS_PER_STEP // len(top_weights))):
+            for batch in (step for whole in batches for step in steps(whole, SCORES_PER_STEP // len(top_weights))):
                 vectors, floor = measure.prepare(to_matrix(batch["features"])), batch["floor"].to_numpy()
-                _, ceilings = cell_ceilings(vectors, centres.value, measure, stretch)
+                _, ceilings = cell_ceilings(vectors, centres.value, measure)
                 to_tie, to_beat = entry_level(floor, loses_tie=False), entry_level(floor, loses_tie=True)
                 row, cell = np.nonzero(ceilings * top_weights > to_tie[:, None])
                 added = {"cell": cell, "ceiling": ceilings[row, cell], "to_tie": to_tie[row], "to_beat": to_beat[row]}
@@ -203,38 +198,66 @@ class ShardedIndex(VectorIndex):
         worthwhile = (F.col("ceiling") * F.col("top_weight") > needed) & ~F.col("shard").eqNullSafe(F.col("home"))
         return visits.where(worthwhile).select(*queries.columns, "shard")
 
-    def _visit(self, visits: DataFrame, exclude: DataFrame | None, stretch: float) -> DataFrame:
-        """Search each shard for its visitors. A busy shard is copied, so that no task gets too many."""
-        measure, tasks = self._measure, task_count(visits.sparkSession)
+    def _visit(self, visits: DataFrame, exclude: DataFrame | None) -> DataFrame:
+        measure = self._measure
         if exclude is not None:
             visits = _bar(visits, exclude, ["query_id", "shard"])
-        load = F.sum(1 + F.size("barred") / _BARRED_PER_VISIT) * _CANDIDATES_PER_VISIT
-        shards = visits.groupBy("shard").agg(F.ceil(load / self._shard_size).alias("copies"))
-        # Numbering the copies of all shards in one sequence deals them out evenly. It takes a row per shard.
-        shards = materialize(shards.withColumn("last_copy", F.sum("copies").over(Window.orderBy("shard"))))
 
-        def by_copy(rows: DataFrame, nth: Column) -> GroupedData:
-            own_columns = (F.col(name).alias(name) for name in rows.columns)  # Cogrouped sides must share none.
-            copy = (F.col("last_copy") - F.col("nth")).cast("int").alias("copy")
-            rows = rows.join(shards, "shard").withColumn("nth", nth).select(*own_columns, copy)
-            return rows.repartitionById(tasks, "copy").groupBy("copy")
+        def answer(visitors: pa.Table, items: pa.Table) -> Iterator[pa.RecordBatch]:
+            return _answer(_shard(items, measure), visitors)
+
+        return visit_shards(visits, self._items.select("shard", "item_id", "features"), self._shard_size, answer)
+
+
+def visit_shards(
+    visits: DataFrame, items: DataFrame, shard_size: int, answer: Callable, min_copies: int = 1
+) -> DataFrame:
+    """The matches that ``answer`` finds between the visitors and the items of each ``shard``.
+
+    A busy shard is copied, so that no task gets too many visitors.
+    """
+    tasks = task_count(visits.sparkSession)
+    weight = 1 + F.size("barred") / _BARRED_PER_VISIT if "barred" in visits.columns else F.lit(1)
+    copies = F.greatest(F.ceil(F.sum(weight) * _CANDIDATES_PER_VISIT / shard_size), F.lit(min_copies))
+    shards = visits.groupBy("shard").agg(copies.alias("copies"))
+    # Numbering the copies of all shards in one sequence deals them out evenly. It takes a row per shard.
+    shards = materialize(shards.withColumn("last_copy", F.sum("copies").over(Window.orderBy("shard"))))
+
+    def by_copy(rows: DataFrame, nth: Column) -> GroupedData:
+        own_columns = (F.col(name).alias(name) for name in rows.columns)  # Cogrouped sides must share none.
+        copy = (F.col("last_copy") - F.col("nth")).cast("int").alias("copy")
+        rows = rows.join(shards, "shard").withColumn("nth", nth).select(*own_columns, copy)
+        return rows.repartitionById(tasks, "copy").groupBy("copy")
+
+    def at_copy(visitors: pa.Table, candidates: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(answer(visitors, candidates) if len(visitors) and len(candidates) else [], MATCHES)
+
+    visitors = by_copy(visits, F.pmod(F.xxhash64("query_id"), "copies"))
+    # Spreading the candidates first lets many tasks share the copying of one busy shard.
+    candidates = by_copy(items.repartition("item_id"), F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    return visitors.cogroup(candidates).applyInArrow(at_copy, from_arrow_schema(MATCHES))
 
-        def answer(visitors: pa.Table, items: pa.Table) -> pa.Table:
-            batches = _answer(_shard(items, measure), visitors, stretch) if len(visitors) and len(items) else []
-            return pa.Table.from_batches(batches, _MATCHES)
 
-        # Spreading the candidates first lets many tasks share the copying of one busy shard.
-        items = self._items.select("shard", "item_id", "features").repartition("item_id")
-        visitors = by_copy(visits, F.pmod(F.xxhash64("query_id", "k"), "copies"))
-        candidates = by_copy(items, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-        return visitors.cogroup(candidates).applyInArrow(answer, from_arrow_schema(_MATCHES))
+def sample_for_cells(items: DataFrame, size: int, cells: int) -> np.ndarray:
+    """A fixed number of vectors per cell, chosen by a hash of their ids."""
+    wanted, draw = cells * SAMPLE_PER_CELL, F.xxhash64("item_id")
+    likely = items.where(draw / 2**64.0 + 0.5 <= 2 * wanted / size)
+    return to_matrix(likely.orderBy(draw).limit(wanted).toArrow()["features"])
 
 
-def _sampled_centres(items: DataFrame, size: int, cells: int, measure: Measure) -> np.ndarray:
-    """Cell centres from a fixed number of sampled vectors per cell. Exact results do not depend on them."""
-    wanted = cells * SAMPLE_PER_CELL
-    sample = items.sample(min(1.0, 2 * wanted / size), seed=0).orderBy(F.xxhash64("item_id")).limit(wanted)
-    return place_centres(measure.points(measure.prepare(to_matrix(sample.toArrow()["features"]))), cells)
+def scored(matches: DataFrame, measure: Measure) -> DataFrame:
+    """Ranked matches with the measure's own ``score`` in place of their closeness."""
+    return matches.select("query_id", "k", "rank", "item_id", (F.col("closeness") * measure.sign + 0.0).alias("score"))
+
+
+def match_rows(query_ids: np.ndarray, lists: Shortlists) -> pa.RecordBatch:
+    """The finished lists of some queries."""
+    rows, ids, closeness, ranks = lists.settle()
+    return pa.record_batch([query_ids[rows], np.full(len(rows), lists.k), ranks, ids, closeness], schema=MATCHES)
+
+
+def steps(rows: pa.Table | pa.RecordBatch, size: int) -> Iterator[pa.Table | pa.RecordBatch]:
+    return (rows.slice(start, size) for start in range(0, len(rows), size))
 
 
 def _bar(queries: DataFrame, pairs: DataFrame, on: list[str]) -> DataFrame:
@@ -245,21 +268,14 @@ def _bar(queries: DataFrame, pairs: DataFrame, on: list[str]) -> DataFrame:
 
 
 def _shard(items: pa.Table, measure: Measure) -> Shard:
-    items = items.sort_by("item_id")  # So that an approximate search does not depend on the order of arrival.
     return Shard(items["item_id"].to_numpy(), measure.prepare(to_matrix(items["features"])), measure)
 
 
-def _steps(rows: pa.Table | pa.RecordBatch, size: int) -> Iterator[pa.Table | pa.RecordBatch]:
-    return (rows.slice(start, size) for start in range(0, len(rows), size))
-
-
-def _answer(shard: Shard, queries: pa.Table | pa.RecordBatch, stretch: float) -> Iterator[pa.RecordBatch]:
+def _answer(shard: Shard, queries: pa.Table | pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for k in pc.unique(queries["k"]).to_pylist():
-        for step in _steps(queries.filter(pc.equal(queries["k"], k)), _QUERIES_PER_STEP):
+        for step in steps(queries.filter(pc.equal(queries["k"], k)), _QUERIES_PER_STEP):
             lists = Shortlists(k, step["floor"].to_numpy(), step["floor_id"].to_numpy())
             barred_rows = np.repeat(np.arange(len(step)), pc.list_value_length(step["barred"]).to_numpy())
             vectors = shard.measure.prepare(to_matrix(step["features"]))
-            shard.search(vectors, lists, barred_rows, pc.list_flatten(step["barred"]).to_numpy(), stretch)
-            rows, ids, closeness, ranks = lists.settle()
-            columns = [step["query_id"].to_numpy()[rows], np.full(len(rows), k), ranks, ids, closeness]
-            yield pa.record_batch(columns, schema=_MATCHES)
+            shard.search(vectors, lists, barred_rows, pc.list_flatten(step["barred"]).to_numpy())
+            yield match_rows(step["query_id"].to_numpy(), lists)

@@ -15,13 +15,16 @@ from reelrank.kernels.measures import COSINE, EUCLIDEAN, QUARTIC, Measure
 from reelrank.operators import requests, similarity
 from reelrank.operators.catalog import lookup, with_details
 from reelrank.operators.model import RANK, complete
-from reelrank.operators.search import APPROXIMATE, EXACT, build_index, comparable
+from reelrank.operators.probed_search import ProbedIndex
+from reelrank.operators.search import build_index, comparable
+from reelrank.operators.similarity import LEADING_DIMS, MEASURES
 from reelrank.operators.training import AlsParams
 from reelrank.plans.steps import EXAMPLE_MOVIES, LIST_LENGTH, report_unknown, train
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.output import Output
 
-LEADING_DIMS = 10
+NEIGHBOUR_RECALL = 0.97
+_NEIGHBOURS = "movie_id", "rank", "neighbour_id", "score"
 
 
 def similar_named_movies(
@@ -45,6 +48,27 @@ def similar_named_movies(
     return similarity.with_both_vectors(with_details(neighbours, data["movies"]), vectors)
 
 
+def neighbours_by_id(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    movie_ids: Sequence[int] = EXAMPLE_MOVIES,
+    metrics: Sequence[str] = tuple(MEASURES),
+    rank: int = RANK,
+    count: int = LIST_LENGTH,
+) -> DataFrame:
+    """List the movies most like some given ones in the stored model, by any of the four measures.
+
+    Ids that the model lacks go to ``movies_without_vector``.
+    """
+    data = Dataset(spark, data_dir)
+    vectors, out = complete(data["movie_factors"], rank), Output(spark, out_dir, data.stamp("movie_factors"), rank)
+    report_unknown(out, "movies_without_vector", vectors, "movie_id", movie_ids)
+    neighbours = similarity.neighbours_by_metric(lookup(vectors, "movie_id", movie_ids), vectors, count, metrics)
+    return with_details(neighbours, data["movies"])
+
+
 def vector_scores(
     spark: SparkSession, data_dir: str, *, movie_ids: Sequence[int] = EXAMPLE_MOVIES, rank: int = RANK
 ) -> DataFrame:
@@ -82,21 +106,22 @@ def catalog_neighbours(
     """Write ``neighbours``: the exact most similar movies, by cosine, of every movie."""
     data = Dataset(spark, data_dir)
     out = Output(spark, out_dir, data.stamp("movie_factors"), rank, count)
-    return out.table("neighbours", lambda: _all_neighbours(data, rank, COSINE, count, EXACT))
+    vectors = complete(data["movie_factors"], rank)
+    return out.table("neighbours", lambda: similarity.neighbours(vectors, vectors, COSINE, count).toDF(*_NEIGHBOURS))
 
 
 def approx_neighbours_cosine(
-    spark: SparkSession, data_dir: str, *, rank: int = RANK, count: int = LIST_LENGTH, stretch: float = APPROXIMATE
+    spark: SparkSession, data_dir: str, *, rank: int = RANK, count: int = LIST_LENGTH, recall: float = NEIGHBOUR_RECALL
 ) -> DataFrame:
-    """Find nearly all of every movie's neighbours by cosine. A larger ``stretch`` saves more and misses more."""
-    return _all_neighbours(Dataset(spark, data_dir), rank, COSINE, count, stretch)
+    """Find about the share ``recall`` of every movie's neighbours by cosine, comparing only a few of the pairs."""
+    return _probed_neighbours(Dataset(spark, data_dir), rank, COSINE, count, recall)
 
 
 def approx_neighbours_euclidean(
-    spark: SparkSession, data_dir: str, *, rank: int = RANK, count: int = LIST_LENGTH, stretch: float = APPROXIMATE
+    spark: SparkSession, data_dir: str, *, rank: int = RANK, count: int = LIST_LENGTH, recall: float = NEIGHBOUR_RECALL
 ) -> DataFrame:
-    """Find nearly all of every movie's neighbours by distance. A larger ``stretch`` saves more and misses more."""
-    return _all_neighbours(Dataset(spark, data_dir), rank, EUCLIDEAN, count, stretch)
+    """Find about the share ``recall`` of every movie's neighbours by distance, comparing only a few of the pairs."""
+    return _probed_neighbours(Dataset(spark, data_dir), rank, EUCLIDEAN, count, recall)
 
 
 def similarity_method_comparison(
@@ -126,7 +151,7 @@ def _answer_requests(data: Dataset, out_dir: str | None, rank: int, measure: Mea
     return with_details(answers, data["movies"])
 
 
-def _all_neighbours(data: Dataset, rank: int, measure: Measure, count: int, stretch: float) -> DataFrame:
+def _probed_neighbours(data: Dataset, rank: int, measure: Measure, count: int, recall: float) -> DataFrame:
     vectors = complete(data["movie_factors"], rank)
-    neighbours = similarity.neighbours(vectors, vectors, measure, count, stretch)
-    return neighbours.toDF("movie_id", "rank", "neighbour_id", "score")
+    index = ProbedIndex(vectors, "movie_id", measure, count)
+    return index.search(vectors, "movie_id", recall, exclude_self=True).toDF(*_NEIGHBOURS)

@@ -28,12 +28,30 @@ def _nonzero_neighbours(measure: str, direction: str) -> str:
     return best(pairs, "movie_id", f"score {direction}, neighbour_id")
 
 
-NEAREST_BY_DISTANCE = _detailed_answers(EUCLIDEAN, "ASC")
-NEAREST_BY_FOURTH_POWERS = _detailed_answers(total("pow(q.v[i] - c.v[i], 4)", 10), "ASC")
-NEAREST_BY_COSINE = _detailed_answers(COSINE, "DESC")
-NEAREST_BY_TRUNCATED_COSINE = _detailed_answers(
-    f"{total('q.v[i] * c.v[i]', 10)} / nullif(q.length * c.length, 0)", "DESC"
-)
+def _named_neighbours(metric: str, measure: str, direction: str) -> str:
+    pairs = f"""SELECT q.movie_id AS query_id, '{metric}' AS metric, c.movie_id, round({measure}, 9) AS score
+    FROM {_OTHER_MOVIES} WHERE q.movie_id IN (390, 471)"""
+    return f"({best(pairs, 'query_id', f'score {direction}, movie_id')})"
+
+
+_METRICS = {
+    "euclidean": (EUCLIDEAN, "ASC"),
+    "quartic": (total("pow(q.v[i] - c.v[i], 4)", 10), "ASC"),
+    "cosine": (COSINE, "DESC"),
+    "cosine_truncated": (f"{total('q.v[i] * c.v[i]', 10)} / nullif(q.length * c.length, 0)", "DESC"),
+}
+
+NEAREST_BY_DISTANCE = _detailed_answers(*_METRICS["euclidean"])
+NEAREST_BY_FOURTH_POWERS = _detailed_answers(*_METRICS["quartic"])
+NEAREST_BY_COSINE = _detailed_answers(*_METRICS["cosine"])
+NEAREST_BY_TRUNCATED_COSINE = _detailed_answers(*_METRICS["cosine_truncated"])
+
+EXAMPLE_MOVIE_NEIGHBOURS = f"""
+WITH {MOVIE_VECTORS}
+SELECT query_id, metric, rank, movie_id, score, title, genres
+FROM ({" UNION ALL ".join(_named_neighbours(name, *metric) for name, metric in _METRICS.items())})
+LEFT JOIN movies USING (movie_id)
+"""
 
 ALL_MEASURES = f"""
 WITH {MOVIE_VECTORS}

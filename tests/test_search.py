@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 
 from reelrank.kernels.measures import COSINE, DOT, EUCLIDEAN, QUARTIC
+from reelrank.operators import recommend
 from reelrank.operators.model import FactorModel
-from reelrank.operators.search import APPROXIMATE, BroadcastIndex, ShardedIndex, build_index
+from reelrank.operators.probed_search import ProbedIndex
+from reelrank.operators.search import BroadcastIndex, ShardedIndex, VectorIndex, build_index
 from reelrank.plans import recommendations, similarity
-from tests.support import arrow_table, brute_force_search, rows_of, vectors_of
+from tests.support import arrow_table, brute_force_search, clustered_vectors, rows_of, vectors_of
 
 
 def frame(spark, vectors):
@@ -80,19 +82,55 @@ def test_queries_visit_few_shards_even_if_a_third_of_the_vectors_are_zero(spark,
     assert sum(rows.count() for rows in visits) < 5 * len(vectors)
 
 
-@pytest.mark.parametrize("shard_size", [10_000, 1_500])
-def test_approximate_search_misses_little(spark, shard_size):
-    items, queries = spread(6_000, 15), spread(200, 15, seed=1)
-    index = build_index(frame(spark, items), "movie_id", EUCLIDEAN, shard_size)
-    found = rows_of(index.search(frame(spark, queries), "movie_id", 10, stretch=APPROXIMATE).drop("k"))
-    assert len(found) == 2_000
-    assert recall(found, brute_force_search(queries, items, EUCLIDEAN, 10)) > 0.95
-
-
-def test_even_a_very_rough_search_fills_every_list(spark):
-    vectors = frame(spark, spread(6_000, 15))
-    found = build_index(vectors, "movie_id", COSINE, shard_size=4_000).search(vectors, "movie_id", 10, stretch=50.0)
-    assert found.select("query_id", "item_id").distinct().count() == 60_000
+@pytest.mark.parametrize("measure", [DOT, EUCLIDEAN], ids=["dot", "euclidean"])
+def test_approximate_lists_are_full_and_the_same_however_cells_are_shipped(spark, measure):
+    vectors = spread(3_000, 15)
+    vectors |= dict.fromkeys(list(vectors)[::3], np.ones(15)) | dict.fromkeys(list(vectors)[1::100], np.zeros(15))
+    one_shard, many_shards = (
+        rows_of(ProbedIndex(rows, "movie_id", measure, 10, size).search(rows, "movie_id", 0.5, exclude_self=True))
+        for rows, size in ((frame(spark, vectors), 10_000), (frame(spark, vectors).repartition(3), 70))
+    )
+    assert one_shard == many_shards
+    assert len({(query, item) for query, _, item, _ in one_shard if query != item}) == len(one_shard) == 30_000
+
+
+@pytest.mark.parametrize("measure, wanted, least", [(COSINE, 0.97, 0.95), (EUCLIDEAN, 0.97, 0.95), (DOT, 0.985, 0.95)])
+def test_approximate_search_keeps_its_recall_while_scoring_a_falling_share(spark, monkeypatch, measure, wanted, least):
+    visits, candidates_per_query = ProbedIndex._visits, {}
+
+    def counted_visits(self, asked, probes):
+        rows = visits(self, asked, probes)
+        cells = np.concatenate([cells for (cells,) in rows.select("cells").collect()])
+        candidates_per_query[self._size] = self._cell_sizes[cells].sum() / asked.count()
+        return rows
+
+    monkeypatch.setattr(ProbedIndex, "_visits", counted_visits)
+    queries = clustered_vectors(2_000, seed=1)
+    for size in (5_000, 50_000):
+        items = clustered_vectors(size)
+        index = ProbedIndex(frame(spark, dict(enumerate(items))), "movie_id", measure, 10, shard_size=8_000)
+        found = rows_of(index.search(frame(spark, dict(enumerate(queries))), "movie_id", wanted))
+        scores = measure.query_terms(measure.prepare(queries[:400])) @ measure.candidate_terms(measure.prepare(items)).T
+        best = np.argpartition(scores, -10)[:, -10:]
+        assert recall(found, [(query, 0, item) for query, row in enumerate(best) for item in row]) >= least
+    assert candidates_per_query[50_000] < min(0.05 * 50_000, 6 * candidates_per_query[5_000])
+
+
+def test_a_shared_favourite_is_searched_once(spark, monkeypatch):
+    vectors, search, searched = spread(40, 4), VectorIndex.search, []
+    hit, *others = vectors
+    ratings = [(user, hit, 5.0, 0) for user in range(100)] + [(0, movie, 1.0, 0) for movie in others[:36]]
+
+    def counted_search(self, queries, *arguments, **options):
+        searched.append(queries.count())
+        return search(self, queries, *arguments, **options)
+
+    monkeypatch.setattr(VectorIndex, "search", counted_search)
+    lists = recommend.like_favourite(spark.createDataFrame(arrow_table("ratings", ratings)), frame(spark, vectors), 3)
+
+    assert searched == [1, 1]
+    expected = brute_force_search(dict.fromkeys(range(100), vectors[hit]), vectors, COSINE, 3, {r[:2] for r in ratings})
+    assert_matches(lists.drop("liked_id"), expected)
 
 
 @pytest.mark.parametrize(
@@ -114,7 +152,9 @@ def test_approximate_jobs_come_close_to_brute_force(spark, request, tables, job,
     found = rows_of(job(spark, folder))
 
     assert [match[:2] for match in found] == [match[:2] for match in expected]
-    assert recall(found, expected) > 0.95
+    tenth_best = {query: measure.sign * score for query, _, _, score in expected}
+    hits = [measure.sign * score >= tenth_best[query] - 1e-6 for query, _, _, score in found]
+    assert np.mean(hits) > 0.95
 
 
 def test_the_measure_decides_the_order(spark):
