@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators import activity
 from reelrank.operators.joins import having_id_in
 from reelrank.operators.ratings import usable
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import Scratch, materialize, scratch_scope
+
+_COMPACT_BELOW = 0.75
 
 
 def active_user_rows(
@@ -32,30 +34,64 @@ def movie_usage(ratings: DataFrame, tags: DataFrame) -> DataFrame:
 def dense_core(ratings: DataFrame, min_movies: int, min_users: int) -> DataFrame:
     """``side, id, degree`` of the largest set of users and movies that all meet their minimum within it.
 
-    Each pass removes the ids below their minimum and lowers the degrees of their partners. Only the table
-    of degrees is rewritten; the pairs are written once, and not shuffled again once few ids are leaving.
+    Each pass removes the ids below their minimum and lowers the degrees of their partners. Only the table of
+    degrees is rewritten every time. The pairs are not shuffled again once few ids are leaving, and are cut down to
+    the remaining ids whenever a quarter of them is obsolete. A pass removes the scratch tables of the one before.
     """
-    pairs = materialize(usable(ratings).select("user_id", "movie_id").distinct())
     is_weak = F.col("degree") < F.when(F.col("side") == "user", min_movies).otherwise(min_users)
-
-    def losses(side: str, weak: DataFrame, weak_side: str) -> DataFrame:
-        """An entry of -1 for each id of a side and each of its weak partners."""
-        lost = having_id_in(pairs, _ids(weak, weak_side), f"{weak_side}_id")
-        return lost.select(F.lit(side), f"{side}_id", F.lit(-1), F.lit(False)).toDF("side", "id", "degree", "stays")
-
-    members = materialize(activity.counts_by_side(pairs).withColumnRenamed("n_ratings", "degree"))
-    while not (weak := materialize(members.where(is_weak))).isEmpty():
-        entries = members.where(~is_weak).withColumn("stays", F.lit(True))
-        entries = entries.union(losses("user", weak, "movie")).union(losses("movie", weak, "user"))
-        balances = entries.groupBy("side", "id").agg(F.sum("degree").alias("degree"), F.bool_or("stays").alias("stays"))
-        members = materialize(balances.where("stays").drop("stays"))
-    return members
+    pairs = _Rewritten(usable(ratings).select("user_id", "movie_id").distinct())
+    members = _Rewritten(activity.counts_by_side(pairs.rows).withColumnRenamed("n_ratings", "degree"))
+    n_stored = None
+    while True:
+        live_pairs = F.sum("degree") / 2
+        weak_sides, n_live = members.rows.agg(F.collect_set(F.when(is_weak, F.col("side"))), live_pairs).first()
+        if not weak_sides:
+            break
+        n_stored = n_stored or n_live
+        with scratch_scope():
+            if n_live < _COMPACT_BELOW * n_stored:
+                pairs.replace(_within(pairs.rows, members.rows))
+                n_stored = n_live
+            members.replace(_without(members.rows, is_weak, weak_sides, pairs.rows))
+    core = materialize(members.rows)
+    pairs.scratch.clear()
+    members.scratch.clear()
+    return core
 
 
 def ratings_within(ratings: DataFrame, members: DataFrame) -> DataFrame:
     """The usable ratings whose user and movie are both among the ``side, id`` members."""
-    of_movies = having_id_in(usable(ratings), _ids(members, "movie"), "movie_id")
-    return having_id_in(of_movies, _ids(members, "user"), "user_id", like=ratings)
+    return _within(usable(ratings), members)
+
+
+class _Rewritten:
+    """A scratch table of which only the newest state is kept."""
+
+    def __init__(self, rows: DataFrame):
+        self.scratch = Scratch()
+        self.replace(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        with (latest := Scratch()).collecting():
+            self.rows = materialize(rows)
+        self.scratch.clear()
+        self.scratch = latest
+
+
+def _without(members: DataFrame, is_weak: Column, weak_sides: list[str], pairs: DataFrame) -> DataFrame:
+    """The members that are not weak, each with its degree lowered by the number of its weak partners."""
+    weak, entries = materialize(members.where(is_weak)), members.where(~is_weak).withColumn("stays", F.lit(True))
+    for weak_side in weak_sides:
+        side = "user" if weak_side == "movie" else "movie"
+        lost = having_id_in(pairs, _ids(weak, weak_side), f"{weak_side}_id")
+        entries = entries.union(lost.select(F.lit(side), f"{side}_id", F.lit(-1), F.lit(False)))
+    balances = entries.groupBy("side", "id").agg(F.sum("degree").alias("degree"), F.bool_or("stays").alias("stays"))
+    return balances.where("stays").drop("stays")
+
+
+def _within(rows: DataFrame, members: DataFrame) -> DataFrame:
+    of_movies = having_id_in(rows, _ids(members, "movie"), "movie_id")
+    return having_id_in(of_movies, _ids(members, "user"), "user_id", like=rows)
 
 
 def _ids(members: DataFrame, side: str) -> DataFrame:

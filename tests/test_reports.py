@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
+from reelrank.operators import subsets
 from reelrank.operators.model import FactorModel
 from reelrank.operators.ratings import time_cutoff
 from reelrank.plans import catalog, curation, exploration, factors, recommendations, similarity, validation
 from reelrank.plans.exploration_sql import RATINGS_PER_MOVIE, RATINGS_PER_USER
 from reelrank.plans.shared_sql import GENRES_OF_MOVIES, MOVIE_VECTORS, USABLE
+from reelrank.sources import files
 from reelrank.sources.output import Output
 from tests.support import assert_same_table, query, rows_of, vectors_of, write_tables
 
@@ -72,7 +74,14 @@ def test_clustering_takes_fewer_movies_than_clusters(spark, tmp_path, empty_dir)
     assert factors.movie_clusters(spark, empty_dir).isEmpty()
 
 
-def test_dense_core_unravels_a_chain_link_by_link(spark, tmp_path, out_dir):
+def test_dense_core_unravels_a_chain_link_by_link(spark, tmp_path, out_dir, monkeypatch):
+    without, pair_tables = subsets._without, []
+
+    def recorded_pass(members, is_weak, weak_sides, pairs):
+        pair_tables.append((pairs.count(), pairs.inputFiles()[0]))
+        return without(members, is_weak, weak_sides, pairs)
+
+    monkeypatch.setattr(subsets, "_without", recorded_pass)
     square = [(user, movie, 3.0, 0) for user in (1, 2) for movie in (1, 2)] * 2
     chain = [(user, movie, 3.0, 0) for user in range(3, 8) for movie in (user - 1, user)]
     folder = write_tables(tmp_path, ratings=square + chain + [(7, 1, 9.0, 0)])
@@ -81,6 +90,8 @@ def test_dense_core_unravels_a_chain_link_by_link(spark, tmp_path, out_dir):
 
     assert rows_of(core) == [(side, key, 2) for side in ("movie", "user") for key in (1, 2)]
     assert rows_of(Output(spark, out_dir).read("core_ratings")) == sorted(square)
+    assert pair_tables[-1][0] <= pair_tables[0][0] / 2
+    assert not any(files.exists(spark, file) for _, file in pair_tables)
 
 
 @pytest.mark.parametrize("percent", [1, 50, 80, 100])
