@@ -20,6 +20,7 @@ from reelrank.plans import (
     exploration,
     factors,
     loading,
+    publishing,
     recommendations,
     scoring,
     similarity,
@@ -46,6 +47,7 @@ _MODULES = (
     recommendations,
     similarity,
     upkeep,
+    publishing,
     streams,
 )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,17 @@ def ratings_preview(spark: SparkSession, data_dir: str, *, count: int = 5) -> Da
     return first_rows(Dataset(spark, data_dir)["ratings"], order, count)
 
 
+def table_previews(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+    """Show the first movies and links by id, and the first tags by user, movie, time and text."""
+    data = Dataset(spark, data_dir)
+    orders = {"movies": ["movie_id"], "links": ["movie_id"], "tags": ["user_id", "movie_id", "tagged_sec", "tag"]}
+    previews = (
+        first_rows(data[table], [*map(F.asc_nulls_last, order)], count).select(F.lit(table).alias("source"), "*")
+        for table, order in orders.items()
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), previews)
+
+
 def explore_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how sparse the ratings are: the fewest per user and per movie, and the movies rated only once."""
     return activity.sparsity(Dataset(spark, data_dir)["ratings"])

@@ -7,6 +7,18 @@ SELECT CAST(row_number() OVER (ORDER BY user_id, movie_id, rated_sec, rating) AS
 FROM ratings QUALIFY position <= 5
 """
 
+FIRST_ROWS = """
+FROM (
+    SELECT 'movies' AS source, CAST(row_number() OVER (ORDER BY movie_id) AS INTEGER) AS position, * FROM movies
+    UNION ALL BY NAME
+    SELECT 'links' AS source, CAST(row_number() OVER (ORDER BY movie_id) AS INTEGER) AS position, * FROM links
+    UNION ALL BY NAME
+    SELECT 'tags' AS source, *,
+           CAST(row_number() OVER (ORDER BY user_id, movie_id, tagged_sec, tag) AS INTEGER) AS position
+    FROM tags
+) WHERE position <= 5
+"""
+
 RATINGS_PER_USER = """
 SELECT user_id, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies
 FROM ratings WHERE user_id IS NOT NULL GROUP BY user_id

@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import evaluation
+from reelrank.operators import cold_movies, evaluation
 from reelrank.operators.alternation import Alternation, convergence, fold_in
 from reelrank.operators.joins import having_id_in
 from reelrank.operators.least_squares import Shape
 from reelrank.operators.model import RANK, FactorModel, complete
 from reelrank.operators.ratings import usable
-from reelrank.operators.registry import ModelRegistry
+from reelrank.operators.registry import ModelRegistry, Release
 from reelrank.operators.training import REG_PARAM, AlsParams
 from reelrank.plans.steps import train
 from reelrank.sources.dataset import Dataset
@@ -39,6 +39,20 @@ def fold_in_newcomers(
     return newcomers
 
 
+def cold_movie_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rank: int = RANK) -> DataFrame:
+    """Estimate vectors for the catalog movies that the stored model lacks, from their genres and tags.
+
+    The movie vectors, with the new ones merged in, go to ``extended_movie_factors``.
+    """
+    data = Dataset(spark, data_dir)
+    out, stored = Output(spark, out_dir, data.stamp("movies", "tags", "movie_factors"), rank), data["movie_factors"]
+    estimate = partial(cold_movies.estimate_vectors, data["movies"], data["tags"], complete(stored, rank), rank)
+    estimates = out.table("cold_movies", estimate)
+    new = complete(estimates, rank).select("movie_id", F.col("features").cast("array<float>"))
+    out.table("extended_movie_factors", stored.join(new, "movie_id", "left_anti").union(new))
+    return estimates.select("movie_id", F.posexplode("features").alias("dimension", "loading"), "n_labels")
+
+
 def refresh_stored_model(
     spark: SparkSession,
     data_dir: str,
@@ -74,18 +88,23 @@ def retrain_and_promote(
     *,
     params: AlsParams = AlsParams(),
     stored_rank: int = RANK,
+    against: str = "stored",
 ) -> DataFrame:
-    """Train a new model and make it the ``current_model`` if it beats the current one on held-out ratings.
+    """Train a new model and make it the ``current_model`` if it beats the stored one on held-out ratings.
 
-    Until the first promotion, the stored model is the current one.
+    With ``against`` set to 'current', it has to beat the last promoted model instead. Until the first promotion,
+    the stored model is the current one.
     """
-    data = Dataset(spark, data_dir)
-    out = Output(spark, out_dir)
+    if against not in ("stored", "current"):
+        raise ValueError("against must be 'stored' or 'current'")
+    data, out = Dataset(spark, data_dir), Output(spark, out_dir)
     registry = ModelRegistry(out.folder("current_model"))
     if registry.current() is None:
         registry.promote(data.path, stored_rank, "stored")
-    current, new = registry.current(), train(data, out.path, params)
-    verdict = new.out.table("model_comparison", lambda: evaluation.compare(current.model, new.model, new.test))
+    rival = registry.current() if against == "current" else Release(0, FactorModel.load(spark, data_dir, stored_rank))
+    new = train(data, out.path, params)
+    compared = new.out.depending_on(data.stamp("user_factors", "movie_factors"), stored_rank, rival.number)
+    verdict = compared.table("model_comparison", lambda: evaluation.compare(rival.model, new.model, new.test))
     if verdict.first().promoted:
         registry.promote(new.path, params.rank, new.out.label)
     return verdict

@@ -24,10 +24,13 @@ from tests.support import (
     cost_of,
     predictions,
     query,
+    rating_lift,
     rmse_of,
     rows_of,
+    settings,
     stopping_at,
     vectors_of,
+    write_tables,
 )
 
 
@@ -69,23 +72,30 @@ def assert_optimal(vectors, groups, reg_param):
         assert cost_of(vectors[key], *group, reg_param) < best_vector(*group, reg_param)[1] + 1e-6
 
 
-def test_every_training_id_gets_a_vector_and_the_users_are_optimal(spark, sample_dir, shared_out, vectors, train_rows):
+def test_every_training_id_gets_a_vector_and_movies_are_optimal(spark, sample_dir, shared_out, vectors, train_rows):
     rows = rows_of(training.train_factors(spark, sample_dir, shared_out))
 
     counts = Counter(("user", row[0]) for row in train_rows) + Counter(("movie", row[1]) for row in train_rows)
     assert {row[:2]: row[2] for row in rows} == counts
     assert all(features == vectors[side == "movie"][key].tolist() for side, key, _, features in rows)
-    assert_optimal(vectors[0], by_id(train_rows, 0, vectors[1]), 0.2)
+    assert_optimal(vectors[1], by_id(train_rows, 1, vectors[0]), 0.2)
     assert rows_of(spark.table("trained_movie_factors")) == [(key, *vector) for key, vector in vectors[1].items()]
 
 
-@pytest.mark.parametrize("block_size, last_side", [(10_000, 0), (200, 1)], ids=["mllib", "hot_user"])
-def test_fit_takes_extreme_ids_and_a_user_with_a_third_of_the_rows(spark, awkward_dir, block_size, last_side):
-    ratings = usable(Dataset(spark, awkward_dir)["ratings"])
-    model = fit(ratings, AlsParams(rank=4, reg_param=0.1, max_iter=2), block_size=block_size)
-    sides = vectors_of(model.users), vectors_of(model.movies)
-    assert_optimal(sides[last_side], by_id(rows_of(ratings), last_side, sides[1 - last_side]), 0.1)
-    assert sides[1 - last_side].keys() == {row[1 - last_side] for row in rows_of(ratings)}
+def test_the_model_depends_on_neither_blocks_nor_partitions_nor_hot_ids(spark, awkward_dir):
+    ratings, params = usable(Dataset(spark, awkward_dir)["ratings"]), AlsParams(rank=4, reg_param=0.1, max_iter=7)
+    plain = fit(ratings, params)
+    users, movies = vectors_of(plain.users), vectors_of(plain.movies)
+    assert_optimal(movies, by_id(rows_of(ratings), 1, users), 0.1)
+    assert users.keys() == {row[0] for row in rows_of(ratings)}
+
+    # In the smaller blocks, hot users also rate hot movies.
+    for block_size, partitions in ((300, 3), (100, 11)):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            other = fit(ratings.repartition(partitions), params, block_size=block_size)
+        for found, expected in ((vectors_of(other.users), users), (vectors_of(other.movies), movies)):
+            assert list(found) == list(expected)
+            np.testing.assert_allclose(list(found.values()), list(expected.values()), atol=1e-5)
 
 
 def test_model_beats_the_mean_on_held_out_ratings(spark, sample_dir, shared_out, vectors, train_rows, held_out):
@@ -114,9 +124,10 @@ def test_all_ratings_are_scored_and_queryable(spark, sample_dir, shared_out, vec
     rows = rows_of(spark.sql("SELECT user_id, movie_id, rating, prediction FROM scored_ratings"))
     expected = predictions([row for row in train_rows + held_out if row[1] in titles], *vectors)
     np.testing.assert_allclose(rows, expected, rtol=1e-12)
+    assert rmse_of(rows) < 0.75 * baseline_of(rows, train_rows)
 
 
-def test_recommendations_are_the_saved_models_best(spark, sample_dir, shared_out, vectors, titles):
+def test_recommendations_are_the_saved_models_best(spark, sample_dir, shared_out, vectors, titles, train_rows):
     rows = rows_of(recommendations.recommend_all_users(spark, sample_dir, shared_out))
 
     expected = brute_force_search(*vectors, DOT, 10)
@@ -124,9 +135,11 @@ def test_recommendations_are_the_saved_models_best(spark, sample_dir, shared_out
     assert rows_of(spark.sql("SELECT user_id, rank, movie_id, title, score FROM recommendations")) == rows
     nested = Output(spark, shared_out).read("recommendations_nested").select("user_id", "recommendations.movie_id")
     assert [(user, movie) for user, movies in rows_of(nested) for movie in movies] == [row[:3:2] for row in rows]
+    assert len({tuple(movies) for _, movies in rows_of(nested)}) > 1
+    assert rating_lift([row[2] for row in rows], train_rows) >= 0.25
 
 
-def test_named_users_are_answered_without_training_again(spark, sample_dir, shared_out, vectors, monkeypatch):
+def test_named_users_are_answered_without_training(spark, sample_dir, shared_out, vectors, train_rows, monkeypatch):
     monkeypatch.setattr(steps, "fit_and_save", pytest.fail)
     users, movies = vectors
 
@@ -135,6 +148,7 @@ def test_named_users_are_answered_without_training_again(spark, sample_dir, shar
     expected = brute_force_search({key: users[key] for key in (232, 575)}, movies, DOT, 10)
     assert [row[:3] for row in rows] == [match[:3] for match in expected]
     assert all(score == pytest.approx(np.dot(user, movie)) for *_, score, user, movie in rows)
+    assert rating_lift([row[2] for row in rows], train_rows) > 0
 
 
 def test_named_movies_get_neighbours_and_unknown_ones_are_reported(spark, sample_dir, shared_out, vectors):
@@ -178,7 +192,7 @@ def test_backtest_trains_on_the_earlier_ratings_only(spark, sample_dir, out_dir)
     earlier, later = [r for r in timed if r[3] <= cutoff], [r for r in timed if r[3] > cutoff]
     model = FactorModel.load(spark, Output(spark, out_dir).folder("backtest_model").latest().path)
     users, movies = vectors_of(model.users), vectors_of(model.movies)
-    assert_optimal(users, by_id(earlier, 0, movies), 0.2)
+    assert_optimal(movies, by_id(earlier, 1, users), 0.2)
     scored = predictions(later, users, movies)
     assert row[:4] == (cutoff, len(earlier), len(later), len(scored))
     assert row[4:] == pytest.approx((baseline_of(scored, earlier), rmse_of(scored)))
@@ -201,10 +215,25 @@ def test_only_a_better_and_complete_model_becomes_current(spark, sample_dir, out
     assert verdict == pytest.approx((len(by_new), rmse_of(predictions(by_new, *old)), rmse_of(by_new), True))
     assert rows_of(upkeep.retrain_and_promote(spark, sample_dir, out_dir, params=good)) == [verdict]
 
-    assert not upkeep.retrain_and_promote(spark, sample_dir, out_dir, params=poor).first().promoted
+    beaten = upkeep.retrain_and_promote(spark, sample_dir, out_dir, params=poor, against="current").first()
+    assert (beaten.stored_rmse, beaten.promoted) == (pytest.approx(rmse_of(predictions(held_out, *new))), False)
     assert registry.current().number == promoted.number
 
 
+def test_the_comparison_follows_changed_stored_vectors_and_ratings(spark, sample_dir, tmp_path, out_dir):
+    tables = {name: rows_of(query(sample_dir, f"FROM {name}")) for name in ("ratings", "user_factors", "movie_factors")}
+    for change in (tables, {"user_factors": tables["user_factors"][::2]}, {"ratings": tables["ratings"][::2]}):
+        folder = write_tables(tmp_path, **change)
+        [verdict] = rows_of(upkeep.retrain_and_promote(spark, folder, out_dir, params=AlsParams(3, 0.1, 3)))
+
+        saved = Output(spark, out_dir).folder("model").latest().path
+        models = FactorModel.load(spark, folder), FactorModel.load(spark, saved, 3)
+        old, new = ((vectors_of(model.users), vectors_of(model.movies)) for model in models)
+        by_new = predictions(predictions(rows_of(query(folder, f"{SPLIT_BY_KEY} WHERE NOT is_train")), *old), *new)
+        errors = rmse_of(predictions(by_new, *old)), rmse_of(by_new)
+        assert verdict == pytest.approx((len(by_new), *errors, bool(errors[1] < errors[0])))
+
+
 def test_without_ratings_the_jobs_report_nothing(spark, empty_dir, out_dir):
     for job in (
         training.train_factors,
