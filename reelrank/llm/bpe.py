@@ -29,7 +29,11 @@ _TO_BYTES = {0x100 + number: byte for number, byte in enumerate(sorted(set(range
 _FROM_BYTES = {byte: code for code, byte in _TO_BYTES.items()}
 # The word pattern of vocabularies that drop white space.
 _SPACELESS_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_NORMALISERS = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
+_NORMALISERS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
 # A piece like this is one word, and normalising does not change it.
 _PLAIN_WORD = "^ ?[a-zß-öø-ÿ]+$"
 
@@ -159,7 +163,8 @@ def _certain_word_ends(drops_spaces: bool) -> np.ndarray:
 def _check_supported(config: dict) -> bool:
     """Refuse a tokenizer for which cutting texts could change the result. Returns whether it drops white space."""
     model, splitter, normalizer = config["model"], config["pre_tokenizer"] or {}, config["normalizer"]
-    steps = [{k: v for k, v in step.items() if k != "trim_offsets"} for step in splitter.get("pretokenizers", [splitter])]
+    steps = splitter.get("pretokenizers", [splitter])
+    steps = [{name: value for name, value in step.items() if name != "trim_offsets"} for step in steps]
     byte_level = {"type": "ByteLevel", "add_prefix_space": False}
     spaceless = {"type": "Split", "pattern": {"Regex": _SPACELESS_WORDS}, "behavior": "Removed", "invert": True}
     drops_spaces = steps == [spaceless, byte_level | {"use_regex": False}]

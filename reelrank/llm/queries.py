@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import bpe, decontamination, embedding_dedup, html_extraction, language, licenses, secret_scan, simhash
+from reelrank.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    html_extraction,
+    language,
+    licenses,
+    secret_scan,
+    simhash,
+)
 from reelrank.llm.columns import clean_text
 from reelrank.llm.sharding import assign_shards, jump_hash
 from reelrank.sources.scratch import materialize

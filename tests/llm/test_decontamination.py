@@ -10,6 +10,7 @@ from reelrank.llm.decontamination import cut_passages, find_contamination
 from reelrank.llm.fm_index import FmIndex, suffix_array
 from tests.llm.support import ODD_TEXTS, by_id, documents, plain_contamination, plan_of, prose, stored, with_clashes
 
+SYMBOLS = st.integers(1, 3)
 PASSAGE = prose("passage", 30)
 ITEMS = [(10, PASSAGE), (9, PASSAGE.upper()), (2, "Über-All 42"), (2, "la " * 20), (None, "no id"), (5, None), (6, "?")]
 TEXTS = [
@@ -29,7 +30,7 @@ def benchmark(spark, items=ITEMS):
     return spark.createDataFrame(items, "item_id long, text string").coalesce(1)
 
 
-@given(st.lists(st.integers(1, 3), min_size=1), st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=5), min_size=1))
+@given(st.lists(SYMBOLS, min_size=1), st.lists(st.lists(SYMBOLS, min_size=1, max_size=5), min_size=1))
 @settings(deadline=None)
 def test_index_finds_every_occurrence(text, phrases):
     ended = [*text, 0]
@@ -37,7 +38,8 @@ def test_index_finds_every_occurrence(text, phrases):
     symbols = np.array([symbol if symbol in text else -1 for phrase in phrases for symbol in phrase])
     lengths = np.array([len(phrase) for phrase in phrases])
     found = FmIndex(np.array(text)).find(symbols, lengths.cumsum(), lengths)
-    expected = [(n, at) for n, phrase in enumerate(phrases) for at in range(len(text)) if text[at:][: len(phrase)] == phrase]
+    places = range(len(text))
+    expected = [(n, at) for n, phrase in enumerate(phrases) for at in places if text[at : at + len(phrase)] == phrase]
     assert sorted(zip(*found)) == expected
 
 
@@ -61,7 +63,8 @@ def test_passages_are_cut_out(spark):
 def test_repeated_rows_null_ids_and_extra_columns_stay(spark):
     docs = spark.createDataFrame([(None, PASSAGE), (1, PASSAGE), (1, PASSAGE)], "doc_id long, text string")
     rows = find_contamination(with_clashes(docs, "n_hit", "spans", "item_ids"), benchmark(spark)).collect()
-    assert [(row.n_hit, row.item_ids, row["_RECORD"], row["a.b"]) for row in rows] == [(30, ["10", "9"], "extra", {1: 2})] * 3
+    found = [(row.n_hit, row.item_ids, row["_RECORD"], row["a.b"]) for row in rows]
+    assert found == [(30, ["10", "9"], "extra", {1: 2})] * 3
 
 
 def test_empty_tables(spark):

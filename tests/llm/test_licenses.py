@@ -25,10 +25,11 @@ def test_equivalent_wordings_have_one_form(first, second):
 def test_reformatted_licences_match_and_altered_ones_do_not(spark):
     def reformatted(name, text):
         paragraphs = (textwrap.fill(line.replace("license", "licence"), 50) for line in text.split("\n"))
-        return textwrap.indent("\n".join([f"{name} License", "Copyright 2020 Made Up", "All rights reserved.", *paragraphs]), "# ")
+        head = [f"{name} License", "Copyright 2020 Made Up", "All rights reserved."]
+        return textwrap.indent("\n".join([*head, *paragraphs]), "# ")
 
     texts = [reformatted(name, text) for name, text in FULL_TEXTS.items()]
-    texts += [FULL_TEXTS["MIT"].replace("free of charge", "for a fee"), FULL_TEXTS["MIT"] + "\nUse it for good, not evil."]
+    texts += [FULL_TEXTS["MIT"].replace("free of charge", "for a fee"), FULL_TEXTS["MIT"] + "\nDo not sell it."]
     rows = by_id(scan_licenses(documents(spark, texts)).where("scope = 'text'"))
     assert [row.license_id for row in rows] == [*FULL_TEXTS, None, None]
 
@@ -44,7 +45,8 @@ def test_notices_are_located_in_long_texts(spark):
 
 
 def test_odd_rows_on_both_sides(spark):
-    known = spark.createDataFrame([("b", "A!"), ("a", "a"), (None, "x"), ("none", None)], "license_id string, text string")
+    known = [("b", "A!"), ("a", "a"), (None, "x"), ("none", None)]
+    known = spark.createDataFrame(known, "license_id string, text string")
     docs = spark.createDataFrame([(None, text) for text in ODD_TEXTS], "doc_id long, text string").coalesce(1)
     rows = scan_licenses(with_clashes(docs, "digest", "license_id"), known).collect()
     assert [row.license_id for row in rows] == ["a" if text == "a" else None for text in ODD_TEXTS]

@@ -30,7 +30,8 @@ def random_key(seed, length=32):
 
 
 def plain_patterns(text):
-    text, assign = text or "", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    text = text or ""
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 12]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16]
@@ -42,7 +43,8 @@ def test_known_shapes_equal_plain_matching(spark):
     texts = ["".join(random.Random(seed).choices(pieces, k=60)) for seed in range(400)]
     texts += [*ODD_TEXTS, "token=" + "a" * 11, "token=" + "a" * 16, f"{prose(0, 100_000)} passwd: AKIA{'B' * 14}"]
     rows = by_id(find_secrets(with_clashes(documents(spark, texts), "spans")))
-    assert [[span[:3] for span in row.spans if span.kind != "novel"] for row in rows] == [plain_patterns(t) for t in texts]
+    found = [[span[:3] for span in row.spans if span.kind != "novel"] for row in rows]
+    assert found == [plain_patterns(text) for text in texts]
 
 
 def test_random_keys_are_novel_but_only_in_a_sensitive_context(spark):

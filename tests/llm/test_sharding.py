@@ -50,7 +50,8 @@ def test_nulls_repeats_and_clashing_columns(spark):
     placed = assign_shards(docs, "doc_id", 4)
     assert [name.lower() for name in placed.columns] == [name.lower() for name in docs.columns]
     rows = placed.collect()
-    assert Counter((row.shard, row["LANE"]) for row in rows) == {(0, "extra"): 10, (published_jump_hash(3, 4), "extra"): 3}
+    assert Counter(row.shard for row in rows) == {0: 10, published_jump_hash(3, 4): 3}
+    assert {row["LANE"] for row in rows} == {"extra"}
     assert_gapless(rows)
 
 

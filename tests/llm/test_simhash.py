@@ -62,7 +62,8 @@ def test_correlated_bits_share_a_part():
     rng = np.random.default_rng(0)
     causes = rng.random((4_000, 4)) < 0.5
     bits = (causes[:, np.arange(64) % 4] ^ (rng.random((4_000, 64)) < 0.2)).astype(float)
-    assert sorted(sorted(set(part % 4)) for part in pigeonhole.group_bits(bits.T @ bits, 4_000, 4)) == [[0], [1], [2], [3]]
+    parts = pigeonhole.group_bits(bits.T @ bits, 4_000, 4)
+    assert sorted(sorted(set(part % 4)) for part in parts) == [[0], [1], [2], [3]]
 
 
 def test_parts_widen_with_the_corpus():
@@ -115,5 +116,6 @@ def test_no_documents(spark):
 def test_query_equals_brute_force(spark, sample_dir):
     docs = stored(sample_dir, "documents")
     values = [plain_simhash(doc["text"]) for doc in docs]
-    expected = [(doc["doc_id"], f"{v:016x}", docs[c]["doc_id"]) for doc, v, c in zip(docs, values, plain_classes(values))]
+    ids = [doc["doc_id"] for doc in docs]
+    expected = [(own, f"{value:016x}", ids[first]) for own, value, first in zip(ids, values, plain_classes(values))]
     assert by_id(queries.near_duplicate_documents(spark, sample_dir)) == expected

@@ -11,7 +11,10 @@ from reelrank.llm.warc import derive_records, read_archives, write_archives
 from reelrank.llm.warc_records import body_text, parse_message, parse_record
 from tests.llm.support import by_id, prose, with_clashes
 
-PAGE = "<title>A &amp; B</title><meta name=robots content=all><script>x()</script><p>Café <a href='/n?a&amp;b'>next</a><p>End"
+PAGE = (
+    "<title>A &amp; B</title><meta name=robots content=all><script>x()</script>"
+    "<p>Café <a href='/n?a&amp;b'>next</a><p>End"
+)
 
 
 def sha1(data):
@@ -105,7 +108,8 @@ def test_archives_are_read_derived_written_and_read_again(spark, tmp_path):
     (tmp_path / "crawl/a.warc").write_bytes(records[0] + b"stray bytes\r\n" + records[1])
     (tmp_path / "crawl/b.warc.gz").write_bytes(gzip.compress(records[2]) + gzip.compress(records[3]))
     read = read_archives(spark, str(tmp_path / "crawl"))
-    assert [row.record for row in read.orderBy("file", "position").collect()] == [records[0], b"stray bytes\r\n", *records[1:]]
+    in_order = [row.record for row in read.orderBy("file", "position").collect()]
+    assert in_order == [records[0], b"stray bytes\r\n", *records[1:]]
 
     derivatives = derive_records(read)
     write_archives(derivatives, str(tmp_path / "derived"))
