@@ -79,4 +79,5 @@ def _ratings_of_affected(current: DataFrame, delivered: DataFrame, movies: DataF
     """All current ratings of movies with a vector, by the delivered users for whom one of them is new or changed."""
     theirs = having_id_in(current, materialize(delivered.select("user_id").distinct()), "user_id")
     theirs = materialize(having_id_in(theirs, movies, "movie_id", like=delivered))
-    return having_id_in(theirs, materialize(theirs.where(F.col("action") != KEPT).select("user_id").distinct()), "user_id")
+    affected = materialize(theirs.where(F.col("action") != KEPT).select("user_id").distinct())
+    return having_id_in(theirs, affected, "user_id")

@@ -39,7 +39,9 @@ def fold_in_newcomers(
     return newcomers
 
 
-def cold_movie_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rank: int = RANK) -> DataFrame:
+def cold_movie_vectors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rank: int = RANK
+) -> DataFrame:
     """Estimate vectors for the catalog movies that the stored model lacks, from their genres and tags.
 
     The movie vectors, with the new ones merged in, go to ``extended_movie_factors``.

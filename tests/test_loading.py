@@ -77,7 +77,8 @@ def test_a_stopped_load_goes_on_with_the_unfinished_files(spark, awkward_dir, ou
 
 
 def test_files_of_one_name_in_different_folders_are_all_loaded_once(spark, tmp_path, out_dir):
-    inbox, names = tmp_path / "in box+", ["ratings/day=1/part-0.csv", "ratings/day=2/part-0.csv", "ratings/[a] 5%+é.csv"]
+    inbox = tmp_path / "in box+"
+    names = ["ratings/day=1/part-0.csv", "ratings/day=2/part-0.csv", "ratings/[a] 5%+é.csv"]
     for number, name in enumerate(names, start=1):
         (inbox / name).parent.mkdir(parents=True, exist_ok=True)
         (inbox / name).write_text(f"{RATINGS_HEADER}\n{number},2,3.0,4\n")
