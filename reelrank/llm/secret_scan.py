@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from reelrank.llm.columns import clean_text, computed, replace_spans, spare_name
 
 PATTERN_KINDS = ("assign", "access", "hex")
 NOVEL = "novel"
+# Six bits per character, which is what random base 64 holds.
+MIN_NOVELTY = 0.75
 
 _ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -63,17 +66,19 @@ class NoveltyMeter:
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         self._compressor = zstandard.ZstdCompressor(level=12, dict_data=dictionary, write_content_size=False)
 
-    def novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bytes per character that a span adds to the text around it.
+    def novelties(self, text: str, places: Sequence[tuple[int, int]]) -> Iterator[float]:
+        """The compressed bytes per character that each of some ordered spans adds to the text around it.
 
-        Other occurrences are taken out of that text first, or a key that is written twice would hide itself.
+        All of them, and a span's other occurrences, are taken out of that text first. Otherwise a key that is written
+        twice would hide itself, and a list of keys would make random characters look ordinary.
         """
-        candidate, margin = text[start:end], _CONTEXT_CHARS + end - start
-        before = text[max(0, start - margin) : start].replace(candidate, "\0" * len(candidate))[-_CONTEXT_CHARS:]
-        after = text[end : end + margin].replace(candidate, "\0" * len(candidate))[:_CONTEXT_CHARS]
-        context = (after + before).replace("\0", "").encode()
-        without, including = (len(self._compressor.compress(context + tail)) for tail in (b"", candidate.encode()))
-        return (including - without) / len(candidate)
+        between = [text[end:start] for (_, end), (start, _) in pairwise([(0, 0), *places, (len(text), 0)])]
+        rest = "".join(between)
+        for (start, end), at in zip(places, accumulate(map(len, between))):
+            candidate = text[start:end]
+            context = (rest[at : at + _CONTEXT_CHARS] + rest[max(0, at - _CONTEXT_CHARS) : at]).replace(candidate, "")
+            without, including = (len(self._compressor.compress((context + tail).encode())) for tail in ("", candidate))
+            yield (including - without) / len(candidate)
 
 
 def frequent_identifiers(docs: DataFrame, *, text: str = "text", count: int = 2_048) -> list[str]:
@@ -88,7 +93,7 @@ def frequent_identifiers(docs: DataFrame, *, text: str = "text", count: int = 2_
 
 
 def find_secrets(
-    docs: DataFrame, identifiers: Sequence[str] = (), *, text: str = "text", min_novelty: float = 0.9
+    docs: DataFrame, identifiers: Sequence[str] = (), *, text: str = "text", min_novelty: float = MIN_NOVELTY
 ) -> DataFrame:
     """``docs`` with ``spans``: ``kind``, ``start`` and exclusive ``end`` in code points, by start and then by kind.
 
@@ -114,7 +119,7 @@ def redact_secrets(
     identifiers: Sequence[str] = (),
     *,
     text: str = "text",
-    min_novelty: float = 0.9,
+    min_novelty: float = MIN_NOVELTY,
     replacement: str = "[SECRET]",
 ) -> DataFrame:
     """``docs`` with what `find_secrets` finds replaced in their texts. Other texts, and null ones, stay as they are."""
@@ -138,14 +143,19 @@ def _scan(texts: pa.Array, identifiers: Sequence[str], min_novelty: float) -> It
         places += [("access", match.span()) for match in _ACCESS_KEY.finditer(text)]
         places += [("hex", match.span()) for match in _HEX.finditer(text)]
         spans = [{"kind": kind, "start": start, "end": end} for kind, (start, end) in places]
-        for start, end in _candidates(text):
-            if (novelty := meter.novelty(text, start, end)) >= min_novelty:
+        candidates = list(_candidates(text))
+        for (start, end), novelty in zip(candidates, meter.novelties(text, candidates)):
+            if novelty >= min_novelty:
                 spans.append({"kind": NOVEL, "start": start, "end": end, "novelty": novelty})
         yield row, text, sorted(spans, key=lambda span: span["start"])
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Long strings that follow a sensitive word, or that go on from one such on the next line, as in a key file."""
+    last_end = None
     for match in _CANDIDATE.finditer(text):
-        lead = text[max(0, match.start() - _REACH) : match.start()].rpartition("\n")[2]
-        if _SENSITIVE.search(lead):
+        lead = text[max(0, match.start() - _REACH) : match.start()]
+        goes_on = last_end == match.start() - len(lead) + len(lead.rstrip("\r\n"))
+        if goes_on or _SENSITIVE.search(lead.rstrip().rpartition("\n")[2]):
+            last_end = match.end()
             yield match.span()

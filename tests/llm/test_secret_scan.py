@@ -56,10 +56,14 @@ def test_random_keys_are_novel_but_only_in_a_sensitive_context(spark):
     assert not any(found[len(keys) :])
 
 
-def test_a_key_cannot_hide_behind_its_own_copy():
-    text = CODE.format(random_key(0)) * 3
-    start = text.rindex(random_key(0))
-    assert NoveltyMeter().novelty(text, start, start + 32) >= 0.9
+def test_keys_cannot_hide_behind_their_copies_or_each_other(spark):
+    keys = [random_key(seed, 40) for seed in range(20)]
+    texts = [
+        CODE.format(keys[0]) * 20,
+        CODE + "".join(f"SERVICE{number}_KEY={key}\n" for number, key in enumerate(keys)),
+        "\n".join(["-----BEGIN MADE-UP PRIVATE KEY-----", *keys, "-----END MADE-UP PRIVATE KEY-----"]),
+    ]
+    assert [len(row.spans) for row in by_id(find_secrets(documents(spark, texts)))] == [20, 20, 20]
 
 
 def test_identifiers_of_the_corpus_become_familiar(spark):
@@ -67,8 +71,9 @@ def test_identifiers_of_the_corpus_become_familiar(spark):
     docs = documents(spark, [f"{name} {name} rare_name", f"call({name}) {random_key(0)}", None])
     assert frequent_identifiers(docs) == [name, "rare_name"]
     text = CODE.format(name)
-    place = text.index(name), text.index(name) + len(name)
-    assert NoveltyMeter([name]).novelty(text, *place) < 0.5 < 0.9 < NoveltyMeter().novelty(text, *place)
+    places = [(text.index(name), text.index(name) + len(name))]
+    [familiar], [strange] = NoveltyMeter([name]).novelties(text, places), NoveltyMeter().novelties(text, places)
+    assert familiar < 0.5 < 0.9 < strange
 
 
 def test_redaction_changes_nothing_else(spark):
