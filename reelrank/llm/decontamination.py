@@ -150,9 +150,8 @@ def _occurrences(words: Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray
 
 def _covered(words: Words, doc: np.ndarray, first_word: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For each word of a shard, whether it lies in one of these runs."""
-    covered = np.zeros(len(words.starts), bool)
-    covered[ranges(words.text_offsets[doc] + first_word, lengths)] = True
-    return covered
+    starts, size = words.text_offsets[doc] + first_word, len(words.starts) + 1
+    return np.cumsum(np.bincount(starts, minlength=size) - np.bincount(starts + lengths, minlength=size))[:-1] > 0
 
 
 def _items_per_doc(earlier: pa.Array, doc: np.ndarray, phrase: np.ndarray, item_ids: pa.ListArray) -> list[list[str]]:
