@@ -10,6 +10,8 @@ from reelrank.llm.wrappers import TEXT, Part
 # A text that this many samples agree on belongs to the site's template.
 TEMPLATE_PAGES = 4
 _LANDMARKS = ("article", "main")
+# An article element's classes often name its topics, so only these words count against it.
+_OTHER_POSTS = frozenset("ad advert comment comments promo related reply sponsored".split())
 _RUNNING_TEXT = HEADINGS | {"blockquote", "p", "pre"}
 _CONTENT = _RUNNING_TEXT | {"dl", "figure", "ol", "ul", TEXT}
 # How much template text, and text in lists of records such as comments and teasers, counts as a sign of the article.
@@ -45,14 +47,15 @@ def _drop_furniture(part: Part, page_chars: float, in_landmark: bool) -> None:
 
 
 def _is_furniture(part: Part, page_chars: float, in_landmark: bool) -> bool:
-    names = FURNITURE.intersection(part.label.split("."))
+    names = (_OTHER_POSTS if part.tag in _LANDMARKS else FURNITURE).intersection(part.label.split("."))
     if not names or part.is_group:
         return False
     # A frame around the article may be named after what else it holds, and an article may have its own header.
     tags = {inner.tag for inner in part.walk()}
     if "main" in tags or ("h1" in tags and in_landmark and names == {"header"}):
         return False
-    return not ("h1" in tags and 2 * _mean_chars(part) > page_chars)
+    may_be_frame = "h1" in tags or (names.isdisjoint(_OTHER_POSTS) and _has_landmark(part))
+    return not (may_be_frame and 2 * _mean_chars(part) > page_chars)
 
 
 def _path_to_article(page: Part) -> list[Part]:
