@@ -14,7 +14,7 @@ from reelrank.operators.least_squares import BLOCK_SIZE, Shape, SideSolver, mean
 from reelrank.operators.model import FactorModel
 from reelrank.operators.rating_blocks import RatingBlocks
 from reelrank.session import side_by_side
-from reelrank.sources.scratch import Scratch, materialize
+from reelrank.sources.scratch import Rewritten, Scratch, materialize
 
 _ITERATIONS_PER_WRITE = 5
 
@@ -62,14 +62,12 @@ class Alternation:
 
         The vectors are written to scratch every few iterations, which limits what a lost executor costs.
         """
-        previous = Scratch()
+        state = Rewritten()
         while iterations > _ITERATIONS_PER_WRITE:
-            with (latest := Scratch()).collecting():
-                movies = materialize(self._half_steps("movie", movies, 2 * _ITERATIONS_PER_WRITE))
-            previous.clear()
-            previous, iterations = latest, iterations - _ITERATIONS_PER_WRITE
+            movies = state.write(self._half_steps("movie", movies, 2 * _ITERATIONS_PER_WRITE))
+            iterations -= _ITERATIONS_PER_WRITE
         users = materialize(self._half_steps("movie", movies, 2 * iterations - 1))
-        previous.clear()
+        state.clear()
         return self.model(users, materialize(self.fit_movies(users)))
 
     def model(self, users: DataFrame, movies: DataFrame) -> FactorModel:

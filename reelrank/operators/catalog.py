@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import median_rating
 from reelrank.functions.text import genre_pieces, genre_set, imdb_key, release_year
 from reelrank.operators.joins import lookup_join
-from reelrank.operators.ordering import number_rows
 from reelrank.operators.ratings import usable
 
 _KEY_FIGURES = """
@@ -74,7 +73,7 @@ def genre_sets(movies: DataFrame) -> DataFrame:
 def genre_counts(movies: DataFrame) -> DataFrame:
     """How often each entry occurs in the genre lists, with its ``position`` in name order."""
     counts = genre_entries(movies).groupBy("genre").agg(F.count("*").alias("n_movies"))
-    return number_rows(counts, ["genre"]).withColumn("position", F.col("position").cast("int")).orderBy("position")
+    return counts.withColumn("position", F.row_number().over(Window.orderBy("genre")))  # A row per genre.
 
 
 def profiles(movies: DataFrame, links: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import activity
 from reelrank.operators.joins import having_id_in
 from reelrank.operators.ratings import usable
-from reelrank.sources.scratch import Scratch, materialize, scratch_scope
+from reelrank.sources.scratch import Rewritten, materialize, scratch_scope
 
 _COMPACT_BELOW = 0.75
 
@@ -39,23 +39,21 @@ def dense_core(ratings: DataFrame, min_movies: int, min_users: int) -> DataFrame
     the remaining ids whenever a quarter of them is obsolete. A pass removes the scratch tables of the one before.
     """
     is_weak = F.col("degree") < F.when(F.col("side") == "user", min_movies).otherwise(min_users)
-    pairs = _Rewritten(usable(ratings).select("user_id", "movie_id").distinct())
-    members = _Rewritten(activity.counts_by_side(pairs.rows).withColumnRenamed("n_ratings", "degree"))
-    n_stored = None
+    pair_table, member_table, n_stored = Rewritten(), Rewritten(), None
+    pairs = pair_table.write(usable(ratings).select("user_id", "movie_id").distinct())
+    members = member_table.write(activity.counts_by_side(pairs).withColumnRenamed("n_ratings", "degree"))
     while True:
-        live_pairs = F.sum("degree") / 2
-        weak_sides, n_live = members.rows.agg(F.collect_set(F.when(is_weak, F.col("side"))), live_pairs).first()
+        weak_sides, n_live = members.agg(F.collect_set(F.when(is_weak, F.col("side"))), F.sum("degree") / 2).first()
         if not weak_sides:
             break
         n_stored = n_stored or n_live
         with scratch_scope():
             if n_live < _COMPACT_BELOW * n_stored:
-                pairs.replace(_within(pairs.rows, members.rows))
-                n_stored = n_live
-            members.replace(_without(members.rows, is_weak, weak_sides, pairs.rows))
-    core = materialize(members.rows)
-    pairs.scratch.clear()
-    members.scratch.clear()
+                pairs, n_stored = pair_table.write(_within(pairs, members)), n_live
+            members = member_table.write(_without(members, is_weak, weak_sides, pairs))
+    core = materialize(members)
+    pair_table.clear()
+    member_table.clear()
     return core
 
 
@@ -64,20 +62,6 @@ def ratings_within(ratings: DataFrame, members: DataFrame) -> DataFrame:
     return _within(usable(ratings), members)
 
 
-class _Rewritten:
-    """A scratch table of which only the newest state is kept."""
-
-    def __init__(self, rows: DataFrame):
-        self.scratch = Scratch()
-        self.replace(rows)
-
-    def replace(self, rows: DataFrame) -> None:
-        with (latest := Scratch()).collecting():
-            self.rows = materialize(rows)
-        self.scratch.clear()
-        self.scratch = latest
-
-
 def _without(members: DataFrame, is_weak: Column, weak_sides: list[str], pairs: DataFrame) -> DataFrame:
     """The members that are not weak, each with its degree lowered by the number of its weak partners."""
     weak, entries = materialize(members.where(is_weak)), members.where(~is_weak).withColumn("stays", F.lit(True))

@@ -55,6 +55,24 @@ class Scratch:
             file_system.delete(location, True)
 
 
+class Rewritten:
+    """The state of a loop: a scratch table of which only the newest version is kept."""
+
+    def __init__(self):
+        self._scratch = Scratch()
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the next version, which may derive from the last, and then remove that."""
+        with (latest := Scratch()).collecting():
+            rows = materialize(rows)
+        self.clear()
+        self._scratch = latest
+        return rows
+
+    def clear(self) -> None:
+        self._scratch.clear()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving, the scratch tables that were made inside."""
