@@ -17,6 +17,7 @@ _MIN_WORDS, _MAX_WORDS = 16, 256
 # Shorter vectors are padded with zeros, so that a block has room for different words.
 _MIN_BLOCK_WIDTH = 8
 _TRIAL_PAIRS = 2_000
+_SKETCH_BITS = 256
 
 
 class ProductCode:
@@ -65,6 +66,7 @@ class CapFilters:
         shared = _sharing_rate(ProductCode(width, blocks, words, random), self.height, cosine, random)
         count = math.ceil(math.log(1 - recall) / math.log(1 - shared))
         self.codes = [ProductCode(width, blocks, words, random) for _ in range(count)]
+        self._planes = random.standard_normal((dimensions, _SKETCH_BITS))
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of unit vector and filter that it passes, ordered by vector and then by filter."""
@@ -74,6 +76,17 @@ class CapFilters:
         order = np.argsort(rows, kind="stable")
         return rows[order], filters[order]
 
+    def sketch(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, the bytes whose bits tell on which side of some random planes it lies."""
+        return np.packbits(vectors @ self._planes > 0, axis=1)
+
+
+def sketch_tolerance(cosine: float, miss: float) -> int:
+    """The number of differing sketch bits that a pair at this cosine exceeds with probability ``miss`` at most."""
+    apart, bits = math.acos(cosine) / math.pi, _SKETCH_BITS
+    chances = [math.comb(bits, count) * apart**count * (1 - apart) ** (bits - count) for count in range(bits + 1)]
+    return int(np.searchsorted(np.cumsum(chances), 1 - miss))
+
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Non-zero rows scaled to length one, also where their squares would overflow or vanish."""

@@ -1,8 +1,9 @@
 """Near-duplicate embeddings: a cosine join through spherical-cap filters.
 
-Identical vectors become one node. Each node is sent to all filters that it passes, and the members of a filter are
-compared exactly, in tiles of bounded size. A pair counts only in the first filter that it shares. So tiles report
-link counts and spanning forests, and no pair is ever written or shuffled.
+Identical vectors become one node. Each node joins all filters that it passes, at first with a short sketch only. Its
+vector follows to those filters in which another member's sketch is close, and there it is compared exactly. Both
+steps work in tiles of bounded size, and a pair counts only in the first filter where it meets. So tiles report link
+counts and spanning forests, and no pair is ever written or shuffled.
 """
 
 from __future__ import annotations
@@ -16,16 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.kernels.arrays import to_matrix
-from reelrank.llm.buffers import lists_of, offsets_of
-from reelrank.llm.cap_filters import CapFilters, unit_rows
+from reelrank.llm.buffers import as_bytes, from_bytes, lists_of, offsets_of
+from reelrank.llm.cap_filters import CapFilters, sketch_tolerance, unit_rows
 from reelrank.llm.components import Forest, with_component_id
-from reelrank.llm.tiles import one_sided_tiles
+from reelrank.llm.tiles import one_sided_tiles, pairs_in_tile
 from reelrank.operators.joins import lookup_join
 from reelrank.sources.scratch import materialize
 
 _TILE_RESULT = "node long, root long, n_links long"
 # The high bits of a filter's number hold the vectors' length, so that only vectors of one length meet.
 _FILTER_BITS = 42
+# The share of the allowed misses that falls to the sketches; the rest falls to the filters.
+_SKETCH_MISSES = 0.1
 
 
 def near_duplicate_vectors(
@@ -51,11 +54,14 @@ def near_duplicate_vectors(
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine must be above 0 and at most 1, and recall between 0 and 1")
     members = _with_digests(rows, vec_id, vector)
-    distinct = members.dropna(subset="digest").groupBy("digest")
-    distinct = distinct.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("first_id"))
+    copies = F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("first_id")
+    distinct = members.dropna(subset="digest").groupBy("digest").agg(*copies)
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    decoded = materialize(_with_filters(nodes, (nodes.count(), bucket_rows, min_cosine, recall, seed)))
+    sketch_miss = _SKETCH_MISSES * (1 - recall)
+    sketched = materialize(_sketched(nodes, (nodes.count(), bucket_rows, min_cosine, recall + sketch_miss, seed)))
+    promising = _promising_filters(sketched, sketch_tolerance(min_cosine, sketch_miss), tile_rows)
+    decoded = materialize(nodes.select("node", "copies", "vector").join(promising, "node"))
     entries = decoded.select("*", F.posexplode("filters").alias("position", "bucket"))
     earlier = F.slice("filters", 1, F.col("position")).alias("earlier")
     tiles = one_sided_tiles(entries.select("bucket", "node", "copies", "vector", earlier), tile_rows)
@@ -83,7 +89,9 @@ def _with_digests(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return rows.withColumn("digest", F.when(usable, F.sha2(F.col("vector").cast("string"), 256)))
 
 
-def _with_filters(nodes: DataFrame, settings: tuple) -> DataFrame:
+def _sketched(nodes: DataFrame, settings: tuple) -> DataFrame:
+    """Each ``node`` with its ``sketch`` and all ``filters`` that it passes."""
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filters_for = {}
         for batch in batches:
@@ -91,22 +99,35 @@ def _with_filters(nodes: DataFrame, settings: tuple) -> DataFrame:
             filters_for = {n: filters_for.get(n) or CapFilters(n, *settings) for n in np.unique(lengths).tolist()}
             for length, filters in filters_for.items():
                 alike = batch.filter(lengths == length)
-                row, passed = filters.decode(unit_rows(to_matrix(alike["vector"])))
-                offsets = offsets_of(np.bincount(row, minlength=len(alike)))
-                yield alike.append_column("filters", lists_of(passed | length << _FILTER_BITS, offsets))
+                vectors = unit_rows(to_matrix(alike["vector"]))
+                (row, passed), sketches = filters.decode(vectors), filters.sketch(vectors)
+                sketches = from_bytes(sketches, np.arange(len(alike) + 1) * sketches.shape[1]).cast(pa.binary())
+                passed = lists_of(passed | length << _FILTER_BITS, offsets_of(np.bincount(row, minlength=len(alike))))
+                yield pa.record_batch({"node": alike["node"], "sketch": sketches, "filters": passed})
+
+    return nodes.select("node", "vector").mapInArrow(decode, "node long, sketch binary, filters array<long>")
+
+
+def _promising_filters(sketched: DataFrame, tolerance: int, tile_rows: int) -> DataFrame:
+    """Each ``node`` that has any, with the sorted ``filters`` in which another node's sketch is close to its own."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        words = as_bytes(tile["sketch"].combine_chunks())[0].view(np.uint64).reshape(len(tile), -1).T
 
-    nodes = nodes.select("node", "copies", "vector")
-    return nodes.mapInArrow(decode, nodes.withColumn("filters", F.lit(None).cast("array<long>")).schema)
+        def are_close(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+            return np.bitwise_count(words[:, low, None] ^ words[:, None, high]).sum(0, np.uint16) <= tolerance
+
+        return tile.select(["node", "bucket"]).filter(_among(len(tile), *pairs_in_tile(tile, are_close)))
+
+    entries = sketched.select("node", "sketch", F.explode("filters").alias("bucket"))
+    screened = one_sided_tiles(entries, tile_rows).applyInArrow(screen, "node long, bucket long")
+    return screened.groupBy("node").agg(F.sort_array(F.collect_set("bucket")).alias("filters"))
 
 
 def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
     """For each node with a link that counts here: the rows it links to, and its root among the tile's links."""
-    vectors, pieces = unit_rows(to_matrix(tile["vector"])), tile["piece"].to_numpy()
-    low, high = (np.flatnonzero(pieces == tile[name][0].as_py()) for name in ("low_piece", "high_piece"))
-    first, second = np.nonzero(vectors[low] @ vectors[high].T >= min_cosine)
-    first, second = low[first], high[second]
-    once = (first < second) | (pieces[first] != pieces[second])
-    first, second = first[once], second[once]
+    vectors = unit_rows(to_matrix(tile["vector"]))
+    first, second = pairs_in_tile(tile, lambda low, high: vectors[low] @ vectors[high].T >= min_cosine)
     if len(first):
         new = ~_met_earlier(tile["earlier"], first, second)
         first, second = first[new], second[new]
@@ -114,13 +135,14 @@ def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
     nodes, copies, forest = tile["node"].to_numpy(), tile["copies"].to_numpy(), Forest(len(tile))
     forest.connect(first, second)
     n_links = np.bincount(first, copies[second], len(tile)) + np.bincount(second, copies[first], len(tile))
-    return pa.table({"node": nodes, "root": nodes[forest.roots], "n_links": n_links.astype(np.int64)}).filter(n_links > 0)
+    found = pa.table({"node": nodes, "root": nodes[forest.roots], "n_links": n_links.astype(np.int64)})
+    return found.filter(n_links > 0)
 
 
 def _met_earlier(earlier: pa.ChunkedArray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """For pairs of rows, whether their lists of earlier filters overlap. Lists are compared as bit sets."""
     rows = np.repeat(np.arange(len(earlier)), pc.list_value_length(earlier).to_numpy())
-    in_pair = (np.bincount(first, minlength=len(earlier)) + np.bincount(second, minlength=len(earlier)) > 0)[rows]
+    in_pair = _among(len(earlier), first, second)[rows]
     rows, filters = rows[in_pair], pc.list_flatten(earlier).to_numpy()[in_pair]
     _, numbers, counts = np.unique(filters, return_inverse=True, return_counts=True)
     numbers = np.argsort(np.argsort(-counts))[numbers]  # The commonest filters come first and settle most pairs.
@@ -131,3 +153,10 @@ def _met_earlier(earlier: pa.ChunkedArray, first: np.ndarray, second: np.ndarray
         open_pairs = open_pairs[bits[first[open_pairs]] & bits[second[open_pairs]] == 0]
     met[open_pairs] = False
     return met
+
+
+def _among(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each row of a tile, whether it is in one of the pairs."""
+    is_paired = np.zeros(size, bool)
+    is_paired[first] = is_paired[second] = True
+    return is_paired

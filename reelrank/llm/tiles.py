@@ -6,6 +6,10 @@ and each pair of pieces is a tile. Every pair of rows meets in exactly one tile,
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -26,10 +30,7 @@ def two_sided_tiles(rows: DataFrame, tile_rows: int) -> GroupedData:
 
 
 def one_sided_tiles(rows: DataFrame, tile_rows: int) -> GroupedData:
-    """Groups, keyed by ``bucket``, ``low_piece`` and ``high_piece``, in which the rows of a bucket meet each other.
-
-    If the two pieces differ, only rows that differ in ``piece`` are to be compared.
-    """
+    """Groups in which the rows of a ``bucket`` meet each other, to be compared through `pairs_in_tile`."""
     rows = _with_piece_counts(rows, tile_rows, pieces=F.count("*"))
     rows = rows.withColumn("piece", F.pmod(F.xxhash64("node"), F.col("pieces")))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
@@ -37,6 +38,19 @@ def one_sided_tiles(rows: DataFrame, tile_rows: int) -> GroupedData:
     return rows.drop("other", "pieces").groupBy("bucket", "low_piece", "high_piece")
 
 
+def pairs_in_tile(tile: pa.Table, match: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The row numbers of the matching pairs that belong to one of the `one_sided_tiles`, each pair once.
+
+    ``match`` takes two arrays of row numbers and returns a Boolean matrix.
+    """
+    pieces = tile["piece"].to_numpy()
+    low, high = (np.flatnonzero(pieces == tile[name][0].as_py()) for name in ("low_piece", "high_piece"))
+    first, second = np.nonzero(match(low, high))
+    first, second = low[first], high[second]
+    once = (first < second) | (pieces[first] != pieces[second])
+    return first[once], second[once]
+
+
 def _with_piece_counts(rows: DataFrame, tile_rows: int, **sizes: Column) -> DataFrame:
     """``rows`` with the number of pieces that each of their bucket's ``sizes`` calls for."""
     counts = [F.greatest(F.ceil(size / tile_rows), F.lit(1)).alias(name) for name, size in sizes.items()]
