@@ -33,10 +33,11 @@ from reelrank.sources.scratch import materialize
 SHARD_SIZE = 250_000
 # The most cell centres that are broadcast: 2 MB at rank 15. Beyond that, cells get more shards.
 MAX_CELLS = 16_384
+# The largest matrix of queries by cells that a task forms at a time.
+SCORES_PER_STEP = 1 << 21
 
 _LOWEST_IDS = 1_024
 _QUERIES_PER_STEP = 2_048
-SCORES_PER_STEP = 1 << 21
 # A copy of a shard takes a visitor per four candidates; 32 excluded ids weigh as much as one visitor.
 _CANDIDATES_PER_VISIT, _BARRED_PER_VISIT = 4, 32
 MATCHES = pa.schema(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.sources.schemas import CSV_LAYOUTS, SCHEMAS
 
@@ -32,9 +33,12 @@ def write_csv_table(rows: DataFrame, table: str, path: str) -> None:
 def read_csv_table(spark: SparkSession, table: str, paths: str | list[str]) -> DataFrame:
     """Read well-formed CSV files of one of the four tables. A malformed record fails the read.
 
-    Text may span lines, so files with text columns are not split between tasks.
+    Large files are split between tasks, unless some quoted text spans lines: then no task could tell where a record
+    starts. Such a line has an odd number of quotes, which a first scan looks for.
     """
     has_text = any(field.type == "string" for field in CSV_LAYOUTS[table])
+    lines = spark.read.text(paths, recursiveFileLookup=True)
+    spans_lines = has_text and not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
     # Spark turns "" into null as well, unless null is given a spelling of its own that never occurs.
-    reader = spark.read.options(**_DIALECT, nullValue=uuid4().hex, multiLine=has_text, mode="FAILFAST")
-    return reader.schema(SCHEMAS[table]).csv(paths)
+    reader = spark.read.options(**_DIALECT, nullValue=uuid4().hex, multiLine=spans_lines, mode="FAILFAST")
+    return reader.schema(SCHEMAS[table]).csv(paths, recursiveFileLookup=True)

@@ -5,9 +5,11 @@ The text is made up for the tests.
 
 from itertools import product
 
+import pytest
+
 from reelrank.sources.csv_lines import ACCEPTED, parse_lines
 from reelrank.sources.csv_tables import read_csv_table, write_csv_table
-from tests.support import arrow_table, landed, rows_of
+from tests.support import arrow_table, landed, rows_of, settings
 
 
 def texts(alphabet, longest):
@@ -34,8 +36,12 @@ def test_parser_accepts_exactly_the_lines_that_spell_three_fields(spark):
     assert accepted == [(number, *meanings[ending]) for number, ending in enumerate(endings) if ending in meanings]
 
 
-def test_any_text_survives_the_csv_round_trip(spark, out_dir):
-    values = [None, *texts('",\\\n\r a#\t\0\ufeff\u2028', 4)]
+@pytest.mark.parametrize("line_breaks", ["\n\r", ""])
+def test_any_text_survives_the_csv_round_trip_and_files_are_split_where_they_can_be(spark, out_dir, line_breaks):
+    values = [None, *texts('",\\ a#\t\0\ufeff\u2028' + line_breaks, 4)]
     rows = [(number, text, values[-number]) for number, text in enumerate(values)]
-    write_csv_table(spark.createDataFrame(arrow_table("movies", rows)), "movies", out_dir)
-    assert rows_of(read_csv_table(spark, "movies", out_dir)) == rows
+    write_csv_table(spark.createDataFrame(arrow_table("movies", rows)).coalesce(1), "movies", out_dir)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        read_back = read_csv_table(spark, "movies", out_dir)
+        assert rows_of(read_back) == rows
+        assert (read_back.rdd.getNumPartitions() == 1) == bool(line_breaks)
