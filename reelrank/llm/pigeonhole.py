@@ -53,7 +53,9 @@ def hamming_links(nodes: DataFrame, max_distance: int, tile_rows: int = TILE_ROW
 
     # Many signatures share a bucket, which fills about half a tile.
     expected_probes = total * sum(probes for probes, _ in _even_search(len(parts), max_distance))
-    buckets = max(_BUCKETS_PER_TASK * task_count(nodes.sparkSession), 2 * expected_probes // tile_rows)
+    tasks = task_count(nodes.sparkSession)
+    buckets = max(_BUCKETS_PER_TASK * tasks, 2 * expected_probes // tile_rows)
+    nodes = nodes.repartition(tasks, "node")  # The few splits of this narrow table would each grow fifty-fold.
     signature = F.xxhash64("part", "value")
     rows = nodes.mapInArrow(sign, "part byte, value long, node long, is_probe boolean").select(
         F.pmod(signature, F.lit(buckets)).alias("bucket"), signature.alias("signature"), "node", "is_probe"
