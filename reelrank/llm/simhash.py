@@ -76,8 +76,9 @@ def drop_near_duplicates(
     rows = materialize(docs.select(identity.alias("id"), fingerprint(text, shingle_words).alias("node")))
     name = spare_name(docs, "_identity")
     kept = _node_classes(rows, max_distance, TILE_ROWS).where("first_id = component_id")
-    distinct = docs.withColumn(name, identity).dropDuplicates([name])
-    return distinct.join(kept.select(F.col("first_id").alias(name)), name, "left_semi").drop(name)
+    # Struct keys would be cast for the join, and the texts shuffled a second time.
+    distinct = docs.withColumn(name, identity.cast("string")).dropDuplicates([name])
+    return distinct.join(kept.select(F.col("first_id").cast("string").alias(name)), name).drop(name)
 
 
 def _node_classes(rows: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:

@@ -15,11 +15,13 @@ from tests.llm.support import (
     documents,
     plain_classes,
     plain_simhash,
+    plan_of,
     prose,
     smallest_reachable,
     stored,
     with_clashes,
 )
+from tests.support import lose_executor
 
 
 def skewed_fingerprints():
@@ -106,6 +108,7 @@ def test_repeated_and_null_ids(spark):
     assert sorted(str(row.component_id) for row in near_duplicate_classes(docs).collect()) == ["7"] * 5 + ["None"] * 2
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert plan_of(kept).count("Exchange hashpartitioning") == 1
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted([rows[1], rows[4], rows[5]], key=str)
 
 
@@ -113,9 +116,11 @@ def test_no_documents(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
 
 
-def test_query_equals_brute_force(spark, sample_dir):
+def test_query_equals_brute_force_after_an_executor_is_lost(spark, sample_dir):
     docs = stored(sample_dir, "documents")
     values = [plain_simhash(doc["text"]) for doc in docs]
     ids = [doc["doc_id"] for doc in docs]
     expected = [(own, f"{value:016x}", ids[first]) for own, value, first in zip(ids, values, plain_classes(values))]
-    assert by_id(queries.near_duplicate_documents(spark, sample_dir)) == expected
+    result = queries.near_duplicate_documents(spark, sample_dir)
+    lose_executor(spark)
+    assert by_id(result) == expected
