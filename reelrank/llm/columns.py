@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from reelrank.llm.buffers import as_bytes, portions
 
 # A task works on this much text at a time, or on one longer text. Its working memory is a few dozen times that.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 
 
 def clean_text(name: str) -> Column:

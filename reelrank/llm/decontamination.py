@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.buffers import Words, as_bytes, lists_of, offsets_of, ranges, split_words, word_alphabet
-from reelrank.llm.columns import PORTION_BYTES, clean_text, computed, replace_spans, with_fields
+from reelrank.llm.columns import clean_text, computed, replace_spans, with_fields
 from reelrank.llm.fm_index import FmIndex
 from reelrank.sources.scratch import materialize
 
@@ -45,7 +45,7 @@ def find_contamination(
     text: str = "text",
     phrase_words: int = 13,
     min_percent: int = 5,
-    shard_bytes: int = PORTION_BYTES,
+    shard_bytes: int = 4 << 20,
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """``docs`` with what they share with a ``benchmark`` of ``item_id`` and ``text``.

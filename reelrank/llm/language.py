@@ -27,6 +27,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 _POSITION_BITS, _HASHES = 21, 3
 _LONGEST_GRAM = 4
+_PORTION_BYTES = 1 << 20  # Each n-gram and its positions take many times the bytes of its letters.
 _ALPHABET = word_alphabet(string.ascii_lowercase)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -105,7 +106,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
         names = pa.array([*languages, UNDETERMINED]).take(best)
         return {"lang_pred": names, "score": np.maximum(best_score, 0), "n_grams": n_grams}
 
-    return with_fields(docs, computed(identify, "lang_pred string, score double, n_grams long", clean_text(text)))
+    schema = "lang_pred string, score double, n_grams long"
+    return with_fields(docs, computed(identify, schema, clean_text(text), portion_bytes=_PORTION_BYTES))
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
