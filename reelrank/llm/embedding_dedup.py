@@ -3,12 +3,14 @@
 Identical vectors become one node. Each node joins all filters that it passes, at first with a short sketch only. Its
 vector follows to those filters in which another member's sketch is close, and there it is compared exactly. Both
 steps work in tiles of bounded size, and a pair counts only in the first filter where it meets. So tiles report link
-counts and spanning forests, and no pair is ever written or shuffled.
+counts and spanning forests, and no pair is ever written or shuffled. Within a large group of near copies, pairs are
+not even compared (`reelrank.llm.cliques`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from reelrank.kernels.arrays import to_matrix
 from reelrank.llm.buffers import as_bytes, from_bytes, lists_of, offsets_of
 from reelrank.llm.cap_filters import CapFilters, sketch_tolerance, unit_rows
+from reelrank.llm.cliques import clique_links, clique_numbers, find_centres
 from reelrank.llm.components import Forest, with_component_id
 from reelrank.llm.tiles import one_sided_tiles, pairs_in_tile
 from reelrank.operators.joins import lookup_join
@@ -59,13 +62,12 @@ def near_duplicate_vectors(
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     sketch_miss = _SKETCH_MISSES * (1 - recall)
-    sketched = materialize(_sketched(nodes, (nodes.count(), bucket_rows, min_cosine, recall + sketch_miss, seed)))
+    sizes = {"vectors": nodes.count(), "bucket_rows": bucket_rows}
+    make_filters = partial(CapFilters, **sizes, cosine=min_cosine, recall=recall + sketch_miss, seed=seed)
+    sketched = materialize(_sketched(nodes, make_filters, min_cosine))
     promising = _promising_filters(sketched, sketch_tolerance(min_cosine, sketch_miss), tile_rows)
-    decoded = materialize(nodes.select("node", "copies", "vector").join(promising, "node"))
-    entries = decoded.select("*", F.posexplode("filters").alias("position", "bucket"))
-    earlier = F.slice("filters", 1, F.col("position")).alias("earlier")
-    tiles = one_sided_tiles(entries.select("bucket", "node", "copies", "vector", earlier), tile_rows)
-    found = materialize(tiles.applyInArrow(lambda tile: _verify(tile, min_cosine), _TILE_RESULT))
+    verified = _verified_links(materialize(nodes.join(promising, "node")), min_cosine, tile_rows)
+    found = materialize(verified.union(clique_links(sketched)))
 
     classes = with_component_id(nodes.drop("vector"), found.where("node != root").select("node", "root").distinct())
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("to_others"))
@@ -89,23 +91,30 @@ def _with_digests(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return rows.withColumn("digest", F.when(usable, F.sha2(F.col("vector").cast("string"), 256)))
 
 
-def _sketched(nodes: DataFrame, settings: tuple) -> DataFrame:
-    """Each ``node`` with its ``sketch`` and all ``filters`` that it passes."""
+def _sketched(nodes: DataFrame, make_filters: Callable[[int], CapFilters], min_cosine: float) -> DataFrame:
+    """``node, copies`` with the ``clique``, the ``sketch`` and all ``filters`` that the vector passes."""
+    centres = find_centres(nodes, min_cosine)
+
+    def describe(alike: pa.RecordBatch, filters: CapFilters) -> pa.RecordBatch:
+        vectors = unit_rows(to_matrix(alike["vector"]))
+        (row, passed), sketches = filters.decode(vectors), filters.sketch(vectors)
+        offsets = offsets_of(np.bincount(row, minlength=len(alike)))
+        added = {
+            "clique": clique_numbers(vectors, centres, min_cosine),
+            "sketch": from_bytes(sketches, np.arange(len(alike) + 1) * sketches.shape[1]).cast(pa.binary()),
+            "filters": lists_of(passed | vectors.shape[1] << _FILTER_BITS, offsets),
+        }
+        return pa.record_batch({"node": alike["node"], "copies": alike["copies"], **added})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filters_for = {}
         for batch in batches:
             lengths = batch["vector"].value_lengths().to_numpy()
-            filters_for = {n: filters_for.get(n) or CapFilters(n, *settings) for n in np.unique(lengths).tolist()}
-            for length, filters in filters_for.items():
-                alike = batch.filter(lengths == length)
-                vectors = unit_rows(to_matrix(alike["vector"]))
-                (row, passed), sketches = filters.decode(vectors), filters.sketch(vectors)
-                sketches = from_bytes(sketches, np.arange(len(alike) + 1) * sketches.shape[1]).cast(pa.binary())
-                passed = lists_of(passed | length << _FILTER_BITS, offsets_of(np.bincount(row, minlength=len(alike))))
-                yield pa.record_batch({"node": alike["node"], "sketch": sketches, "filters": passed})
+            filters_for = {n: filters_for.get(n) or make_filters(n) for n in np.unique(lengths).tolist()}
+            yield from (describe(batch.filter(lengths == length), filters) for length, filters in filters_for.items())
 
-    return nodes.select("node", "vector").mapInArrow(decode, "node long, sketch binary, filters array<long>")
+    schema = "node long, copies long, clique int, sketch binary, filters array<long>"
+    return nodes.select("node", "copies", "vector").mapInArrow(decode, schema)
 
 
 def _promising_filters(sketched: DataFrame, tolerance: int, tile_rows: int) -> DataFrame:
@@ -117,11 +126,19 @@ def _promising_filters(sketched: DataFrame, tolerance: int, tile_rows: int) -> D
         def are_close(low: np.ndarray, high: np.ndarray) -> np.ndarray:
             return np.bitwise_count(words[:, low, None] ^ words[:, None, high]).sum(0, np.uint16) <= tolerance
 
-        return tile.select(["node", "bucket"]).filter(_among(len(tile), *pairs_in_tile(tile, are_close)))
+        return tile.select(["node", "clique", "bucket"]).filter(_among(len(tile), *pairs_in_tile(tile, are_close)))
+
+    entries = sketched.select("node", "clique", "sketch", F.explode("filters").alias("bucket"))
+    screened = one_sided_tiles(entries, tile_rows).applyInArrow(screen, "node long, clique int, bucket long")
+    return screened.groupBy("node", "clique").agg(F.sort_array(F.collect_set("bucket")).alias("filters"))
 
-    entries = sketched.select("node", "sketch", F.explode("filters").alias("bucket"))
-    screened = one_sided_tiles(entries, tile_rows).applyInArrow(screen, "node long, bucket long")
-    return screened.groupBy("node").agg(F.sort_array(F.collect_set("bucket")).alias("filters"))
+
+def _verified_links(nodes: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
+    """What `_verify` finds among nodes in their ``filters``."""
+    entries = nodes.select("*", F.posexplode("filters").alias("position", "bucket"))
+    earlier = F.slice("filters", 1, F.col("position")).alias("earlier")
+    tiles = one_sided_tiles(entries.select("bucket", "node", "clique", "copies", "vector", earlier), tile_rows)
+    return tiles.applyInArrow(lambda tile: _verify(tile, min_cosine), _TILE_RESULT)
 
 
 def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:

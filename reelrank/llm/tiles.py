@@ -16,43 +16,64 @@ from pyspark.sql import functions as F
 from reelrank.operators.joins import lookup_join
 from reelrank.sources.scratch import materialize
 
+NO_CLIQUE = -1
+
 
 def two_sided_tiles(rows: DataFrame, tile_rows: int) -> GroupedData:
     """Groups in which each row of a ``bucket`` that ``is_probe`` meets each that is not."""
-    is_probe = F.col("is_probe")
-    rows = _with_piece_counts(rows, tile_rows, probe_pieces=F.count_if(is_probe), entry_pieces=F.count_if(~is_probe))
-    own = F.pmod(F.xxhash64("node"), F.when(is_probe, F.col("probe_pieces")).otherwise(F.col("entry_pieces")))
-    others = F.when(is_probe, F.col("entry_pieces")).otherwise(F.col("probe_pieces"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
-    other, width = F.col("other"), F.col("entry_pieces")
+    is_probe, other, height, width = (F.col(name) for name in ("is_probe", "other", "height", "width"))
+    sides = {"height": F.count_if(is_probe), "width": F.count_if(~is_probe)}
+    grids = rows.groupBy("bucket").agg(*(_pieces(size, tile_rows).alias(name) for name, size in sides.items()))
+    rows = lookup_join(rows, materialize(grids.where(height * width > 1)), "bucket", "left").fillna(1, list(sides))
+
+    own = F.pmod(F.xxhash64("node"), F.when(is_probe, height).otherwise(width))
+    rows = rows.withColumn("other", _each_below(F.when(is_probe, width).otherwise(height)))
     rows = rows.withColumn("tile", F.when(is_probe, own * width + other).otherwise(other * width + own))
-    return rows.drop("other", "probe_pieces", "entry_pieces").groupBy("bucket", "tile")
+    return rows.drop("other", *sides).groupBy("bucket", "tile")
 
 
 def one_sided_tiles(rows: DataFrame, tile_rows: int) -> GroupedData:
-    """Groups in which the rows of a ``bucket`` meet each other, to be compared through `pairs_in_tile`."""
-    rows = _with_piece_counts(rows, tile_rows, pieces=F.count("*"))
-    rows = rows.withColumn("piece", F.pmod(F.xxhash64("node"), F.col("pieces")))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    """Groups in which the rows of a ``bucket`` meet each other, to be compared through `pairs_in_tile`.
+
+    Rows with the same ``clique`` need not meet. A bucket's largest clique therefore gets pieces of its own, which are
+    paired only with those of the rest.
+    """
+    clique_size = F.when(F.col("clique") != NO_CLIQUE, F.col("count"))
+    largest = F.zeroifnull(F.max(clique_size))
+    layouts = rows.groupBy("bucket", "clique").count().groupBy("bucket").agg(
+        F.max_by("clique", clique_size).alias("largest"),
+        F.ceil(largest / tile_rows).alias("clique_pieces"),
+        _pieces(F.sum("count") - largest, tile_rows).alias("rest_pieces"),
+        (F.sum("count") > tile_rows).alias("is_crowded"),
+    )
+    rows = lookup_join(rows, materialize(layouts.where("is_crowded")), "bucket", "left")
+
+    in_largest, draw = F.col("clique") == F.col("largest"), F.xxhash64("node")
+    rest_pieces, clique_pieces = F.coalesce("rest_pieces", F.lit(1)), F.zeroifnull("clique_pieces")
+    piece = F.when(in_largest, rest_pieces + F.pmod(draw, clique_pieces)).otherwise(F.pmod(draw, rest_pieces))
+    partners = F.when(in_largest, rest_pieces).otherwise(rest_pieces + clique_pieces)
+    rows = rows.withColumn("piece", piece).withColumn("other", _each_below(partners))
     rows = rows.withColumns({"low_piece": F.least("piece", "other"), "high_piece": F.greatest("piece", "other")})
-    return rows.drop("other", "pieces").groupBy("bucket", "low_piece", "high_piece")
+    return rows.drop("other", *layouts.columns[1:]).groupBy("bucket", "low_piece", "high_piece")
 
 
 def pairs_in_tile(tile: pa.Table, match: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, ...]:
-    """The row numbers of the matching pairs that belong to one of the `one_sided_tiles`, each pair once.
+    """The row numbers of the matching pairs that belong to one of the `one_sided_tiles`, except those within a clique.
 
     ``match`` takes two arrays of row numbers and returns a Boolean matrix.
     """
-    pieces = tile["piece"].to_numpy()
+    pieces, cliques = tile["piece"].to_numpy(), tile["clique"].to_numpy()
     low, high = (np.flatnonzero(pieces == tile[name][0].as_py()) for name in ("low_piece", "high_piece"))
     first, second = np.nonzero(match(low, high))
     first, second = low[first], high[second]
     once = (first < second) | (pieces[first] != pieces[second])
-    return first[once], second[once]
+    wanted = once & ((cliques[first] != cliques[second]) | (cliques[first] == NO_CLIQUE))
+    return first[wanted], second[wanted]
+
+
+def _pieces(size: Column, tile_rows: int) -> Column:
+    return F.greatest(F.ceil(size / tile_rows), F.lit(1))
 
 
-def _with_piece_counts(rows: DataFrame, tile_rows: int, **sizes: Column) -> DataFrame:
-    """``rows`` with the number of pieces that each of their bucket's ``sizes`` calls for."""
-    counts = [F.greatest(F.ceil(size / tile_rows), F.lit(1)).alias(name) for name, size in sizes.items()]
-    crowded = materialize(rows.groupBy("bucket").agg(*counts).where(" or ".join(f"{name} > 1" for name in sizes)))
-    return lookup_join(rows, crowded, "bucket", "left").fillna(1, list(sizes))
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
