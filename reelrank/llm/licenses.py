@@ -11,7 +11,6 @@ import unicodedata
 from hashlib import sha256
 from itertools import accumulate, groupby
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

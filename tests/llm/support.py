@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-ODD_TEXTS = [None, "", " \t\n", "?!", "a", "İstanbul ΣΟΦΟΣ ǅ ﬁn", "é   x\x00y\x1c", "日本語 😀😀", None, "a"]
+ODD_TEXTS = [None, "", " \t\n", "?!", "a"]
+ODD_TEXTS += ["İstanbul ΣΟΦΟΣ ǅ ﬁn", "e\u0301\u00a0 \u2003x\x00y\x1c", "日本語 😀😀", None, "a"]
 
 
 def prose(seed, words, vocabulary=2_000):

@@ -15,8 +15,8 @@ from reelrank.llm import bpe, queries
 from reelrank.llm.bpe_merges import boundary_table, cut
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored, with_clashes
 
-PIECES = [" ", "  ", "\n", " ", " ", "\x1c", "'s", "'LL", "'", "<|endoftext|>", "<|", "|>", "the", "é", "ß", "́"]
-PIECES += ["İ", "Σ", "7", ".", "̸", "=", "</w>", "aaaa"]
+PIECES = [" ", "  ", "\n", "\u00a0", "\u2003", "\x1c", "'s", "'LL", "'", "<|endoftext|>", "<|", "|>"]
+PIECES += ["the", "é", "ß", "\u0301", "İ", "Σ", "7", ".", "\u0338", "=", "</w>", "aaaa"]
 
 
 def definition(name):
