@@ -10,6 +10,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass, replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -51,21 +52,38 @@ _MODULES = (
     streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+Jobs = dict[str, Callable[..., DataFrame]]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The functions of some modules that need nothing but a session and a data folder."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and _required(function) == ["spark", "data_dir"]
+    }
+
+
+def _required(job: Callable) -> list[str]:
+    return [name for name, p in inspect.signature(job).parameters.items() if p.default is p.empty]
+
+
+JOBS = jobs_in(*_MODULES)
+
+
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Jobs = JOBS,
+    program: str = "reelrank",
+    description: str = "Ratings analytics and recommendations on Spark.",
+) -> None:
     """Run one job, then save or show its result."""
-    given = vars(_parser().parse_args(arguments))
+    given = vars(_parser(jobs, program, description).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelrank").setLevel(logging.INFO)
 
-    job = JOBS[given["job"]]
+    job = jobs[given["job"]]
     options = {
         name: replace(default, **{field: _value(given[field]) for field in asdict(default)})
         if is_dataclass(default)
@@ -79,10 +97,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(given["show"], truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reelrank", description="Ratings analytics and recommendations on Spark.")
+def _parser(jobs: Jobs, program: str, description: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data-dir", required=True, help="the folder of input tables")
@@ -103,6 +121,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     flag = "--" + name.replace("_", "-")
     if name == "out_dir":
         command.add_argument(flag, help="the folder for written tables; give the same one again to resume")
+    elif default is None:
+        command.add_argument(flag)
     elif isinstance(default, tuple):
         command.add_argument(flag, nargs="+", type=type(default[0]), default=default, help="default: %(default)s")
     else:
