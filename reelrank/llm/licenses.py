@@ -11,7 +11,7 @@ import unicodedata
 from hashlib import sha256
 from itertools import accumulate, groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.columns import clean_text, computed
@@ -65,6 +65,13 @@ def canonical_lines(text: str) -> list[bytes]:
     return data.translate(None, _ASCII_PUNCTUATION).split(b"\n")[1:]
 
 
+def read_licenses(spark: SparkSession, path: str) -> DataFrame:
+    """``license_id`` and ``text`` from a folder of files named like ``Apache-2.0.txt``, as SPDX publishes its list."""
+    texts = spark.read.text(path, wholetext=True, pathGlobFilter="*.txt")
+    license_id = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return texts.select(license_id.alias("license_id"), F.col("value").alias("text"))
+
+
 def license_digests(licenses: DataFrame) -> DataFrame:
     """``digest`` and ``license_id`` for a table of ``license_id`` and ``text``.
 

@@ -4,7 +4,7 @@ import pytest
 
 from reelrank.llm import queries
 from reelrank.llm.license_texts import KNOWN_TEXTS
-from reelrank.llm.licenses import canonical_lines, scan_licenses
+from reelrank.llm.licenses import canonical_lines, read_licenses, scan_licenses
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored, with_clashes
 
 FULL_TEXTS = dict(KNOWN_TEXTS[:5])
@@ -55,6 +55,16 @@ def test_odd_rows_on_both_sides(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
 
 
+def test_a_folder_of_licences_replaces_the_built_in_ones(spark, tmp_path):
+    # Licences made up for the test.
+    files = {"Tea-1.0+.txt": "Use it freely.\n\nBring tea.\n", "Blank.txt": "", "notes.md": "Not a licence."}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    docs = documents(spark, ["# USE IT FREELY; bring tea", "Not a licence.", "", FULL_TEXTS["MIT"]])
+    rows = by_id(scan_licenses(docs, read_licenses(spark, str(tmp_path))))
+    assert [row.license_id for row in rows] == ["Tea-1.0+", None, None, None]
+
+
 def test_query_finds_every_line_that_is_a_known_notice(spark, larger_sample_dir):
     docs, names = stored(larger_sample_dir, "documents"), {text: name for name, text in KNOWN_TEXTS}
     expected = sorted((doc["doc_id"], names[line]) for doc in docs for line in doc["text"].split("\n") if line in names)
