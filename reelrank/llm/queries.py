@@ -14,9 +14,12 @@ from reelrank.llm import (
     licenses,
     secret_scan,
     simhash,
+    warc,
 )
 from reelrank.llm.columns import clean_text
 from reelrank.llm.sharding import assign_shards, jump_hash
+from reelrank.sources.files import stamp
+from reelrank.sources.output import Output
 from reelrank.sources.scratch import materialize
 
 VOCABULARY = "word_bpe_49k.json"
@@ -51,6 +54,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def archive_derivatives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the web archives in the folder ``archives`` into metadata and plain-text archives, and list their records.
+
+    The records go to the table ``derived_records`` and, as gzipped archives, to ``derived_archives``.
+    """
+    path = f"{str(data_dir).rstrip('/')}/archives"
+    out = Output(spark, out_dir, stamp(spark, path))
+    derivatives = out.table("derived_records", warc.derive_records(warc.read_archives(spark, path)))
+    out.step("derived_archives", lambda target: warc.write_archives(derivatives, target))
+    return derivatives.drop("record")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and its class of near duplicates."""
     classes = simhash.near_duplicate_classes(read_table(spark, data_dir, "documents"))

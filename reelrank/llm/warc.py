@@ -6,8 +6,6 @@ second run writes the same bytes. Records are converted where they are read, wit
 
 from __future__ import annotations
 
-import gzip
-import io
 import json
 from collections.abc import Iterator
 from uuid import NAMESPACE_URL, uuid5
@@ -22,6 +20,7 @@ from reelrank.llm.warc_records import (
     RECORD_END,
     BadRecord,
     Message,
+    archive_records,
     body_text,
     digest,
     digest_holds,
@@ -29,7 +28,6 @@ from reelrank.llm.warc_records import (
     parse_message,
     parse_record,
     payload,
-    split_records,
 )
 
 _DERIVATIVE = (
@@ -42,18 +40,17 @@ _HTML_TYPES = ("text/html", "application/xhtml+xml")
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every ``record`` of the plain or gzipped archives at ``path``, with its ``file`` and ``position`` there.
 
-    An archive cannot be split, so each is read by one task and may have up to 2 GB.
+    An archive cannot be split, so each is read by one task and may have up to 2 GB. A damaged or cut-off stretch
+    of a gzipped one gives a null record, which `derive_records` reports, and the records around it are still read.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-                stream = gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
                 rows, size = [], 0
-                for position, record in enumerate(split_records(stream)):
+                for position, record in enumerate(archive_records(memoryview(content.as_buffer()))):
                     rows.append({"file": file, "position": position, "record": record})
-                    size += len(record)
+                    size += len(record or b"")
                     if size >= PORTION_BYTES:
                         yield pa.RecordBatch.from_pylist(rows)
                         rows, size = [], 0

@@ -10,6 +10,7 @@ import zlib
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
+import pyarrow as pa
 import zstandard
 
 RECORD_END = "\r\n\r\n"
@@ -21,6 +22,10 @@ _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.ASCII | re.IGNORECASE)
 _CHUNK = re.compile(rb"\s*([0-9a-fA-F]{1,15})(?:[; \t][^\n]*)?\r?\n")
 _LENGTH = re.compile(r"[0-9]{1,18}")
+_GZIP_START = re.compile(rb"\x1f\x8b\x08")
+_GZIP_PADDING = re.compile(rb"\x00*")
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_GZIP_STEP = 1 << 14
 
 
 class BadRecord(ValueError):
@@ -88,6 +93,24 @@ def split_records(archive: BinaryIO) -> Iterator[bytes]:
         yield b"".join(head)
 
 
+def archive_records(content: memoryview) -> Iterator[bytes | None]:
+    """`split_records` of a plain or gzipped file, with None in place of each stretch that cannot be unpacked.
+
+    Crawlers compress each record as a member of its own, so reading goes on with the next member that is sound.
+    """
+    if not _GZIP_START.match(content):
+        yield from split_records(io.BufferedReader(pa.BufferReader(content)))
+        return
+    position = 0
+    while start := _GZIP_START.search(content, position):
+        members = _GzipMembers(content, start.start())
+        yield from split_records(io.BufferedReader(members))
+        if not members.is_damaged:
+            return
+        yield None
+        position = members.start + 1
+
+
 def digest(data: bytes) -> str:
     """A labelled digest in the customary form."""
     return f"sha1:{base64.b32encode(hashlib.sha1(data).digest()).decode()}"
@@ -132,6 +155,38 @@ def body_text(response: Message) -> str:
         return data.decode(errors="replace")
 
 
+class _GzipMembers(io.RawIOBase):
+    """What consecutive gzip members hold, up to the first damage. ``start`` is where the current member begins."""
+
+    def __init__(self, content: memoryview, start: int):
+        self._content, self.is_damaged = content, False
+        self._begin(start)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        unpacked = b""
+        while not unpacked and not self.is_damaged and self.start < len(self._content):
+            packed = self._content[self._position : self._position + _GZIP_STEP]
+            try:
+                unpacked = self._member.decompress(packed, len(buffer))
+            except zlib.error:
+                self.is_damaged = True
+                break
+            if self._member.eof:
+                self._begin(self._position + len(packed) - len(self._member.unused_data))
+            else:
+                self._position += len(packed) - len(self._member.unconsumed_tail)
+                self.is_damaged = not packed and not unpacked
+        buffer[: len(unpacked)] = unpacked
+        return len(unpacked)
+
+    def _begin(self, position: int) -> None:
+        self.start = self._position = _GZIP_PADDING.match(self._content, position).end()
+        self._member = zlib.decompressobj(_GZIP_FORMAT)
+
+
 def _unpack(data: bytes, coding: str) -> bytes:
     try:
         if coding in ("gzip", "x-gzip", "deflate"):

@@ -7,8 +7,10 @@ import json
 
 import pytest
 
+from reelrank.llm.queries import archive_derivatives
 from reelrank.llm.warc import derive_records, read_archives, write_archives
-from reelrank.llm.warc_records import body_text, parse_message, parse_record
+from reelrank.llm.warc_records import archive_records, body_text, parse_message, parse_record
+from reelrank.sources.output import Output
 from tests.llm.support import by_id, prose, with_clashes
 
 PAGE = (
@@ -116,3 +118,33 @@ def test_archives_are_read_derived_written_and_read_again(spark, tmp_path):
     again = read_archives(spark, str(tmp_path / "derived")).collect()
     assert sorted(row.record for row in again) == sorted(row.record for row in derivatives.collect() if row.record)
     assert len(again) == 8
+
+
+def test_members_may_be_long_padded_or_hold_any_part_of_the_records():
+    records = [response(prose(number, 40_000).encode(), number=number) for number in range(3)]
+    plain = b"".join(records)
+    for cuts in ([], [5], [len(records[0]), len(records[0]), len(plain) - 1]):
+        members = [gzip.compress(plain[start:end]) for start, end in zip([0, *cuts], [*cuts, None])]
+        assert list(archive_records(memoryview(b"\0".join(members) + b"\0\0"))) == records
+    assert list(archive_records(memoryview(b""))) == []
+
+
+def test_damage_in_an_archive_costs_only_the_records_that_it_touches(spark, tmp_path):
+    records = [response(number=number) for number in range(5)]
+    members = [gzip.compress(record, mtime=0) for record in records]
+    members[1] = members[1][:40] + b"\xff" * 20 + members[1][60:]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members)[:-40])
+    read = read_archives(spark, str(tmp_path))
+    found = [row.record for row in read.orderBy("position").collect()]
+    assert found[:4] + found[5:] == [records[0], None, records[2], records[3], None]
+    problems = derive_records(read).select("position", "problem").dropna()
+    assert sorted(problems.collect()) == [(1, "no WARC header"), (4, "truncated"), (5, "no WARC header")]
+
+
+def test_job_lists_the_records_of_the_archives_that_it_writes(spark, tmp_path, out_dir):
+    (tmp_path / "archives").mkdir()
+    (tmp_path / "archives/a.warc").write_bytes(response() + response(kind="request", number=1))
+    listed = archive_derivatives(spark, str(tmp_path), out_dir).collect()
+    written = read_archives(spark, Output(spark, out_dir).folder("derived_archives").latest().path).collect()
+    assert [row.refers_to for row in listed] == ["<urn:test:0>"] * 2
+    assert {parse_record(row.record).get("WARC-Record-ID") for row in written} == {row.record_id for row in listed}
