@@ -38,6 +38,12 @@ _NORMALISERS = [
 _PLAIN_WORD = "^ ?[a-zß-öø-ÿ]+$"
 
 
+def read_definition(name: str, folder: str | None = None) -> str:
+    """A tokenizer file that the application can read, from ``folder`` or else from the one named by TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ.get("TOKENIZER_DIR", ""), name), encoding="utf-8") as file:
+        return file.read()
+
+
 class Codec:
     """A byte-level BPE vocabulary, with or without word-end marks, applied to Arrow arrays."""
 
@@ -68,9 +74,8 @@ class Codec:
 
     @classmethod
     def from_file(cls, name: str, folder: str | None = None) -> Codec:
-        """Load a file that the application can read, from ``folder`` or else from the one named by TOKENIZER_DIR."""
-        with open(os.path.join(folder or os.environ.get("TOKENIZER_DIR", ""), name), encoding="utf-8") as file:
-            return cls(file.read())
+        """The codec that `read_definition` finds."""
+        return cls(read_definition(name, folder))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         pieces, text_offsets = cut(texts, self._word_ends)
