@@ -6,11 +6,16 @@ columns they were given, whatever these are called. No documents give no rows, a
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank import cli
 from reelrank.llm import bpe, decontamination, language, secret_scan, simhash
 from reelrank.llm.queries import VOCABULARY, is_held_out, read_table
+from reelrank.sources.dataset import Dataset
+from reelrank.sources.output import Output
 from reelrank.sources.scratch import Scratch, materialize
 
 # The share of a text's n-grams that must be typical of its language. Half of a text may be in another one.
@@ -95,6 +100,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages, keep each one's table under its name, and count the documents that each has left.
+
+    A second run with the same ``out_dir`` goes on after the last finished stage. A changed benchmark repeats only the
+    stages from decontamination on, and a changed vocabulary only the encoding.
+    """
+    data = Dataset(spark, data_dir)
+    further_inputs = {
+        keep_known_languages: MIN_LANGUAGE_SCORE,
+        drop_contaminated: data.stamp("benchmark"),
+        encode_tokens: bpe.read_definition(VOCABULARY),
+    }
+    docs, out = read_table(spark, data_dir, "documents"), Output(spark, out_dir, data.stamp("documents"))
+    tables = {"documents": docs}
+    for name, stage in STAGES:
+        out = out.depending_on(name, further_inputs.get(stage))
+        docs = tables[name] = out.table(name, partial(stage, spark, docs, data_dir))
+    counts = (
+        table.agg(F.lit(position).alias("position"), F.lit(name).alias("stage"), F.count("*").alias("n_documents"))
+        for position, (name, table) in enumerate(tables.items())
+    )
+    return reduce(DataFrame.union, counts).orderBy("position")
+
+
 def _beside_text(docs: DataFrame) -> DataFrame:
     """Each whole row as ``doc``, where no operator replaces its columns, beside its ``text``."""
     return docs.select(F.struct("*").alias("doc"), "text")
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"publish": publish}, program="corpus_pipeline.py", description=__doc__.splitlines()[0])
