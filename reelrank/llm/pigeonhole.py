@@ -28,6 +28,8 @@ TILE_ROWS = 16_384
 PROBE_COST = 50
 # A part's distribution is estimated from histograms over groups of at most this many bits.
 _HISTOGRAM_BITS = 11
+# How many of its candidates a probe meets in the first pass, and a prime that lets probes start at different ones.
+_FIRST_LOOK, _STRIDE = 64, 2_654_435_761
 _ROWS_AT_ONCE = 1 << 20
 _BUCKETS_PER_TASK = 8
 
@@ -169,17 +171,39 @@ def _signatures(
 
 
 def _verify(tile: pa.Table, max_distance: int) -> pa.Table:
+    """A spanning forest of the near pairs of a probe and an entry with the same signature.
+
+    Probes meet their candidates in passes of doubling length, the first few of which connect most of a crowd of near
+    copies. Pairs within a set add nothing to the forest. So once a probe has few candidates outside its own set, it
+    meets just those and is done.
+    """
     signatures, is_probe = tile["signature"].to_numpy(), tile["is_probe"].to_numpy()
     nodes, numbers = np.unique(tile["node"].to_numpy(), return_inverse=True)
+    forest, unsigned = Forest(len(nodes)), nodes.view(np.uint64)
+
+    def compare(probes: np.ndarray, chosen: np.ndarray, entries: np.ndarray, *spans: tuple) -> None:
+        for starts, stops in spans:
+            counts = np.maximum(stops - starts, 0) * chosen
+            for some in portions(offsets_of(counts), _ROWS_AT_ONCE):
+                probe, entry = probes[some].repeat(counts[some]), entries[ranges(starts[some], counts[some])]
+                near = np.bitwise_count(unsigned[probe] ^ unsigned[entry]) <= max_distance
+                forest.connect(probe[near], entry[near])
+
     order = np.argsort(signatures[~is_probe])
     known, entries, probes = signatures[~is_probe][order], numbers[~is_probe][order], numbers[is_probe]
-    first = np.searchsorted(known, signatures[is_probe])
-    counts = np.searchsorted(known, signatures[is_probe], side="right") - first
-    forest, unsigned = Forest(len(nodes)), nodes.view(np.uint64)
-    for some in portions(offsets_of(counts), _ROWS_AT_ONCE):
-        probe, entry = probes[some].repeat(counts[some]), entries[ranges(first[some], counts[some])]
-        near = np.bitwise_count(unsigned[probe] ^ unsigned[entry]) <= max_distance
-        forest.connect(probe[near], entry[near])
+    first, end = (np.searchsorted(known, signatures[is_probe], side) for side in ("left", "right"))
+    run_starts, seen = np.searchsorted(known, known), 0
+    while (waiting := end - first > seen).any():
+        probes, first, end = probes[waiting], first[waiting], end[waiting]
+        size = end - first
+        look, start = np.minimum(size - seen, seen + _FIRST_LOOK), first + (probes * _STRIDE + seen) % size
+        sets, own = run_starts << 32 | forest.roots[entries], first << 32 | forest.roots[probes]
+        by_set = np.argsort(sets)
+        own_first, own_end = np.searchsorted(sets[by_set], [own, own + 1])
+        is_last = size - (own_end - own_first) <= look
+        compare(probes, is_last, entries[by_set], (first, own_first), (own_end, end))
+        compare(probes, ~is_last, entries, (start, np.minimum(start + look, end)), (first, start + look - size))
+        end, seen = np.where(is_last, first, end), 2 * seen + _FIRST_LOOK
     return forest.links(nodes)
 
 

@@ -43,6 +43,29 @@ def test_links_connect_what_all_pairs_connect(spark, distance, tile_rows):
     assert [labels[value] for value in values] == [values[first] for first in plain_classes(values, distance)]
 
 
+def crowded_tile(loose_bits, size=2_000):
+    """Different fingerprints that agree in all but some bits, half of them as probes, under two signatures."""
+    values = np.array(random.Random(0).sample(range(1 << loose_bits), size)) | -1 << 63
+    return pa.table({"node": values, "signature": np.arange(size) // 2 % 5 // 4, "is_probe": np.arange(size) % 2 == 0})
+
+
+@pytest.mark.parametrize("loose_bits", [12, 18, 21, 24, 40])
+def test_a_crowded_tile_loses_no_link(loose_bits):
+    tile = crowded_tile(loose_bits)
+    values, signatures, is_probe = (column.to_numpy() for column in tile.columns)
+    meet = (signatures[:, None] == signatures) & is_probe[:, None] & ~is_probe
+    pairs = values[np.argwhere(meet & (np.bitwise_count(values[:, None] ^ values) <= 4))].tolist()
+    links = [tuple(link.values()) for link in pigeonhole._verify(tile, 4).to_pylist()]
+    assert smallest_reachable(values.tolist(), links) == smallest_reachable(values.tolist(), pairs)
+
+
+def test_near_copies_cost_comparisons_by_their_number_and_not_by_their_pairs(monkeypatch):
+    compared, count_bits = [], np.bitwise_count
+    monkeypatch.setattr(np, "bitwise_count", lambda values: compared.append(len(values)) or count_bits(values))
+    assert len(pigeonhole._verify(crowded_tile(14, 16_000), 4)) == 16_000 - 2
+    assert sum(compared) < 100 * 16_000
+
+
 def test_thresholds_are_the_cheapest_that_satisfy_the_pigeonhole_rule():
     costs = np.random.default_rng(0).random((3, 6, 50)).cumsum(axis=1)
     allowed = [choice for choice in product(range(-1, 5), repeat=3) if sum(choice) == 4 - 3 + 1]
