@@ -8,16 +8,17 @@ a literal becomes a slot. Slots also tally the text they have held, which later
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
+from math import inf
 from zlib import crc32
 
 from reelrank.llm.html_tokens import Block
 
 TEXT, PAGE = "#text", "#page"
 _LONGEST_GROUP = 4
-# How far alignment looks for the end of an optional run.
-_LOOKAHEAD = 32
 
 
 @dataclass(eq=False)
@@ -176,10 +177,12 @@ def _pair_up(own: list[Part], other: list[Part]) -> Iterator[tuple[Part | None,
         yield from zip(own, other)
         return
     own, other = _group_like(own, other), _group_like(other, own)
+    own_skip, other_skip = _distances(own, other), _distances(other, own)
     i = j = 0
     while i < len(own) and j < len(other):
-        own_skip, other_skip = _distance(own, i, other[j].label), _distance(other, j, own[i].label)
-        takes_own, takes_other = own_skip <= other_skip, own_skip == 0 or other_skip < own_skip
+        matches = own[i].label == other[j].label
+        takes_own = matches or own_skip(i, other[j].label) <= other_skip(j, own[i].label)
+        takes_other = matches or not takes_own
         yield own[i] if takes_own else None, other[j] if takes_other else None
         i, j = i + takes_own, j + takes_other
     yield from ((part, None) for part in own[i:])
@@ -200,6 +203,20 @@ def _group_like(parts: list[Part], model: list[Part]) -> list[Part]:
     return grouped
 
 
-def _distance(parts: list[Part], start: int, label: str) -> int:
-    ahead = parts[start : start + _LOOKAHEAD]
-    return next((steps for steps, part in enumerate(ahead) if part.label == label), _LOOKAHEAD)
+def _distances(parts: list[Part], opposite: list[Part]) -> Callable[[int, str], float]:
+    """How far it is from a position among siblings to the next one with a label; infinitely far if there is none.
+
+    Parts whose label the opposite list lacks do not count, as skipping them gives up no match.
+    """
+    places = {part.label: [] for part in opposite}
+    for at, part in enumerate(parts):
+        if part.label in places:
+            places[part.label].append(at)
+    passed = list(accumulate((part.label in places for part in parts), initial=0))
+
+    def distance(start: int, label: str) -> float:
+        found = places[label]
+        nearest = bisect_left(found, start)
+        return passed[found[nearest]] - passed[start] if nearest < len(found) else inf
+
+    return distance
