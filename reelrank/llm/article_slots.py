@@ -7,8 +7,10 @@ from collections.abc import Iterator
 from reelrank.llm.html_tokens import FURNITURE, HEADINGS
 from reelrank.llm.wrappers import TEXT, Part
 
-# A text that this many samples agree on belongs to the site's template.
-TEMPLATE_PAGES = 4
+# A text belongs to the site's template if this many different pages have it, and this share of those built alike.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.5
+# A text on this share of them stays in an article, but is too common to show where the article is.
+_COMMON_SHARE = 0.1
 _LANDMARKS = ("article", "main")
 # An article element's classes often name its topics, so only these words count against it.
 _OTHER_POSTS = frozenset("ad advert comment comments promo related reply sponsored".split())
@@ -23,13 +25,20 @@ _DOMINANT_SHARE, _LOOSE_SHARE = 0.5, 0.15
 def article_blocks(page: Part) -> list[int]:
     """The numbers, in order, of the article's blocks in a page that has been aligned with its host's wrapper."""
     _drop_furniture(page, _mean_chars(page), in_landmark=False)
-    path = _path_to_article(page)
+    alike = _pages_built_alike(page)
+    path = _path_to_article(page, alike)
     slots = list(_slots(path[-1]))
-    varying = [slot for slot in slots if not _is_template(slot)]
+    varying = [slot for slot in slots if not _is_fixed(slot, TEMPLATE_SHARE * alike)]
     # If little varies, the host's pages are copies of each other and its literals are the article.
     if 2 * sum(map(_mean_chars, varying)) > sum(map(_mean_chars, slots)):
         slots = varying
-    return sorted({number for slot in [*slots, *_headline(path)] for number in slot.blocks})
+    return sorted({number for slot in [*slots, *_headline(path, alike)] for number in slot.blocks})
+
+
+def content_of(page: Part) -> str:
+    """What a single page has in common with its copies: the structure and text beside its furniture, which it loses."""
+    _drop_furniture(page, _mean_chars(page), in_landmark=False)
+    return repr([(part.label, len(part.children), part.chars, part.literal) for part in page.walk()])
 
 
 def _drop_furniture(part: Part, page_chars: float, in_landmark: bool) -> None:
@@ -58,10 +67,10 @@ def _is_furniture(part: Part, page_chars: float, in_landmark: bool) -> bool:
     return not (may_be_frame and 2 * _mean_chars(part) > page_chars)
 
 
-def _path_to_article(page: Part) -> list[Part]:
+def _path_to_article(page: Part, alike: int) -> list[Part]:
     """The parts from the page down to the narrowest one that holds the article."""
     weights, path = {}, [page]
-    _weigh(page, weights)
+    _weigh(page, weights, alike)
     while path[-1].tag != "article" and path[-1].children:
         children = path[-1].children
         marked = [child for child in children if _has_landmark(child)]
@@ -80,21 +89,23 @@ def _has_landmark(part: Part) -> bool:
     return not part.repeated and (part.tag in _LANDMARKS or any(map(_has_landmark, part.children)))
 
 
-def _weigh(part: Part, weights: dict[Part, float]) -> float:
+def _weigh(part: Part, weights: dict[Part, float], alike: int) -> float:
     if part.label == TEXT:
-        weight = (part.chars - part.link_chars) / part.pages * (_TEMPLATE_WEIGHT if _is_template(part) else 1)
+        is_common = _is_fixed(part, _COMMON_SHARE * alike)
+        weight = (part.chars - part.link_chars) / part.pages * (_TEMPLATE_WEIGHT if is_common else 1)
     else:
         is_record = part.repeated and not part.is_group and part.tag not in _CONTENT and len(part.children) > 1
-        weight = sum([_weigh(child, weights) for child in part.children]) * (_RECORD_WEIGHT if is_record else 1)
+        weight = sum([_weigh(child, weights, alike) for child in part.children]) * (_RECORD_WEIGHT if is_record else 1)
     weights[part] = weight
     return weight
 
 
-def _headline(path: list[Part]) -> list[Part]:
+def _headline(path: list[Part], alike: int) -> list[Part]:
     """The slots of the article's top heading or, if it has none, of the nearest one that is not the site's name."""
+    common = _COMMON_SHARE * alike
     for part in reversed(path):
         for heading in (inner for inner in part.walk() if inner.tag == "h1"):
-            if slots := [slot for slot in _slots(heading) if part is path[-1] or not _is_template(slot)]:
+            if slots := [slot for slot in _slots(heading) if part is path[-1] or not _is_fixed(slot, common)]:
                 return slots
     return []
 
@@ -107,5 +118,15 @@ def _mean_chars(part: Part) -> float:
     return sum(slot.chars / slot.pages for slot in _slots(part))
 
 
-def _is_template(slot: Part) -> bool:
-    return slot.literal is not None and slot.pages >= TEMPLATE_PAGES
+def _pages_built_alike(page: Part) -> int:
+    """How many of the host's pages fill this page's longest varying slot, since a host may have several layouts."""
+    return _host_pages(max((slot for slot in _slots(page) if slot.literal is None), key=_mean_chars, default=page))
+
+
+def _is_fixed(slot: Part, min_pages: float) -> bool:
+    return slot.literal is not None and _host_pages(slot) >= max(TEMPLATE_PAGES, min_pages)
+
+
+def _host_pages(part: Part) -> int:
+    """The wrapper's count of pages for a part of an aligned page, without the one that the page brought along."""
+    return part.pages - 1

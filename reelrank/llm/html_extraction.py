@@ -1,8 +1,9 @@
 """The main text of web pages, found through a wrapper that is inferred for each host from all its pages.
 
-Tasks first add up the pages that have the same structure. A host's structures are then aligned in several lanes, and
-the lanes with each other, so no task gets all of a large host. The order of alignment follows from the structures
-alone, which makes a wrapper independent of partitioning. Finally each page is matched against its host's wrapper.
+Of each group of copies one page's pattern is kept, and tasks add up those that have the same structure. A host's
+structures are then aligned in several lanes, and the lanes with each other, so no task gets all pages of a large host.
+The order of alignment follows from the structures alone, which makes a wrapper independent of partitioning. Finally
+each page is matched against its host's wrapper.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_intdigest, xxh128_digest
 
-from reelrank.llm.article_slots import article_blocks
+from reelrank.llm.article_slots import article_blocks, content_of
 from reelrank.llm.columns import clean_text, computed, spare_name, with_fields
 from reelrank.llm.html_tokens import tokenize
 from reelrank.llm.wrappers import Part, align, expression, from_json, page_pattern, prune, to_json
@@ -35,10 +36,13 @@ _PATTERNS = "host string, lane long, turn long, wrapper string"
 def infer_wrappers(pages: DataFrame, *, url: str = "url", html: str = "html") -> DataFrame:
     """For each ``host``: its ``wrapper`` as JSON, the same as a readable ``expression``, and ``n_pages``.
 
-    Pages whose URL is null or has no host take no part. Null HTML is an empty page, and repeated rows count each time.
+    Pages whose URL is null or has no host take no part. Null HTML is an empty page. Copies count as one page,
+    also if they differ in furniture such as menus and adverts.
     """
     samples = pages.select(_host(url).alias("host"), clean_text(html).alias("html")).dropna(subset="host")
-    lanes = _align_lanes(samples.mapInArrow(_tally_structures, _PATTERNS))
+    patterns = with_fields(samples, computed(_page_patterns, "content binary, pattern string", F.col("html")))
+    different = patterns.groupBy("host", "content").agg(F.min("pattern").alias("pattern")).drop("content")
+    lanes = _align_lanes(different.mapInArrow(_tally_structures, _PATTERNS))
     wrappers = materialize(_align_lanes(lanes).select("host", "wrapper"))
 
     def describe(texts: pa.Array) -> dict:
@@ -83,14 +87,21 @@ def _host(url: str) -> Column:
     return F.nullif(host, F.lit(""))
 
 
+def _page_patterns(pages: pa.Array) -> dict:
+    contents, patterns = [], []
+    for html in pages.to_pylist():
+        pattern, _ = page_pattern(tokenize(html))
+        prune(pattern, MAX_PARTS)
+        patterns.append(to_json(pattern))
+        contents.append(xxh128_digest(content_of(pattern)))
+    return {"content": contents, "pattern": patterns}
+
+
 def _tally_structures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def tallies() -> Iterator[tuple]:
         patterns = {}
-        for host, html in _rows(batches):
-            pattern, _ = page_pattern(tokenize(html))
-            prune(pattern, MAX_PARTS)
-            for part in pattern.walk():
-                part.blocks = []
+        for host, stored in _rows(batches):
+            pattern = from_json(stored)
             structure = xxh64_intdigest(expression(pattern, literals=False)) >> 1
             key = host, structure % _LANES, structure
             if key in patterns:
