@@ -24,12 +24,11 @@ from reelrank.llm.wrappers import Part, align, expression, from_json, page_patte
 from reelrank.operators.joins import lookup_join
 from reelrank.sources.scratch import materialize
 
-# A wrapper forgets its rarest parts beyond this size. A page that has them is judged by its own text there.
-MAX_PARTS = 2_000
 # Wrappers of up to this size in total are broadcast, so that the pages stay where they are.
 BROADCAST_BYTES = 32 << 20
 _LANES = 32
-_PATTERNS_AT_ONCE = 256
+# A task passes patterns on when those that it holds are longer than this as JSON.
+_HELD_CHARS = 1 << 20
 _PATTERNS = "host string, lane long, turn long, wrapper string"
 
 
@@ -71,6 +70,7 @@ def extract_main_text(
     replaced. No rows give no rows.
     """
     wrappers = (infer_wrappers(pages, url=url, html=html) if wrappers is None else wrappers).select("host", "wrapper")
+    wrappers = with_fields(wrappers, computed(_pruned, "wrapper string", F.col("wrapper")))
     size = wrappers.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0
     keyed = pages.select(F.struct("*").alias("page"), _host(url).alias("host"))
     if size <= broadcast_bytes:
@@ -91,7 +91,6 @@ def _page_patterns(pages: pa.Array) -> dict:
     contents, patterns = [], []
     for html in pages.to_pylist():
         pattern, _ = page_pattern(tokenize(html))
-        prune(pattern, MAX_PARTS)
         patterns.append(to_json(pattern))
         contents.append(xxh128_digest(content_of(pattern)))
     return {"content": contents, "pattern": patterns}
@@ -99,7 +98,7 @@ def _page_patterns(pages: pa.Array) -> dict:
 
 def _tally_structures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def tallies() -> Iterator[tuple]:
-        patterns = {}
+        patterns, sizes, held = {}, {}, 0
         for host, stored in _rows(batches):
             pattern = from_json(stored)
             structure = xxh64_intdigest(expression(pattern, literals=False)) >> 1
@@ -107,8 +106,11 @@ def _tally_structures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             if key in patterns:
                 align(pattern, patterns.pop(key))
             patterns[key] = pattern
-            if len(patterns) > _PATTERNS_AT_ONCE:
+            held += len(stored) - sizes.get(key, 0)
+            sizes[key] = len(stored)
+            while held > _HELD_CHARS:
                 stalest = next(iter(patterns))
+                held -= sizes.pop(stalest)
                 yield *stalest, patterns.pop(stalest)
         yield from ((*key, pattern) for key, pattern in patterns.items())
 
@@ -128,11 +130,26 @@ def _align_lanes(patterns: DataFrame) -> DataFrame:
 
 
 def _aligned(patterns: Iterator[Part]) -> Part:
-    wrapper = next(patterns)
-    for pattern in patterns:
-        align(wrapper, pattern)
-        prune(wrapper, MAX_PARTS)
-    return wrapper
+    """Align in pairs, then pairs of pairs and so on, so that a growing wrapper is not gone through for each pattern."""
+    waiting = []
+    for count, pattern in enumerate(patterns, 1):
+        waiting.append(pattern)
+        while len(waiting) > count.bit_count():
+            align(waiting[-2], waiting.pop())
+    while len(waiting) > 1:
+        align(waiting[-2], waiting.pop())
+    return waiting[0]
+
+
+def _pruned(wrappers: pa.Array) -> dict:
+    """Wrappers without what concerns one page only, as each of them travels with all pages of its host."""
+
+    def pruned(stored: str) -> str:
+        wrapper = from_json(stored)
+        prune(wrapper)
+        return to_json(wrapper)
+
+    return {"wrapper": [stored and pruned(stored) for stored in wrappers.to_pylist()]}
 
 
 def _extract(pages: pa.Array, wrappers: pa.Array) -> dict:
@@ -156,6 +173,14 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-    for _, some in groupby(enumerate(rows), lambda numbered: numbered[0] // _PATTERNS_AT_ONCE):
-        columns = zip(*[(host, lane, turn, to_json(pattern)) for _, (host, lane, turn, pattern) in some])
+    def some() -> Iterator[tuple]:
+        held = 0
+        for *key, pattern in rows:
+            stored = to_json(pattern)
+            yield *key, stored
+            held += len(stored)
+            if held > _HELD_CHARS:
+                return
+
+    while columns := list(zip(*some())):
         yield pa.record_batch([pa.array(column) for column in columns], ["host", "lane", "turn", "wrapper"])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import accumulate
@@ -102,12 +103,16 @@ def align(target: Part, sample: Part, *, grow: bool = True) -> None:
     target.children = merged
 
 
-def prune(wrapper: Part, max_parts: int) -> None:
-    """Forget the parts seen on the fewest pages, until at most ``max_parts`` are left."""
-    seen = sorted((part.pages for part in wrapper.walk()), reverse=True)
-    if len(seen) > max_parts:
+def prune(wrapper: Part, whole_up_to: int = 0) -> None:
+    """Forget the parts of a finished wrapper that are on one page only and share their label with no sibling.
+
+    They tell that page nothing but its own tallies. All others stay, however many they are, and so does the whole
+    wrapper of a single page or one with at most ``whole_up_to`` parts.
+    """
+    if wrapper.pages > 1 and sum(1 for _ in wrapper.walk()) > whole_up_to:
         for part in wrapper.walk():
-            part.children = [child for child in part.children if child.pages > seen[max_parts]]
+            labels = Counter(child.label for child in part.children)
+            part.children = [child for child in part.children if child.pages > 1 or labels[child.label] > 1]
 
 
 def expression(part: Part, literals: bool = True) -> str:
@@ -168,7 +173,11 @@ def _is_repeat(run: list[Part], following: list[Part]) -> bool:
 def _as_one(run: list[Part]) -> Part:
     if len(run) == 1:
         return run[0]
-    return Part(f"({' '.join(part.label for part in run)})", run, pages=max(part.pages for part in run))
+    return Part(_group_label(run), run, pages=max(part.pages for part in run))
+
+
+def _group_label(run: list[Part]) -> str:
+    return f"({' '.join([part.label for part in run])})"
 
 
 def _pair_up(own: list[Part], other: list[Part]) -> Iterator[tuple[Part | None, Part | None]]:
@@ -176,6 +185,41 @@ def _pair_up(own: list[Part], other: list[Part]) -> Iterator[tuple[Part | None,
     if [part.label for part in own] == [part.label for part in other]:
         yield from zip(own, other)
         return
+    i = j = 0
+    for own_at, other_at in _anchors(own, other):
+        yield from _pair_by_label(own[i:own_at], other[j:other_at])
+        yield own[own_at], other[other_at]
+        i, j = own_at + 1, other_at + 1
+    yield from _pair_by_label(own[i:], other[j:])
+
+
+def _anchors(own: list[Part], other: list[Part]) -> list[tuple[int, int]]:
+    """The positions, in order, of siblings that have a label and a text in common. Where they cross, more text wins.
+
+    Labels alone would pass over a fixed text amid irregular blocks in favour of nearer matches.
+    """
+    own_places, other_places, shared = _literal_places(own), _literal_places(other), Counter()
+    for key in own_places.keys() & other_places.keys():
+        shared[own_places[key], other_places[key]] += key[-1]
+    anchors = [(-1, -1), (len(own), len(other))]
+    for i, j in sorted(shared, key=lambda pair: (-shared[pair], pair)):
+        at = bisect_left(anchors, (i, j))
+        if anchors[at - 1][0] < i < anchors[at][0] and anchors[at - 1][1] < j < anchors[at][1]:
+            anchors.insert(at, (i, j))
+    return anchors[1:-1]
+
+
+def _literal_places(parts: list[Part]) -> dict[tuple[str, int, int], int]:
+    """By label, literal and its length: the position of the sibling that holds it, if only one does."""
+    places = {}
+    for at, part in enumerate(parts):
+        for slot in part.walk():
+            if slot.literal is not None:
+                places.setdefault((part.label, slot.literal, slot.chars // slot.pages), set()).add(at)
+    return {key: found.pop() for key, found in places.items() if len(found) == 1}
+
+
+def _pair_by_label(own: list[Part], other: list[Part]) -> Iterator[tuple[Part | None, Part | None]]:
     own, other = _group_like(own, other), _group_like(other, own)
     own_skip, other_skip = _distances(own, other), _distances(other, own)
     i = j = 0
@@ -197,7 +241,7 @@ def _group_like(parts: list[Part], model: list[Part]) -> list[Part]:
     grouped, at = [], 0
     while at < len(parts):
         runs = (parts[at : at + length] for length in range(_LONGEST_GROUP, 1, -1))
-        run = next((run for run in runs if _as_one(run).label in groups), [parts[at]])
+        run = next((run for run in runs if _group_label(run) in groups), [parts[at]])
         grouped.append(_as_one(run))
         at += len(run)
     return grouped
