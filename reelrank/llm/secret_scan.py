@@ -36,7 +36,20 @@ _SENSITIVE = re.compile(
     r"passw|passphrase|pwd|secret|token|key|credential|bearer|auth|://[\w.-]{1,64}:", re.ASCII | re.IGNORECASE
 )
 _REACH = 32
-_CANDIDATE = re.compile(r"[\w+/~!#$%^&*-][\w+/~!#$%^&*.-]{14,}[\w+/~!#$%^&*-]={0,2}", re.ASCII)
+# The letter of an escaped line break or tab does not start a candidate.
+_CANDIDATE = re.compile(r"[\w+/~!#$%^&*-](?<!\\[nrt])[\w+/~!#$%^&*.-]{14,}[\w+/~!#$%^&*-]={0,2}", re.ASCII)
+# What only leads up to a value, and does not count towards the reach. The pairs are escapes and string prefixes.
+_OPENING_PAIR = re.compile(r"""\\[nrt]|\b[bru]["']""")
+_OPENING = "\"'`\\([{|>-" + "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
+# What separates the items of a list, or the lines of one value.
+_BETWEEN_ITEMS = re.compile(
+    r"""(?: \\[nrt] | [\s"'`\\,;+(\[{-] | [)\]}]++(?=,)
+    | (?<=["'])[\w+/.=-]++(?=\\?["'])  # A short item.
+    | [bru]{1,2}(?=["'])               # A string's prefix.
+    | (?:\#|//)[^\n]*+                 # A comment.
+    )*+""",
+    re.ASCII | re.VERBOSE,
+)
 _WORTH_SCANNING = f"(?i:{_SENSITIVE.pattern})|{_ACCESS_KEY.pattern}|{_HEX.pattern}"
 _CONTEXT_CHARS = 512
 _SPANS = "spans array<struct<kind: string, start: long, end: long, novelty: double>>"
@@ -100,7 +113,8 @@ def find_secrets(
     - assign: a value of 12 or more characters assigned to a password, secret, token or API key;
     - access: AKIA and 14 or more capitals or digits;
     - hex: 16 or more lower-case hexadecimal digits;
-    - novel: 16 or more characters shortly after a sensitive word, whose ``novelty`` is at least ``min_novelty``.
+    - novel: 16 or more characters shortly after a sensitive word, or further on in a list or block that starts so,
+      whose ``novelty`` is at least ``min_novelty``.
 
     Spans of different kinds may overlap. ``identifiers``, such as `frequent_identifiers`, prime the compressor beside
     common programming words. Texts of any length are scanned whole, and a null or empty one has no spans. Every row
@@ -151,11 +165,13 @@ def _scan(texts: pa.Array, identifiers: Sequence[str], min_novelty: float) -> It
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Long strings that follow a sensitive word, or that go on from one such on the next line, as in a key file."""
-    last_end = None
+    """Long strings that follow a sensitive word, or that go on from one such, as in a list of keys or a key file."""
+    last_end, is_sensitive = 0, False
     for match in _CANDIDATE.finditer(text):
-        lead = text[max(0, match.start() - _REACH) : match.start()]
-        goes_on = last_end == match.start() - len(lead) + len(lead.rstrip("\r\n"))
-        if goes_on or _SENSITIVE.search(lead.rstrip().rpartition("\n")[2]):
-            last_end = match.end()
+        gap = text[last_end : match.start()]
+        if not (is_sensitive and _BETWEEN_ITEMS.fullmatch(gap)):
+            lead_end = last_end + len(_OPENING_PAIR.sub("  ", gap).rstrip(_OPENING))
+            is_sensitive = bool(_SENSITIVE.search(text[max(0, lead_end - _REACH) : lead_end].rpartition("\n")[2]))
+        last_end = match.end()
+        if is_sensitive:
             yield match.span()
