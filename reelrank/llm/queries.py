@@ -111,13 +111,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the secrets in each document, with counts and a digest of those that have a known shape."""
+    """List the secrets in each document, with counts and a digest of those that have a known shape.
+
+    Each is listed as its whole match, so an assignment starts at its name.
+    """
     docs = read_table(spark, data_dir, "documents")
 
     def spans_of(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    return secret_scan.find_secrets(docs, secret_scan.frequent_identifiers(docs)).select(
+    def whole_match(span: Column) -> Column:
+        order = F.array_position(F.lit([*secret_scan.PATTERN_KINDS, secret_scan.NOVEL]), span["kind"])
+        fields = {"start": span["match_start"], "order": order, "kind": span["kind"], "end": span["end"]}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    found = secret_scan.find_secrets(docs, secret_scan.frequent_identifiers(docs))
+    return found.withColumn("spans", F.sort_array(F.transform("spans", whole_match))).select(
         "doc_id",
         *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERN_KINDS),
         F.sha2(_listed(spans_of(*secret_scan.PATTERN_KINDS), "kind", "start", "end"), 256).alias("base_sha256"),

@@ -52,7 +52,7 @@ _BETWEEN_ITEMS = re.compile(
 )
 _WORTH_SCANNING = f"(?i:{_SENSITIVE.pattern})|{_ACCESS_KEY.pattern}|{_HEX.pattern}"
 _CONTEXT_CHARS = 512
-_SPANS = "spans array<struct<kind: string, start: long, end: long, novelty: double>>"
+_SPANS = "spans array<struct<kind: string, start: long, end: long, novelty: double, match_start: long>>"
 
 # Words of which identifiers and placeholder values are commonly made.
 _IDENTIFIER_WORDS = """
@@ -116,6 +116,9 @@ def find_secrets(
     - novel: 16 or more characters shortly after a sensitive word, or further on in a list or block that starts so,
       whose ``novelty`` is at least ``min_novelty``.
 
+    A span covers the secret alone. ``match_start`` is where its whole match begins: at the name for an assignment, and
+    at ``start`` for the other kinds.
+
     Spans of different kinds may overlap. ``identifiers``, such as `frequent_identifiers`, prime the compressor beside
     common programming words. Texts of any length are scanned whole, and a null or empty one has no spans. Every row
     stays, also a repeated one; a column called ``spans`` is replaced. No rows give no rows.
@@ -153,14 +156,17 @@ def _scan(texts: pa.Array, identifiers: Sequence[str], min_novelty: float) -> It
     meter = NoveltyMeter(identifiers)
     for row in np.flatnonzero(pc.match_substring_regex(texts, _WORTH_SCANNING)).tolist():
         text = texts[row].as_py()
-        places = [("assign", match.span(2)) for match in _ASSIGNMENT.finditer(text) if len(match[2]) >= _MIN_ASSIGNED]
-        places += [("access", match.span()) for match in _ACCESS_KEY.finditer(text)]
-        places += [("hex", match.span()) for match in _HEX.finditer(text)]
-        spans = [{"kind": kind, "start": start, "end": end} for kind, (start, end) in places]
+        places = [("assign", match, 2) for match in _ASSIGNMENT.finditer(text) if len(match[2]) >= _MIN_ASSIGNED]
+        places += [("access", match, 0) for match in _ACCESS_KEY.finditer(text)]
+        places += [("hex", match, 0) for match in _HEX.finditer(text)]
+        spans = [
+            {"kind": kind, "start": match.start(secret), "end": match.end(), "match_start": match.start()}
+            for kind, match, secret in places
+        ]
         candidates = list(_candidates(text))
         for (start, end), novelty in zip(candidates, meter.novelties(text, candidates)):
             if novelty >= min_novelty:
-                spans.append({"kind": NOVEL, "start": start, "end": end, "novelty": novelty})
+                spans.append({"kind": NOVEL, "start": start, "end": end, "novelty": novelty, "match_start": start})
         yield row, text, sorted(spans, key=lambda span: span["start"])
 
 

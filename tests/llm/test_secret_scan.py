@@ -30,10 +30,11 @@ def random_key(seed, length=32):
     return "".join(random.Random(seed).choices(string.ascii_letters + string.digits, k=length))
 
 
-def plain_patterns(text):
+def plain_patterns(text, group=2):
     text = text or ""
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 12]
+    matches = re.finditer(assign, text, re.I | re.A)
+    found = [("assign", *match.span(group)) for match in matches if len(match[2]) >= 12]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16]
     return sorted(found, key=lambda span: span[1])
@@ -108,10 +109,16 @@ def test_redaction_changes_nothing_else(spark):
     assert redact_secrets(documents(spark, [])).count() == find_secrets(documents(spark, [])).count() == 0
 
 
+def test_query_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    documents(spark, [f"é token = '{'0a' * 8}' API_KEY:AKIA{'Z' * 14}"]).write.parquet(f"{tmp_path}/documents.parquet")
+    [row] = queries.document_secrets(spark, tmp_path).collect()
+    assert row[1:5] == (2, 1, 1, sha256(b"assign:2:27,hex:11:27,assign:29:55,access:37:55").hexdigest())
+
+
 def test_query_equals_plain_matching_and_leaves_clean_documents_alone(spark, larger_sample_dir):
     rows = by_id(queries.document_secrets(spark, larger_sample_dir))
     for row, doc in zip(rows, stored(larger_sample_dir, "documents"), strict=True):
-        spans = plain_patterns(doc["text"])
+        spans = plain_patterns(doc["text"], group=0)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
