@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from reelrank.operators import alternation, tuning
 from reelrank.operators.ratings import split_by_pair
 from reelrank.operators.training import AlsParams, fit
-from reelrank.session import shared_dir, side_by_side
-from reelrank.sources import files
+from reelrank.session import side_by_side
 from reelrank.sources.output import Output
 from reelrank.sources.scratch import Rewritten, materialize
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
 @pytest.fixture
@@ -50,3 +49,17 @@ def test_many_vectors_are_written_after_every_iteration(ratings, monkeypatch):
 
     assert rows_of(fit(ratings, params).movies) == expected
     assert len(written) == 2
+
+
+def test_large_folds_take_turns_and_leave_no_scratch_tables(spark, ratings, tmp_path, out_dir, monkeypatch):
+    scratch = tmp_path / "reelrank-scratch"
+    run, threads = alternation.Alternation.run, set()
+    monkeypatch.setattr(tuning, "_SIDE_BY_SIDE_NUMBERS", 100, raising=False)
+    monkeypatch.setattr(alternation.Alternation, "run", lambda *args: threads.add(threading.get_ident()) or run(*args))
+
+    training, grid = split_by_pair(ratings, folds=2).where("is_train"), tuning.Grid((2,), (0.1,), (1,))
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            assert tuning.cross_validate(training, grid, Output(spark, out_dir), folds=2).count() == 1
+    assert threads == {threading.get_ident()}
+    assert scratch.is_dir() and not any(scratch.iterdir())
