@@ -13,6 +13,8 @@ from reelrank.kernels.measures import MARGIN, Measure
 SCORE_SCALE = 1e9
 TILE_SIZE = 512
 _SMALLEST_CELL = 64
+# The most pairs whose two vectors are gathered at a time.
+_PAIRS_PER_STEP = 1 << 14
 
 
 def cell_count(candidates: int, piece_size: int, measure: Measure) -> int:
@@ -124,8 +126,10 @@ class Tiles:
                 scores, needed = screen(rows, start, stop), measure.screen_level(level[rows])
                 improved = np.flatnonzero(scores.max(axis=1) > needed)
                 row, column = np.divmod(np.flatnonzero(scores[improved] > needed[improved, None]), stop - start)
-                rows, at = rows[improved[row]], start + column
-                lists.offer(rows, self._ids[at], measure.closeness(queries[rows], self._vectors[at]))
+                for first in range(0, len(row), _PAIRS_PER_STEP):
+                    step = slice(first, first + _PAIRS_PER_STEP)
+                    asking, at = rows[improved[row[step]]], start + column[step]
+                    lists.offer(asking, self._ids[at], measure.closeness(queries[asking], self._vectors[at]))
 
     def _locate(self, rows: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The (row, id) pairs whose id is in this shard, as rows and positions, ordered by position."""
@@ -142,7 +146,9 @@ class Shard(Tiles):
         points = measure.points(vectors)
         cell_size = TILE_SIZE if measure.weighted else min(TILE_SIZE, max(_SMALLEST_CELL, math.isqrt(len(ids))))
         self._centres = place_centres(points, cell_count(len(ids), cell_size, measure))
-        super().__init__(ids, vectors, nearest_centre(points, self._centres), measure)
+        cells = nearest_centre(points, self._centres)
+        del points
+        super().__init__(ids, vectors, cells, measure)
         self._clearance = np.zeros((len(self._centres), len(self._centres)))
         for depth, start, stop in self._tiles:
             cell = self._cells[start]
