@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from reelrank.kernels.arrays import to_matrix
 from reelrank.kernels.cells import SAMPLE_PER_CELL, nearest_centre, place_centres
 from reelrank.kernels.measures import Measure
 from reelrank.kernels.shard import Shard, Shortlists, cell_ceilings, cell_count, entry_level
-from reelrank.operators.joins import lookup_join
+from reelrank.operators.joins import ROWS_PER_TASK, lookup_join
 from reelrank.operators.ordering import number_rows
 from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
@@ -38,8 +39,10 @@ SCORES_PER_STEP = 1 << 21
 
 _LOWEST_IDS = 1_024
 _QUERIES_PER_STEP = 2_048
-# A copy of a shard takes a visitor per four candidates; 32 excluded ids weigh as much as one visitor.
-_CANDIDATES_PER_VISIT, _BARRED_PER_VISIT = 4, 32
+# A copy of a shard takes a visitor per four candidates.
+_CANDIDATES_PER_VISIT = 4
+# Where visitors stream past a shard, a copy takes up to so many per candidate, as long as each core gets two copies.
+_VISITS_PER_CANDIDATE, _COPIES_PER_CORE = 4, 2
 MATCHES = pa.schema(
     {"query_id": pa.int64(), "k": pa.int32(), "rank": pa.int32(), "item_id": pa.int64(), "closeness": pa.float64()}
 )
@@ -150,7 +153,8 @@ class ShardedIndex(VectorIndex):
         home = F.when(F.col("weight") > 0, F.col("cell"))
         queries = materialize(self._place(queries).select(*queries.columns, home.alias("home")))
         if exclude is not None:
-            exclude = materialize(lookup_join(exclude, self._items.select("item_id", "shard"), "item_id"))
+            placed = lookup_join(exclude.dropna(), self._items.select("item_id", "shard"), "item_id")
+            exclude = materialize(placed.groupBy("query_id", "shard").agg(F.collect_set("item_id").alias("barred")))
         first_visits = queries.withColumnRenamed("home", "shard").dropna(subset="shard")
         at_home = materialize(self._visit(first_visits, exclude))
         further_visits = self._route(self._with_floors(queries, at_home, exclude))
@@ -175,6 +179,8 @@ class ShardedIndex(VectorIndex):
 
         A query of weight 0 has no home. It ties with every candidate, so the lowest ids give it its floor.
         """
+        if exclude is not None:
+            exclude = exclude.select("query_id", F.explode("barred").alias("item_id"))
         matches = at_home.union(self._lowest_ids._matches(queries.where(F.isnull("home")), exclude))
         joined = queries.join(matches.where(F.col("rank") == F.col("k")), ["query_id", "k"], "left")
         floors = {"floor": F.coalesce("closeness", "floor"), "floor_id": F.coalesce("item_id", "floor_id")}
@@ -200,14 +206,39 @@ class ShardedIndex(VectorIndex):
         return visits.where(worthwhile).select(*queries.columns, "shard")
 
     def _visit(self, visits: DataFrame, exclude: DataFrame | None) -> DataFrame:
-        measure = self._measure
-        if exclude is not None:
-            visits = _bar(visits, exclude, ["query_id", "shard"])
+        """The matches of each visit in its ``shard``. ``exclude`` lists the ``barred`` ids per query and shard.
 
-        def answer(visitors: pa.Table, items: pa.Table) -> Iterator[pa.RecordBatch]:
-            return _answer(_shard(items, measure), visitors)
+        A task reads a copy of a shard and then its visitors, each preceded by its list, a batch at a time. Visitors
+        thus take no memory to speak of, and a shard is copied only to share out the work.
+        """
+        measure, spark, size = self._measure, visits.sparkSession, self._shard_size
+        loads = visits.groupBy("shard").count().collect()
+        n_visits = sum(load for _, load in loads)
+        even_share = n_visits / (_COPIES_PER_CORE * spark.sparkContext.defaultParallelism)
+        per_copy = min(max(even_share, size / _CANDIDATES_PER_VISIT), size * _VISITS_PER_CANDIDATE)
+        numbers, loads = np.array(sorted(loads), np.int64).reshape(-1, 2).T
+        copies = np.ceil(loads / per_copy).astype(np.int64)
+        shards = spark.createDataFrame(pa.table({"shard": numbers, "copies": copies, "last_copy": copies.cumsum()}))
+
+        def to_copy(rows: DataFrame, nth: Column) -> DataFrame:
+            copy = (F.col("last_copy") - F.col("nth")).cast("int").alias("copy")
+            return rows.join(F.broadcast(shards), "shard").withColumn("nth", nth).select(*rows.columns, copy)
 
-        return visit_shards(visits, self._items.select("shard", "item_id", "features"), self._shard_size, answer)
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _answer_copies(batches, measure)
+
+        visitors = visits.select("shard", "query_id", "k", "features", "barred", "floor", "floor_id")
+        if exclude is not None:
+            visitors = visitors.unionByName(exclude, allowMissingColumns=True)
+        visitors = to_copy(visitors, F.pmod(F.xxhash64("query_id"), "copies"))
+        every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+        candidates = to_copy(self._items.select("shard", "item_id", "features"), every_copy)
+        rows = candidates.withColumn("run", 2 * F.col("copy")).unionByName(
+            visitors.withColumn("run", 2 * F.col("copy") + 1), allowMissingColumns=True
+        )
+        tasks = max(task_count(spark), min(int(copies.sum()), n_visits // ROWS_PER_TASK))
+        rows = rows.repartitionById(tasks, "copy").drop("copy").sortWithinPartitions("run", "query_id", "k")
+        return rows.mapInArrow(answer, from_arrow_schema(MATCHES))
 
 
 def visit_shards(
@@ -218,8 +249,7 @@ def visit_shards(
     A busy shard is copied, so that no task gets too many visitors.
     """
     tasks = task_count(visits.sparkSession)
-    weight = 1 + F.size("barred") / _BARRED_PER_VISIT if "barred" in visits.columns else F.lit(1)
-    copies = F.greatest(F.ceil(F.sum(weight) * _CANDIDATES_PER_VISIT / shard_size), F.lit(min_copies))
+    copies = F.greatest(F.ceil(F.count("*") * _CANDIDATES_PER_VISIT / shard_size), F.lit(min_copies))
     shards = visits.groupBy("shard").agg(copies.alias("copies"))
     # Numbering the copies of all shards in one sequence deals them out evenly. It takes a row per shard.
     shards = materialize(shards.withColumn("last_copy", F.sum("copies").over(Window.orderBy("shard"))))
@@ -272,11 +302,38 @@ def _shard(items: pa.Table, measure: Measure) -> Shard:
     return Shard(items["item_id"].to_numpy(), measure.prepare(to_matrix(items["features"])), measure)
 
 
-def _answer(shard: Shard, queries: pa.Table | pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _answer_copies(batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:
+    """The matches in rows sorted by ``run``. An even run is a shard, and the next one its visitors and their lists."""
+
+    def pieces() -> Iterator[pa.Table]:
+        for batch in batches:
+            starts = np.unique(batch["run"].to_numpy(), return_index=True)[1]
+            yield from (pa.Table.from_batches([batch[start:end]]) for start, end in pairwise([*starts, len(batch)]))
+
+    for run, tables in groupby(pieces(), key=lambda rows: rows["run"][0].as_py()):
+        if run % 2 == 0:
+            shard = None  # Frees the last shard before the next is built.
+            shard = _shard(pa.concat_tables(rows.select(["item_id", "features"]) for rows in tables), measure)
+            continue
+        last_list = []  # Its query may come in the next batch.
+        for rows in tables:
+            excluded = pa.concat_tables([*last_list, rows.filter(rows["k"].is_null())])
+            yield from _answer(shard, rows.filter(rows["k"].is_valid()), excluded)
+            last_list = [excluded[-1:]]
+
+
+def _answer(
+    shard: Shard, queries: pa.Table | pa.RecordBatch, excluded: pa.Table | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The matches of some queries. ``excluded`` has further ``barred`` ids, in at most one row per ``query_id``."""
     for k in pc.unique(queries["k"]).to_pylist():
         for step in steps(queries.filter(pc.equal(queries["k"], k)), _QUERIES_PER_STEP):
             lists = Shortlists(k, step["floor"].to_numpy(), step["floor_id"].to_numpy())
-            barred_rows = np.repeat(np.arange(len(step)), pc.list_value_length(step["barred"]).to_numpy())
-            vectors = shard.measure.prepare(to_matrix(step["features"]))
-            shard.search(vectors, lists, barred_rows, pc.list_flatten(step["barred"]).to_numpy())
+            barred = [step["barred"]]
+            if excluded is not None:
+                barred.append(excluded["barred"].take(pc.index_in(step["query_id"], excluded["query_id"])))
+            lengths = (pc.list_value_length(ids).fill_null(0).to_numpy() for ids in barred)
+            barred_rows = np.concatenate([np.repeat(np.arange(len(step)), length) for length in lengths])
+            barred_ids = np.concatenate([pc.list_flatten(ids).to_numpy() for ids in barred])
+            shard.search(shard.measure.prepare(to_matrix(step["features"])), lists, barred_rows, barred_ids)
             yield match_rows(step["query_id"].to_numpy(), lists)

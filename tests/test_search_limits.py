@@ -23,3 +23,17 @@ def test_a_tile_that_beats_every_floor_takes_little_memory():
     assert peak < 60e6
     best = np.argsort(-queries @ clustered_vectors(512).T)[:, :10]
     assert lists.settle()[1].tolist() == best.ravel().tolist()
+
+
+def test_visitors_and_their_exclusions_stream_past_a_shard_in_batches(spark):
+    items, queries = spread(90, 3), spread(25, 3, seed=1)
+    pairs = [(query, item) for query in queries for item in items if (query + item) % 3 == 0 and query % 5]
+    exclude = spark.createDataFrame(pairs * 2, "a bigint, b bigint")
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        index = build_index(frame(spark, items), "movie_id", DOT, shard_size=30)
+        found = index.search(frame(spark, queries), "movie_id", 12, exclude=exclude)
+        plan = final_plan(found)
+        assert_matches(found, brute_force_search(queries, items, DOT, 12, set(pairs)))
+
+    assert not any(node in plan for node in ("collect_set", "FlatMapCoGroups"))
