@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import has_ids
 from reelrank.functions.text import genre_set, release_decade
 from reelrank.operators.catalog import genre_sets
-from reelrank.operators.joins import lookup_join
+from reelrank.operators.joins import lookup_join, spread_by, tasks_for
 from reelrank.operators.ordering import top_k
 from reelrank.operators.ratings import current, usable
 
@@ -68,14 +68,24 @@ def best_rated(ratings: DataFrame, movies: DataFrame, count: int, min_raters: in
 
 
 def user_tastes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per user and genre: the ratings, their mean, and their ``share`` of all the user's ratings."""
+    """Per user and genre: the ratings, their mean, and their ``share`` of all the user's ratings.
+
+    A user's ratings meet before they are unfolded by genre, so that a task holds the sums of its own users only.
+    """
     ratings = usable(ratings)
-    by_genre = lookup_join(ratings, genre_sets(movies), "movie_id").withColumn("genre", F.explode("genres"))
-    tastes = by_genre.groupBy("user_id", "genre").agg(
-        F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
+    tasks = tasks_for(ratings)
+    rated = lookup_join(ratings, genre_sets(movies), "movie_id", "left", tasks=tasks)
+    tastes = (
+        spread_by(rated, "user_id", tasks, like=ratings)
+        .withColumn("genre", F.explode(_or_any(F.col("genres"))))
+        .groupBy("user_id", "_salt", "genre")
+        .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+        .repartition(tasks, "user_id")
+        .groupBy("user_id", "genre")
+        .agg(F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
     )
-    share = F.col("n_ratings") / F.col("count")
-    return tastes.join(ratings.groupBy("user_id").count(), "user_id").select(*tastes.columns, share.alias("share"))
+    of_any_genre = F.max("n_ratings").over(Window.partitionBy("user_id"))
+    return tastes.withColumn("share", F.col("n_ratings") / of_any_genre).where(F.col("genre").isNotNull())
 
 
 def audience_sizes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
