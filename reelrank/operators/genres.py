@@ -36,10 +36,16 @@ def decade_cube(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     # Users do not add up over movies. They are counted exactly as bits, 64 neighbouring ids to a word.
     own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("user_id", F.lit(64)).cast("int"))
+    ratings, tasks = ratings.withColumn("word", F.shiftright("user_id", 6)), tasks_for(ratings)
+    # A word's ratings meet before they are unfolded, so that a task holds the cells of its own words only.
+    by_word = spread_by(lookup_join(ratings, movies, "movie_id", tasks=tasks), "word", tasks, like=ratings)
     user_counts = (
-        in_cells(lookup_join(ratings, movies, "movie_id"))
-        .groupBy(*cell, F.shiftright("user_id", 6).alias("word"))
-        .agg(F.bit_count(F.bit_or(own_bit)).alias("n_users"))
+        in_cells(by_word)
+        .groupBy(*cell, "word", "_salt")
+        .agg(F.bit_or(own_bit).alias("bits"))
+        .repartition(tasks, "word")
+        .groupBy(*cell, "word")
+        .agg(F.bit_count(F.bit_or("bits")).alias("n_users"))
     )
 
     cells = movie_totals.unionByName(user_counts, allowMissingColumns=True).groupBy(*cell).agg(

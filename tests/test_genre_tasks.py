@@ -13,8 +13,9 @@ from tests.support import assert_same_table, final_plan, query, settings, write_
     "job, sql, key",
     [
         (tastes.user_genre_profiles, tastes_sql.USER_GENRE_PROFILES, "user_id"),
+        (tastes.genre_decade_cube, tastes_sql.GENRE_DECADE_CUBE, "word"),
     ],
-    ids=["profiles"],
+    ids=["profiles", "cube"],
 )
 def test_tasks_follow_the_number_of_ratings_and_share_a_hot_user(spark, tmp_path, monkeypatch, job, sql, key):
     ratings = [(n % 701 if n % 3 else 1, n % 43, n % 10 / 2 + 0.5, 0) for n in range(12_000)]
