@@ -13,6 +13,7 @@ from reelrank.operators.training import AlsParams, fit
 from reelrank.session import side_by_side
 from reelrank.sources.output import Output
 from reelrank.sources.scratch import Rewritten, materialize
+from reelrank.sources.tables import AppendTable
 from tests.support import rows_of, settings
 
 
@@ -63,3 +64,16 @@ def test_large_folds_take_turns_and_leave_no_scratch_tables(spark, ratings, tmp_
             assert tuning.cross_validate(training, grid, Output(spark, out_dir), folds=2).count() == 1
     assert threads == {threading.get_ident()}
     assert scratch.is_dir() and not any(scratch.iterdir())
+
+
+def test_appended_batches_leave_no_shuffle_files(spark, out_dir):
+    before, table = shuffle_files(spark), AppendTable(Output(spark, out_dir).folder("rows"), "id bigint")
+
+    for batch in range(2):
+        table.append(spark.range(1_000).repartition(3, "id"), f"batch{batch}")
+
+    for _ in range(50):
+        if left := shuffle_files(spark) - before:
+            time.sleep(0.1)
+    assert not left
+    assert table.read().count() == 2_000
