@@ -61,7 +61,9 @@ def republish_after_delivery(
         current = loading.upsert_ratings(spark, data_dir, out.path)
         loaded, reflected = LoadedTable(spark, out.path, "ratings"), int(published.last_label().rpartition("load")[2])
         if reflected < loaded.last_load_no():
-            theirs = _ratings_of_affected(current, loaded.accepted(after_load_no=reflected), model.movies)
+            delivered = loaded.accepted(after_load_no=reflected)
+            raters = data["ratings"].select("user_id").union(loaded.accepted().select("user_id"))
+            theirs = _ratings_of_affected(current, delivered, model.movies, raters)
             solver = SideSolver(rating_pairs(theirs), "user_id", [Shape(rank, reg_param)])
             solved = solver.solve(model.movies.toDF("id", "features"))
             refitted = materialize(solved.select(F.col("id").alias("user_id"), "features"))
@@ -75,9 +77,13 @@ def published_lists(out: Output) -> KeyedTable:
     return KeyedTable(out.folder("published_lists"), _LISTS, ["user_id"])
 
 
-def _ratings_of_affected(current: DataFrame, delivered: DataFrame, movies: DataFrame) -> DataFrame:
-    """All current ratings of movies with a vector, by the delivered users for whom one of them is new or changed."""
-    theirs = having_id_in(current, materialize(delivered.select("user_id").distinct()), "user_id")
-    theirs = materialize(having_id_in(theirs, movies, "movie_id", like=delivered))
-    affected = materialize(theirs.where(F.col("action") != KEPT).select("user_id").distinct())
-    return having_id_in(theirs, affected, "user_id")
+def _ratings_of_affected(current: DataFrame, delivered: DataFrame, movies: DataFrame, raters: DataFrame) -> DataFrame:
+    """All current ratings of movies with a vector, by the delivered users for whom one of them is new or changed.
+
+    The changes alone tell who these users are, so that the other ratings are joined only once. ``raters`` has the
+    same hot users as ``current`` and is cheaper to sample.
+    """
+    changed = having_id_in(current.where(F.col("action") != KEPT), movies, "movie_id", like=delivered)
+    affected = materialize(changed.select("user_id").distinct().join(delivered.select("user_id").distinct(), "user_id"))
+    theirs = having_id_in(current.select("user_id", "movie_id", "rating"), affected, "user_id", like=raters)
+    return materialize(having_id_in(theirs, movies, "movie_id", like=delivered))
