@@ -63,7 +63,10 @@ class InnerProduct:
         return np.column_stack([queries, MARGIN * _lengths(queries)])
 
     def candidate_terms(self, candidates: np.ndarray) -> np.ndarray:
-        """The counterpart of `query_terms`, so that one matrix product screens a whole tile."""
+        """The counterpart of `query_terms`, so that one matrix product screens a whole tile.
+
+        The terms begin with the candidates' own numbers, which therefore need not be kept beside them.
+        """
         return np.column_stack([candidates, _lengths(candidates)])
 
     def screen_level(self, closeness: np.ndarray) -> np.ndarray:

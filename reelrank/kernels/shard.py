@@ -13,8 +13,8 @@ from reelrank.kernels.measures import MARGIN, Measure
 SCORE_SCALE = 1e9
 TILE_SIZE = 512
 _SMALLEST_CELL = 64
-# The most pairs whose two vectors are gathered at a time.
-_PAIRS_PER_STEP = 1 << 14
+# The most candidates, or pairs, whose vectors are gathered at a time.
+_ROWS_PER_STEP = 1 << 14
 
 
 def cell_count(candidates: int, piece_size: int, measure: Measure) -> int:
@@ -34,6 +34,10 @@ def entry_level(floor: np.ndarray, loses_tie: np.ndarray | bool) -> np.ndarray:
     return floor + (loses_tie - 0.5) / SCORE_SCALE - MARGIN * (1 + np.abs(floor))
 
 
+def _steps(count: int) -> list[slice]:
+    return [slice(first, first + _ROWS_PER_STEP) for first in range(0, count, _ROWS_PER_STEP)]
+
+
 def _snap(closeness: np.ndarray) -> np.ndarray:
     return np.copysign(np.floor(np.abs(closeness) * SCORE_SCALE + 0.5), closeness) / SCORE_SCALE
 
@@ -71,10 +75,12 @@ class Tiles:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, cells: np.ndarray, measure: Measure):
         weights, self.measure, self.pairs_scored = measure.weights(vectors), measure, 0
         order = np.lexsort((ids, -weights, cells))
-        self._ids, self._vectors = ids[order], vectors[order]
-        self._cells, self._weights = cells[order], weights[order]
+        self._ids, self._cells, self._weights = ids[order], cells[order], weights[order]
         self._by_id = np.argsort(self._ids)
-        self._terms = measure.candidate_terms(self._vectors)
+        self._terms = np.empty((len(ids), measure.candidate_terms(vectors[:1]).shape[1]))
+        for step in _steps(len(ids)):
+            self._terms[step] = measure.candidate_terms(vectors[order[step]])
+        self._vectors = self._terms[:, : vectors.shape[1]]
         depth = np.arange(len(ids)) - np.searchsorted(self._cells, self._cells)
         starts = np.flatnonzero(depth % TILE_SIZE == 0)
         # Every cell's first tile comes before any second one: heavy vectors and low ids raise the floors early.
@@ -126,8 +132,7 @@ class Tiles:
                 scores, needed = screen(rows, start, stop), measure.screen_level(level[rows])
                 improved = np.flatnonzero(scores.max(axis=1) > needed)
                 row, column = np.divmod(np.flatnonzero(scores[improved] > needed[improved, None]), stop - start)
-                for first in range(0, len(row), _PAIRS_PER_STEP):
-                    step = slice(first, first + _PAIRS_PER_STEP)
+                for step in _steps(len(row)):
                     asking, at = rows[improved[row[step]]], start + column[step]
                     lists.offer(asking, self._ids[at], measure.closeness(queries[asking], self._vectors[at]))
 

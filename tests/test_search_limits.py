@@ -37,3 +37,15 @@ def test_visitors_and_their_exclusions_stream_past_a_shard_in_batches(spark):
         assert_matches(found, brute_force_search(queries, items, DOT, 12, set(pairs)))
 
     assert not any(node in plan for node in ("collect_set", "FlatMapCoGroups"))
+
+
+def test_a_shard_holds_its_vectors_once():
+    vectors = clustered_vectors(100_000)
+
+    tracemalloc.start()
+    shard = Shard(np.arange(len(vectors)), vectors, DOT)
+    held, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert shard.measure is DOT
+    assert held < 1.5 * vectors.nbytes and peak < 2 * vectors.nbytes
