@@ -20,6 +20,8 @@ _SALTS_PER_TASK, _MAX_SALTS = 4, 4_096
 ROWS_PER_TASK = 500_000
 # A task of `pair_join` holds about 80 MB of each table: so many numbers, where a row's overhead counts as 16.
 _SLICE_NUMBERS, _ROW_OVERHEAD = 20_000_000, 16
+# One more copy of a vector costs about as much as taking so many rows through a second shuffle.
+_ROWS_PER_COPY = 4
 
 
 def lookup_join(
@@ -61,26 +63,34 @@ def lookup_join(
 def pair_join(rows: DataFrame, users: DataFrame, movies: DataFrame, how: str, width: int) -> DataFrame:
     """An inner or left join with a table by ``user_id`` and one by ``movie_id``, each of ``width`` numbers a row.
 
-    Two joins in turn would take the first table's columns through a shuffle once per row. Instead, both tables are
-    cut into slices of bounded size, with one task for each pair of slices. The rows are shuffled once and bare, and
-    are never sorted. Hot ids belong to every slice. Where the copies of the slices would outnumber the rows, or
-    anything can be broadcast, the two joins are cheaper and are used.
-    """
-    tables = {"user_id": users, "movie_id": movies}
+    Both tables are cut into slices of bounded size. While these are few, the rows meet them `_in_cells`, in a single
+    shuffle. But that copies each table for every slice of the other, which grows with the product of their sizes.
 
-    def in_turn() -> DataFrame:
+    Otherwise each table is shuffled only once. The rows meet the movies in tasks small enough to sort in memory, and
+    go on to the users' slices in that order. A movie's columns then repeat in adjacent rows, so that the shuffle's
+    compression stores them about once per slice that needs them. The widened rows are never sorted.
+    """
+    tables, spark = {"user_id": users, "movie_id": movies}, rows.sparkSession
+    if any(map(_fits_broadcast, (users, movies, rows))):
         first, second = sorted(tables, key=lambda key: _fits_broadcast(tables[key]))
         return lookup_join(lookup_join(rows, tables[first], first, how), tables[second], second, how, like=rows)
 
-    if any(map(_fits_broadcast, (users, movies, rows))):
-        return in_turn()
-    sizes = {key: table.count() for key, table in tables.items()}
-    fewest = math.sqrt(rows.sparkSession.sparkContext.defaultParallelism)
-    slices = {key: math.ceil(max(fewest, sizes[key] * (width + _ROW_OVERHEAD) / _SLICE_NUMBERS)) for key in tables}
+    sizes, n_rows = {key: table.count() for key, table in tables.items()}, rows.count()
+    needed = {key: math.ceil(sizes[key] * (width + _ROW_OVERHEAD) / _SLICE_NUMBERS) for key in tables}
+    cores = spark.sparkContext.defaultParallelism
+    slices = {key: max(math.ceil(math.sqrt(cores)), needed[key]) for key in tables}
+    copies = sizes["user_id"] * (slices["movie_id"] - 1) + sizes["movie_id"] * (slices["user_id"] - 1)
+    if copies * _ROWS_PER_COPY <= n_rows:
+        return _in_cells(rows, tables, slices, how)
+    tasks = max(task_count(spark), math.ceil((n_rows + _ROWS_PER_COPY * sizes["movie_id"]) / ROWS_PER_TASK))
+    by_movie = lookup_join(rows, movies.hint("merge"), "movie_id", how, tasks=tasks)
+    user_slices = max(cores, needed["user_id"])
+    return lookup_join(by_movie, users.hint("shuffle_hash"), "user_id", how, like=rows, tasks=user_slices)
+
+
+def _in_cells(rows: DataFrame, tables: dict[str, DataFrame], slices: dict[str, int], how: str) -> DataFrame:
+    """Join with one task for each pair of slices. The rows travel bare and unsorted; hot ids belong to every slice."""
     n_cells = math.prod(slices.values())
-    if sum(sizes[key] * (n_cells // slices[key] - 1) for key in tables) > rows.count():
-        return in_turn()
-
     hot, strides = {key: _hot_ids(rows, key) for key in tables}, {"user_id": slices["movie_id"], "movie_id": 1}
     partners = dict(zip(tables, reversed(tables)))
 
