@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators import joins
+from reelrank.operators import evaluation, joins
 from reelrank.operators.model import RANK, FactorModel
 from reelrank.sources.scratch import materialize
 from tests.support import final_plan, rows_of, settings
@@ -81,3 +81,14 @@ def test_many_vectors_are_joined_without_sorting_widened_rows_whatever_is_hot(sp
     assert final_plan(per_task).count("SortMergeJoin") == 1
     sizes = [size for _, size in per_task.collect()]
     assert max(sizes) < sum(sizes) / 2
+
+
+def test_comparing_sizes_its_slices_for_the_vectors_of_both_models(spark, model, ratings, monkeypatch):
+    stored, widths = random_model(spark, 2_000, rank=3), []
+    expected = [evaluation.error_summary(each, ratings).first().rmse for each in (stored, model)]
+    monkeypatch.setattr(evaluation, "pair_join", lambda *given: widths.append(given[-1]) or joins.pair_join(*given))
+
+    verdict = evaluation.compare(stored, model, ratings).first()
+
+    assert [verdict.stored_rmse, verdict.new_rmse] == pytest.approx(expected)
+    assert widths == [RANK + 3]
