@@ -92,3 +92,8 @@ def test_comparing_sizes_its_slices_for_the_vectors_of_both_models(spark, model,
 
     assert [verdict.stored_rmse, verdict.new_rmse] == pytest.approx(expected)
     assert widths == [RANK + 3]
+
+
+def test_testing_a_split_shuffles_no_more_with_more_slices(model, ratings, growth):
+    split = ratings.withColumn("is_train", F.lit(False))
+    assert growth(lambda: evaluation.split_error(model, split).first().n_scored) < 1.1
