@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import evaluation, joins
 from reelrank.operators.model import RANK, FactorModel
+from reelrank.sources.output import Output
 from reelrank.sources.scratch import materialize
+from reelrank.streaming.model import DailyError
 from tests.support import final_plan, rows_of, settings
 from tests.test_disk_use import shuffle_files
 
@@ -97,3 +99,9 @@ def test_comparing_sizes_its_slices_for_the_vectors_of_both_models(spark, model,
 def test_testing_a_split_shuffles_no_more_with_more_slices(model, ratings, growth):
     split = ratings.withColumn("is_train", F.lit(False))
     assert growth(lambda: evaluation.split_error(model, split).first().n_scored) < 1.1
+
+
+def test_a_batch_of_daily_errors_shuffles_no_more_with_more_slices(spark, model, ratings, growth, tmp_path):
+    ratings.write.parquet(folder := str(tmp_path / "arrived"))
+    stream = spark.readStream.schema(ratings.schema).parquet(folder)
+    assert growth(lambda: DailyError(Output(spark, None), model).catch_up(stream).first().n_scored) < 1.1
