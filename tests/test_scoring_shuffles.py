@@ -105,3 +105,8 @@ def test_a_batch_of_daily_errors_shuffles_no_more_with_more_slices(spark, model,
     ratings.write.parquet(folder := str(tmp_path / "arrived"))
     stream = spark.readStream.schema(ratings.schema).parquet(folder)
     assert growth(lambda: DailyError(Output(spark, None), model).catch_up(stream).first().n_scored) < 1.1
+
+
+def test_errors_by_genre_shuffle_no_more_with_more_slices(model, ratings, growth):
+    movies = model.movies.select("movie_id", F.lit("Drama").alias("genres"))
+    assert growth(lambda: evaluation.error_by_genre(model, ratings, movies).first().n_scored) < 1.1
